@@ -1,0 +1,72 @@
+"""Heavy hitters in one pass with a bounded summary per task.
+
+Each task counts the items of its own input split exactly, then keeps only
+its ``k`` largest counts plus ``floor`` = the ``(k+1)``-th largest count (0
+when it saw at most ``k`` distinct items). Any item a task dropped occurred
+there at most ``floor`` times, and at least ``k+1`` items occurred ``floor``
+times or more, so ``floor <= tokens / (k + 1)``.
+
+Summaries are merged by item: ``est(w) = sum of w's kept counts + sum of the
+floors of the tasks that dropped w``. Then ``c(w) <= est(w) <= c(w) + T/(k+1)``
+where ``T`` is the total number of items. Only ``k`` rows per task are
+shuffled, instead of every distinct item.
+
+The per-task counting runs in ``mapInPandas`` over Arrow batches with a
+C-implemented ``Counter``; memory is bounded by the distinct items of one
+input split.
+"""
+
+from __future__ import annotations
+
+from collections import Counter
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+SUMMARY_SCHEMA = "item string, cnt bigint, floor bigint, is_floor boolean"
+
+
+def _summarise(k: int):
+    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts: Counter = Counter()
+        for batch in batches:
+            counts.update(batch["item"].tolist())
+        if not counts:
+            return
+        ranked = counts.most_common(k + 1)
+        floor = ranked[k][1] if len(ranked) > k else 0
+        kept = ranked[:k]
+        yield pd.DataFrame(
+            {
+                "item": [w for w, _ in kept] + [None],
+                "cnt": [c for _, c in kept] + [0],
+                "floor": [floor] * (len(kept) + 1),
+                "is_floor": [False] * len(kept) + [True],
+            }
+        )
+
+    return summarise
+
+
+def heavy_hitters(items: DataFrame, col: str, n: int = 10, k: int = 2000) -> DataFrame:
+    """Up to ``n`` items with the largest estimated counts, as ``item, est``.
+
+    ``est`` over-counts by at most ``T/(k+1)`` for ``T`` items in total, and
+    every item whose true count exceeds the ``n``-th largest by more than that
+    is returned.
+    """
+    summaries = (
+        items.select(F.col(col).alias("item"))
+        .mapInPandas(_summarise(k), SUMMARY_SCHEMA)
+        .checkpoint(eager=True)  # used twice below; small: at most k + 1 rows per task
+    )
+    floor_total = summaries.where("is_floor").agg(F.sum("floor")).first()[0] or 0
+    merged = (
+        summaries.where(~F.col("is_floor"))
+        .groupBy("item")
+        .agg(F.sum("cnt").alias("kept"), F.sum("floor").alias("covered"))
+        .select("item", (F.col("kept") + F.lit(floor_total) - F.col("covered")).cast("bigint").alias("est"))
+    )
+    return merged.orderBy(F.col("est").desc(), F.col("item").desc()).limit(n)
