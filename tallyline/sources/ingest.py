@@ -25,6 +25,15 @@ from tallyline.functions.time import lenient_timestamp
 # ---------------------------------------------------------------------------
 
 
+def _tail(arr: str) -> Column:
+    """All elements after the first (empty for arrays of length 0 or 1).
+
+    The length is clamped at 0 because the optimizer may evaluate the
+    expression on rows a later filter discards.
+    """
+    return F.slice(arr, 2, F.greatest(F.size(arr) - 1, F.lit(0)))
+
+
 def _adjacency_tokens(line: Column) -> Column:
     return split_on_chars(line, ADJACENCY_DELIMITERS)
 
@@ -54,7 +63,7 @@ def ingest_adjacency(lines: DataFrame) -> DataFrame:
     return parsed.select(
         "line_id",
         F.get("ids", 0).alias("page"),
-        F.slice("ids", 2, F.size("ids") - 1).alias("links"),
+        _tail("ids").alias("links"),
     )
 
 
@@ -77,7 +86,7 @@ def ingest_web_graph(lines: DataFrame) -> DataFrame:
         .select(
             "line_id",
             F.get("tokens", 0).alias("page"),
-            F.slice("tokens", 2, F.size("tokens") - 1).alias("links"),
+            _tail("tokens").alias("links"),
         )
     )
 
