@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.plans import links as plan
+from tallyline.plans.pagerank import pagerank
 from tallyline.sources.ingest import ingest_adjacency as _ingest
 from tallyline.sources.ingest import invalid_adjacency_lines as _invalid
 from tallyline.sources.reports import write_report
@@ -89,3 +90,8 @@ def popularity_league(spark: SparkSession, data_dir: str, report_dir: str | None
 def approx_distinct_link_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate count of distinct link targets."""
     return plan.approx_distinct_link_targets(adjacency(spark, data_dir))
+
+
+def link_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PageRank (ten iterations, beta 0.85) over the integer link graph."""
+    return pagerank(adjacency(spark, data_dir), iterations=10, beta=0.85)
