@@ -18,13 +18,19 @@ input split.
 
 from __future__ import annotations
 
+import sys
 from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The per-task functions below are shipped to the Python workers by value, so
+# executors need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 SUMMARY_SCHEMA = "item string, cnt bigint, floor bigint, is_floor boolean"
 
 

@@ -394,3 +394,12 @@ m as (select line_id, appointment,
 select line_id, appointment, cast(date_diff('minute', appointment, newest) as bigint) as lag_minutes
 from m where newest is not null and date_diff('minute', appointment, newest) > 43200
 """
+
+HOURLY_VISIT_WINDOWS_SQL = f"""
+select date_trunc('hour', appointment) as window_start,
+       date_trunc('hour', appointment) + interval 1 hour as window_end,
+       cast(count(*) as bigint) as appointments
+from ({VISITS_SQL}) v where appointment is not null group by 1, 2
+"""
+
+VISIT_STREAM_DEDUP_SQL = "select min(line_id) as line_id, line from visit_lines group by line"

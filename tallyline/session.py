@@ -86,3 +86,32 @@ def list_folder(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(jpath):
         return []
     return sorted(str(status.getPath().getName()) for status in fs.listStatus(jpath))
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists and is a directory."""
+    fs, jpath = _fs(spark, path)
+    return bool(fs.exists(jpath)) and bool(fs.getFileStatus(jpath).isDirectory())
+
+
+def make_marker(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create a small marker file at ``path`` holding ``text`` (overwriting one that exists)."""
+    fs, jpath = _fs(spark, path)
+    out = fs.create(jpath, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def read_marker(spark: SparkSession, path: str) -> str:
+    """The text of a small marker file written by :func:`make_marker`."""
+    fs, jpath = _fs(spark, path)
+    size = int(fs.getFileStatus(jpath).getLen())
+    stream = fs.open(jpath)
+    try:
+        buf = bytearray(size)
+        stream.readFully(0, buf)
+    finally:
+        stream.close()
+    return bytes(buf).decode("utf-8")

@@ -146,11 +146,14 @@ VISITEE_LAST, VISITEE_FIRST = 19, 20
 RELEASE_DATE = 27
 
 
-def visit_fields(lines: DataFrame, twelve_hour_appointment: bool = False) -> DataFrame:
+def visit_fields(
+    lines: DataFrame, twelve_hour_appointment: bool = False, keep: list[str] | None = None
+) -> DataFrame:
     """Every visit line with the fields the analyses use (no line is dropped).
 
     ``appointment12`` is the appointment read on a 12-hour clock (hour 12 is
-    0), which is how the visitor-span reports read it.
+    0), which is how the visitor-span reports read it. Columns named in
+    ``keep`` are passed through.
     """
     fields = split_fields(F.col("line"))
     cols = [
@@ -166,7 +169,7 @@ def visit_fields(lines: DataFrame, twelve_hour_appointment: bool = False) -> Dat
     ]
     if twelve_hour_appointment:
         cols.append(lenient_timestamp(field(fields, APPOINTMENT), twelve_hour=True).alias("appointment12"))
-    return lines.select(*cols)
+    return lines.select(*cols, *(keep or []))
 
 
 def ingest_visits(lines: DataFrame) -> DataFrame:
@@ -197,7 +200,3 @@ def invalid_visit_lines(lines: DataFrame) -> DataFrame:
         "line_id", F.col("raw").alias("line"), reason.alias("reason")
     )
 
-
-def release_field(lines: DataFrame) -> Column:
-    """Field 27 (the release date text) of each visit line."""
-    return field(split_fields(F.col("line")), RELEASE_DATE)
