@@ -46,7 +46,7 @@ def _integer_adjacency(lines: DataFrame) -> DataFrame:
         "line",
         ids.alias("ids"),
     ).withColumn(
-        "valid", (F.size("ids") > 0) & F.forall("ids", lambda x: x.isNotNull())
+        "valid", F.coalesce((F.size("ids") > 0) & F.forall("ids", lambda x: x.isNotNull()), F.lit(False))
     )
 
 
@@ -114,9 +114,12 @@ def _parsed_posts(lines: DataFrame) -> DataFrame:
         field(fields, 5).alias("tag"),
     ).withColumn(
         "valid",
-        F.col("post_type").isNotNull()
-        & F.col("post_id").isNotNull()
-        & ((F.col("post_type") != ANSWER) | F.col("parent_id").isNotNull()),
+        F.coalesce(
+            F.col("post_type").isNotNull()
+            & F.col("post_id").isNotNull()
+            & ((F.col("post_type") != ANSWER) | F.col("parent_id").isNotNull()),
+            F.lit(False),
+        ),
     )
 
 
