@@ -107,11 +107,8 @@ def make_marker(spark: SparkSession, path: str, text: str = "") -> None:
 def read_marker(spark: SparkSession, path: str) -> str:
     """The text of a small marker file written by :func:`make_marker`."""
     fs, jpath = _fs(spark, path)
-    size = int(fs.getFileStatus(jpath).getLen())
     stream = fs.open(jpath)
     try:
-        buf = bytearray(size)
-        stream.readFully(0, buf)
+        return str(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
     finally:
         stream.close()
-    return bytes(buf).decode("utf-8")
