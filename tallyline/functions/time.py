@@ -27,16 +27,16 @@ def lenient_timestamp(col: Column | str, twelve_hour: bool = False) -> Column:
     13-23 included, is kept.
     """
     c = F.col(col) if isinstance(col, str) else col
-    part = [F.regexp_extract(c, LENIENT_TIME_PATTERN, i).try_cast("bigint") for i in range(1, 6)]
-    month, day, year, hour, minute = part
+    # One regex finds the readable prefix ('' when there is none); its five
+    # digit runs are M, d, y, H, m. A missing part is NULL and so is the result.
+    head = F.regexp_extract(c, LENIENT_TIME_PATTERN, 0)
+    numbers = F.regexp_extract_all(head, F.lit(r"\d+"), 0)
+    month, day, year, hour, minute = [F.get(numbers, i).try_cast("bigint") for i in range(5)]
     if twelve_hour:
         hour = F.when(hour == 12, F.lit(0).cast("bigint")).otherwise(hour)
     start_of_year = F.try_make_timestamp_ntz(year.cast("int"), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
     minutes = (day - 1) * 1440 + hour * 60 + minute
-    shifted = F.timestamp_add("MINUTE", minutes, F.timestamp_add("MONTH", month - 1, start_of_year))
-    # regexp_extract gives '' for every group when the pattern does not match,
-    # and try_cast('' as bigint) is NULL, so a non-match propagates NULL.
-    return shifted
+    return F.timestamp_add("MINUTE", minutes, F.timestamp_add("MONTH", month - 1, start_of_year))
 
 
 def minutes_between(start: Column, end: Column) -> Column:

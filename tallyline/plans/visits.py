@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tallyline.functions.text import field, split_fields, strip_trailing_commas
 from tallyline.functions.time import hour_label, minutes_between
 from tallyline.operators.prefix import preceding_max
+from tallyline.operators.projection import evaluate_once
 from tallyline.operators.sampling import bernoulli_sample, keyed_sample
 from tallyline.operators.topn import top_n
 from tallyline.sources.ingest import RELEASE_DATE
@@ -31,9 +32,11 @@ NO_LAST_VISIT = (1000, 1, 1)
 LATE_LINE_MINUTES = 30 * 1440
 
 
-def valid_visits(visits: DataFrame) -> DataFrame:
-    """Visits whose arrival and appointment both parse."""
-    return visits.where(F.col("arrival").isNotNull() & F.col("appointment").isNotNull())
+def valid_visits(visits: DataFrame, *cols: str) -> DataFrame:
+    """Visits whose arrival and appointment both parse (only ``cols`` when given)."""
+    needed = list(dict.fromkeys([*cols, "arrival", "appointment"])) if cols else visits.columns
+    parsed = evaluate_once(visits, *needed)
+    return parsed.where(F.col("arrival").isNotNull() & F.col("appointment").isNotNull())
 
 
 def _sample_rows(df: DataFrame) -> DataFrame:
@@ -42,20 +45,22 @@ def _sample_rows(df: DataFrame) -> DataFrame:
 
 def sample_visits(visits: DataFrame, fraction: float = 0.1, seed: int | None = None) -> DataFrame:
     """Each valid visit kept independently with probability ``fraction``: ``line_id, line``."""
-    return _sample_rows(bernoulli_sample(valid_visits(visits), fraction, seed))
+    return _sample_rows(bernoulli_sample(valid_visits(visits, "line_id", "raw"), fraction, seed))
 
 
 def keyed_visit_sample(visits: DataFrame, fraction: float = 0.1, seed: int = 42) -> DataFrame:
     """Valid visits whose ``md5('<seed>:<line_id>')`` falls below ``fraction``: reproducible anywhere."""
-    return _sample_rows(keyed_sample(valid_visits(visits), F.col("line_id"), fraction, seed))
+    return _sample_rows(keyed_sample(valid_visits(visits, "line_id", "raw"), F.col("line_id"), fraction, seed))
 
 
-def arrival_offsets(visits: DataFrame, *extra: str) -> DataFrame:
+def arrival_offsets(visits: DataFrame, *extra: Column) -> DataFrame:
     """``line_id, hour, minutes`` (plus ``extra`` columns) for offsets within -1439..1440."""
     minutes = minutes_between(F.col("arrival"), F.col("appointment"))
+    extra_names = [f"_extra{i}" for i in range(len(extra))]
+    visits = visits.select("line_id", "arrival", "appointment", *[c.alias(n) for c, n in zip(extra, extra_names)])
     return (
         valid_visits(visits)
-        .select("line_id", hour_label(F.col("appointment")).alias("hour"), minutes.alias("minutes"), *extra)
+        .select("line_id", hour_label(F.col("appointment")).alias("hour"), minutes.alias("minutes"), *extra_names)
         .where(F.col("minutes").between(MIN_OFFSET, MAX_OFFSET))
     )
 
@@ -94,7 +99,8 @@ def visitee_key() -> Column:
 
 def visitee_punctuality(visits: DataFrame) -> DataFrame:
     """Lateness and earliness per visitee."""
-    return offset_summary(arrival_offsets(visits, visitee_key().alias("visitee")), "visitee")
+    offsets = arrival_offsets(visits, visitee_key()).withColumnRenamed("_extra0", "visitee")
+    return offset_summary(offsets, "visitee")
 
 
 def visitor_key() -> Column:
@@ -196,7 +202,8 @@ def top_visitors(visits: DataFrame, n: int = 10) -> DataFrame:
 def daily_visits(visits: DataFrame) -> DataFrame:
     """Per appointment date: appointments, and how many of them have a readable arrival."""
     return (
-        visits.where(F.col("appointment").isNotNull())
+        evaluate_once(visits, "appointment", "arrival")
+        .where(F.col("appointment").isNotNull())
         .groupBy(F.to_date("appointment").alias("day"))
         .agg(F.count(F.lit(1)).alias("appointments"), F.count("arrival").alias("arrivals"))
     )
@@ -213,10 +220,12 @@ def visit_duplicates(lines: DataFrame) -> DataFrame:
 
 def approx_distinct_visitors_by_hour(visits: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct visitors per appointment hour."""
+    keyed = visits.select("appointment", visitor_key().alias("visitor"))
     return (
-        visits.where(F.col("appointment").isNotNull())
+        evaluate_once(keyed)
+        .where(F.col("appointment").isNotNull())
         .groupBy(hour_label(F.col("appointment")).alias("hour"))
-        .agg(F.approx_count_distinct(visitor_key(), rsd).cast("bigint").alias("visitors_est"))
+        .agg(F.approx_count_distinct("visitor", rsd).cast("bigint").alias("visitors_est"))
     )
 
 
@@ -237,7 +246,7 @@ def approx_offset_quantiles(visits: DataFrame, accuracy: int = 10_000) -> DataFr
 
 def late_visit_lines(visits: DataFrame, late_minutes: int = LATE_LINE_MINUTES) -> DataFrame:
     """Lines whose appointment is over ``late_minutes`` behind the newest earlier appointment."""
-    appts = visits.where(F.col("appointment").isNotNull()).select("line_id", "appointment")
+    appts = evaluate_once(visits, "line_id", "appointment").where(F.col("appointment").isNotNull())
     with_max = preceding_max(appts, "line_id", "appointment", "newest_before")
     lag = minutes_between(F.col("appointment"), F.col("newest_before"))
     return with_max.where(F.col("newest_before").isNotNull() & (lag > late_minutes)).select(

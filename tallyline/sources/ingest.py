@@ -19,6 +19,7 @@ from tallyline.functions.text import (
     strict_integer,
 )
 from tallyline.functions.time import lenient_timestamp
+from tallyline.operators.projection import evaluate_once
 
 # ---------------------------------------------------------------------------
 # Link graphs: "PAGE: T1 T2 ..." lines
@@ -193,7 +194,7 @@ def invalid_visit_lines(lines: DataFrame) -> DataFrame:
     ``reason`` is ``arrival`` or ``appointment`` when only that time is
     unreadable, ``both`` when neither parses.
     """
-    visits = ingest_visits(lines)
+    visits = evaluate_once(ingest_visits(lines), "line_id", "raw", "arrival", "appointment")
     reason = (
         F.when(F.col("arrival").isNull() & F.col("appointment").isNull(), "both")
         .when(F.col("arrival").isNull(), "arrival")

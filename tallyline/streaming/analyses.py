@@ -26,6 +26,7 @@ from tallyline.plans import links as link_plan
 from tallyline.plans import posts as post_plan
 from tallyline.plans import titles as title_plan
 from tallyline.plans import visits as visit_plan
+from tallyline.operators.projection import evaluate_once
 from tallyline.session import list_folder, new_work_folder, path_exists
 from tallyline.sources.ingest import ingest_adjacency, ingest_posts, ingest_visits, visit_fields
 from tallyline.streaming.sinks import SnapshotTable, run_to_snapshot
@@ -111,7 +112,7 @@ def hourly_windows(lines: DataFrame, run: StreamRun) -> DataFrame:
     """Appointments per one-hour event-time window; late lines update their old window."""
     spark = lines.sparkSession
     table = SnapshotTable(spark, run.table_dir, ["window_start"])
-    visits = ingest_visits(lines).where(F.col("appointment").isNotNull())
+    visits = evaluate_once(ingest_visits(lines), "appointment").where(F.col("appointment").isNotNull())
     counts = visits.groupBy(F.window("appointment", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("appointments")
     )
