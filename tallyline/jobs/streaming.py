@@ -70,13 +70,16 @@ def visit_stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 UNDATED_BATCH = "undated"
 
 
-def visitor_span_upsert(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def visitor_span_upsert(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, batches_per_merge: int = 12
+) -> DataFrame:
     """Visitor spans built by merging monthly release batches of ``visit_lines`` into a stored table.
 
     Lines are batched by the month of their release date (field 27); lines
     without a valid release date form one last batch. Batches are merged in
-    month order into the store at ``store_dir`` (a fresh folder by default);
-    rerunning with the same store skips the batches already merged.
+    month order into the store at ``store_dir`` (a fresh folder by default),
+    up to ``batches_per_merge`` pending months per stored version; rerunning
+    with the same store skips the batches already merged.
     """
     lines = release_month(read_table(spark, data_dir, "visit_lines"))
     lines = lines.withColumn("batch", F.coalesce("batch", F.lit(UNDATED_BATCH)))
@@ -84,5 +87,5 @@ def visitor_span_upsert(spark: SparkSession, data_dir: str, store_dir: str | Non
     has_undated = lines.where(F.col("batch") == UNDATED_BATCH).limit(1).count() > 0
     order = months + ([UNDATED_BATCH] if has_undated else [])
     store = SpanStore(spark, store_dir or new_work_folder(spark, "visitor-span-store"))
-    apply_batches(store, lines, order)
+    apply_batches(store, lines, order, batches_per_merge)
     return store.result()

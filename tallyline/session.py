@@ -63,6 +63,23 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def partitioned_checkpoint(df):
+    """Reliable checkpoint of ``df`` that keeps its hash partitioning.
+
+    With adaptive execution on, a checkpointed plan reports an unknown
+    partitioning, so a later join or aggregation on the same key shuffles the
+    data again. Checkpointing with adaptive execution switched off for that one
+    job keeps the partitioning, and joins on the key then reuse it.
+    """
+    spark = df.sparkSession
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+
+
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh, not yet existing folder under the shared checkpoint root."""
     return f"{checkpoint_root(spark)}/tallyline/{purpose}-{uuid.uuid4().hex}"

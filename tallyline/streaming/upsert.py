@@ -12,6 +12,11 @@ Each merge writes a new numbered version folder holding the merged spans,
 and only then a ``_COMMITTED`` marker that lists the batches applied so far.
 Re-applying a batch that the newest committed version lists is a no-op, so a
 rerun after a failure neither loses nor double-counts a batch.
+
+A store that is several batches behind catches up with fewer merges: up to
+``batches_per_merge`` consecutive pending batches are merged in one version.
+The merge (earliest, latest, sum) is associative and commutative, so this
+gives exactly the table that merging them one at a time would give.
 """
 
 from __future__ import annotations
@@ -61,10 +66,13 @@ class SpanStore:
         text = read_marker(self.spark, f"{self._version_folder(v)}/{COMMIT_MARKER}")
         return {line for line in text.splitlines() if line}
 
-    def merge(self, batch_id: str, partial: DataFrame) -> bool:
-        """Merge per-visitor partial spans of one batch; False when the batch was already applied."""
+    def merge(self, batch_ids: list[str], partial: DataFrame) -> bool:
+        """Merge the per-visitor partial spans of ``batch_ids``; False when all were already applied.
+
+        ``partial`` must hold only rows of batches that are not applied yet.
+        """
         applied = self.applied()
-        if batch_id in applied:
+        if all(b in applied for b in batch_ids):
             return False
         current = self.latest_version()
         merged = (
@@ -76,7 +84,7 @@ class SpanStore:
         )
         folder = self._version_folder((current or 0) + 1)
         merged.write.mode("overwrite").parquet(folder + "/spans")
-        make_marker(self.spark, f"{folder}/{COMMIT_MARKER}", "\n".join(sorted(applied | {batch_id})) + "\n")
+        make_marker(self.spark, f"{folder}/{COMMIT_MARKER}", "\n".join(sorted(applied | set(batch_ids))) + "\n")
         return True
 
     def result(self) -> DataFrame:
@@ -93,13 +101,23 @@ def batch_partials(lines_with_batch: DataFrame) -> DataFrame:
     )
 
 
-def apply_batches(store: SpanStore, lines_with_batch: DataFrame, batch_order: list[str]) -> None:
+def apply_batches(
+    store: SpanStore, lines_with_batch: DataFrame, batch_order: list[str], batches_per_merge: int = 1
+) -> None:
     """Merge the batches of ``lines_with_batch`` into ``store`` in ``batch_order``.
 
-    All per-batch partial spans are computed in one distributed aggregation
-    and checkpointed; each merge then reads only its own batch's partials.
+    Batches the store already lists are skipped. The pending ones are merged
+    in order, ``batches_per_merge`` consecutive batches per new version. All
+    per-batch partial spans are computed in one distributed aggregation and
+    checkpointed; each merge then reads only the partials of its batches.
     """
-    partials = batch_partials(lines_with_batch).checkpoint(eager=True)
-    for batch_id in batch_order:
-        store.merge(batch_id, partials.where(F.col("batch") == batch_id).drop("batch"))
+    applied = store.applied()
+    pending = [b for b in batch_order if b not in applied]
+    if not pending:
+        return
+    partials = batch_partials(lines_with_batch.where(F.col("batch").isin(pending))).checkpoint(eager=True)
+    step = max(1, int(batches_per_merge))
+    for i in range(0, len(pending), step):
+        group = pending[i : i + step]
+        store.merge(group, partials.where(F.col("batch").isin(group)).drop("batch"))
 
