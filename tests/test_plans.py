@@ -59,6 +59,11 @@ def test_league_filter_runs_before_the_shuffle(spark, sf0001):
 def test_pagerank_iteration_does_not_reshuffle_edges(spark, sf0001):
     graph = pagerank.build_graph(pagerank_jobs.web_graph(spark, sf0001))
     ranks = pagerank.first_iteration(graph, 0.85).checkpoint(eager=True)
-    plan = plan_of(pagerank.next_iteration(graph, ranks, 0.85))
+    # Large ranks cannot be broadcast; plan as if they were too big to.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_of(pagerank.next_iteration(graph, ranks, 0.85))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     # one exchange moves the ranks to the edge partitioning, one sums the shares
     assert plan.count("Exchange hashpartitioning") == 2
