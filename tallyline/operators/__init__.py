@@ -1,7 +1,9 @@
 """Reusable DataFrame operators the analyses are built from."""
 
+from tallyline.operators.aggregates import count_by, time_span
 from tallyline.operators.joins import anti_join_values, bounded_broadcast, fits, semi_join_values
 from tallyline.operators.prefix import preceding_max
+from tallyline.operators.projection import evaluate_once
 from tallyline.operators.ranking import competition_rank
 from tallyline.operators.sampling import bernoulli_sample, clamp_fraction, keyed_sample
 from tallyline.operators.sketches import heavy_hitters
@@ -15,6 +17,8 @@ __all__ = [
     "bounded_broadcast",
     "clamp_fraction",
     "competition_rank",
+    "count_by",
+    "evaluate_once",
     "fits",
     "heavy_hitters",
     "integer_stats",
@@ -23,5 +27,6 @@ __all__ = [
     "preceding_max",
     "real_stats",
     "semi_join_values",
+    "time_span",
     "top_n",
 ]

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions.text import TITLE_DELIMITERS, normalise_token, split_on_chars
+from tallyline.operators.aggregates import count_by
 from tallyline.operators.joins import anti_join_values
 from tallyline.operators.sketches import heavy_hitters
 from tallyline.operators.stats import integer_stats, real_stats
@@ -51,7 +52,7 @@ def title_words(title_lines: DataFrame, stopwords: DataFrame, delimiters: str =
 
 def title_count(title_lines: DataFrame, stopwords: DataFrame, delimiters: str = TITLE_DELIMITERS) -> DataFrame:
     """Occurrences of every normalised non-stop word: ``word, count``."""
-    return title_words(title_lines, stopwords, delimiters).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+    return count_by(title_words(title_lines, stopwords, delimiters), "word")
 
 
 def top_titles(title_lines: DataFrame, stopwords: DataFrame, n: int = 10) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.text import field, split_fields, strip_trailing_commas
 from tallyline.functions.time import hour_label, minutes_between
+from tallyline.operators.aggregates import count_by, time_span
 from tallyline.operators.prefix import preceding_max
 from tallyline.operators.projection import evaluate_once
 from tallyline.operators.sampling import bernoulli_sample, keyed_sample
@@ -119,10 +120,7 @@ def meeting_key() -> Column:
 
 def span_state(visits: DataFrame, appointment: str = "appointment12") -> DataFrame:
     """Per visitor: earliest, latest and number of readable appointments (NULL spans when none)."""
-    appt = F.col(appointment)
-    return visits.groupBy(visitor_key().alias("visitor")).agg(
-        F.min(appt).alias("first_ts"), F.max(appt).alias("last_ts"), F.count(appt).alias("visits")
-    )
+    return time_span(visits, visitor_key().alias("visitor"), appointment)
 
 
 def _sentinel(ymd: tuple[int, int, int]) -> Column:
@@ -179,7 +177,7 @@ def visitor_span_lines(spans: DataFrame) -> DataFrame:
 
 def meeting_counts(visits: DataFrame) -> DataFrame:
     """Lines per visitor/visitee pair, every line counted."""
-    return visits.groupBy(meeting_key().alias("meeting")).agg(F.count(F.lit(1)).alias("count"))
+    return count_by(visits, meeting_key().alias("meeting"))
 
 
 def top_meetings(visits: DataFrame, n: int = 10) -> DataFrame:
@@ -189,7 +187,7 @@ def top_meetings(visits: DataFrame, n: int = 10) -> DataFrame:
 
 def top_visitees(visits: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` visitees with the most lines."""
-    counts = visits.groupBy(visitee_key().alias("visitee")).agg(F.count(F.lit(1)).alias("count"))
+    counts = count_by(visits, visitee_key().alias("visitee"))
     return top_n(counts, "count", "visitee", n)
 
 
