@@ -65,7 +65,9 @@ def competition_rank(
 
     Ties share a rank and leave gaps (0, 1, 1, 3); the smallest value has rank 0.
     """
-    counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("n"))
+    # One row per distinct value; checkpointed because it is both size-checked
+    # and used to build the rank table.
+    counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
     if fits(counts, max_small):
         ranks = F.broadcast(_value_ranks_small(counts, value))
     else:
