@@ -14,19 +14,24 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings a local session gets from build_session(); on a cluster the same
-# keys come from the deployment and are left alone.
-LOCAL_DEFAULTS = {
-    "spark.sql.shuffle.partitions": "8",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+# Settings every session gets: wall-clock times must not shift with the host
+# zone, and no web UI is started.
+COMMON_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 
+# Extra settings for a local session only; on a cluster the partition counts
+# come from the deployment (sized for the data) and are left alone.
+LOCAL_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+}
+
 
 def build_session(master: str = "local[*]", app_name: str = "tallyline", **conf: str) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs assume.
@@ -34,8 +39,12 @@ def build_session(master: str = "local[*]", app_name: str = "tallyline", **conf:
     The session time zone is fixed to UTC: all times in this library are
     wall-clock ``timestamp_ntz`` values and must not shift with the host zone.
     """
+    settings = dict(COMMON_SETTINGS)
+    if master.startswith("local"):
+        settings.update(LOCAL_SETTINGS)
+    settings.update(conf)
     builder = SparkSession.builder.master(master).appName(app_name)
-    for key, value in {**LOCAL_DEFAULTS, **conf}.items():
+    for key, value in settings.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.conf.set("spark.sql.session.timeZone", "UTC")

@@ -92,6 +92,12 @@ def ingest_web_graph(lines: DataFrame) -> DataFrame:
     )
 
 
+def invalid_web_lines(lines: DataFrame) -> DataFrame:
+    """Web-graph lines that give no adjacency row (no token: empty, blank or only colons)."""
+    tokens = _adjacency_tokens(F.col("line"))
+    return lines.where(F.coalesce(F.size(tokens), F.lit(0)) <= 0).select("line_id", "line")
+
+
 # ---------------------------------------------------------------------------
 # Q&A posts: "type,id,accepted,parent,score,tag" lines, no quoting
 # ---------------------------------------------------------------------------
