@@ -39,9 +39,22 @@ def lenient_timestamp(col: Column | str, twelve_hour: bool = False) -> Column:
     return F.timestamp_add("MINUTE", minutes, F.timestamp_add("MONTH", month - 1, start_of_year))
 
 
+def _seconds_of_day(ts: Column) -> Column:
+    return F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
+
+
 def minutes_between(start: Column, end: Column) -> Column:
-    """Whole minutes from ``start`` to ``end`` (negative when ``end`` is earlier)."""
-    return F.timestamp_diff("MINUTE", start, end)
+    """Whole minutes from ``start`` to ``end`` on the wall clock (negative when ``end`` is earlier).
+
+    Computed from calendar days and clock fields, so the result does not
+    depend on the session time zone: ``timestamp_diff`` would convert
+    ``timestamp_ntz`` values through the session zone and count daylight-saving
+    jumps. Partial minutes are truncated toward zero.
+    """
+    seconds = F.datediff(F.to_date(end), F.to_date(start)).cast("bigint") * 86400 + (
+        _seconds_of_day(end) - _seconds_of_day(start)
+    )
+    return (seconds / 60).cast("bigint")
 
 
 def hour_label(ts: Column) -> Column:

@@ -291,3 +291,18 @@ def test_lenient_time_parse(spark):
         dt.datetime(2010, 3, 1, 8, 5), dt.datetime(2010, 3, 2, 9, 25), dt.datetime(10, 1, 5, 7, 0),
         dt.datetime(2011, 3, 2, 0, 0), None, None, dt.datetime(2012, 4, 1, 14, 1),
     ]
+
+
+def test_offsets_ignore_the_session_time_zone(spark):
+    # Made-up visits across the 2010 daylight-saving changes of New York: wall-clock minutes count.
+    rows_in = [
+        "A,B,,,,,3/13/2010 23:00,,,,,3/14/2010 2:30,,,,,,,,X,Y",
+        "A,B,,,,,11/7/2010 0:30,,,,,11/7/2010 2:30,,,,,,,,X,Y",
+    ]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = sorted(rows(visits.arrival_offsets(ingest_visits(lines_df(spark, rows_in))), "line_id", "hour", "minutes"))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == [(0, "02", 210), (10, "02", 120)]
