@@ -57,7 +57,7 @@ def tag_answer_stats_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
 def tag_stats_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-tag statistics as formatted report lines, solved descending then tag."""
     stats = plan.tag_answer_stats(_questions(spark, data_dir))
-    return plan.tag_stats_lines(stats).orderBy(F.col("solved").desc(), "tag").select("line")
+    return plan.tag_stats_lines(plan.order_by_solved(stats)).select("line")
 
 
 def unanswered_questions(spark: SparkSession, data_dir: str) -> DataFrame:

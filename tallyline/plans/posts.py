@@ -19,19 +19,33 @@ from tallyline.sources.ingest import ANSWER, QUESTION
 EMPTY_CLASS_MEAN = -100.0
 
 
+def classify_posts(posts: DataFrame) -> DataFrame:
+    """Questions and answers keyed by their question: ``question_id, is_question, accepted, tag``.
+
+    Other post types are dropped; ``accepted`` is a non-empty accepted-answer
+    field of a question (never matched against the answers).
+    """
+    kept = posts.where(F.col("post_type").isin(QUESTION, ANSWER))
+    is_question = F.col("post_type") == QUESTION
+    return kept.select(
+        F.when(is_question, F.col("post_id")).otherwise(F.col("parent_id")).alias("question_id"),
+        is_question.alias("is_question"),
+        (is_question & (F.col("accepted_answer") != "")).alias("accepted"),
+        "tag",
+    )
+
+
 def question_state(posts: DataFrame) -> DataFrame:
     """Per question id: ``best`` (max ``(tag, accepted)`` of its question rows), ``has_question``, ``answers``.
 
     Rows other than questions and answers are ignored. This is the state the
     streaming version keeps per question.
     """
-    kept = posts.where(F.col("post_type").isin(QUESTION, ANSWER))
-    is_question = F.col("post_type") == QUESTION
-    keyed = kept.select(
-        F.when(is_question, F.col("post_id")).otherwise(F.col("parent_id")).alias("question_id"),
-        F.when(is_question, F.struct(F.col("tag"), (F.col("accepted_answer") != "").alias("accepted"))).alias(
-            "best"
-        ),
+    classified = classify_posts(posts)
+    is_question = F.col("is_question")
+    keyed = classified.select(
+        "question_id",
+        F.when(is_question, F.struct(F.col("tag"), F.col("accepted"))).alias("best"),
         is_question.cast("int").alias("q"),
         (~is_question).cast("int").alias("a"),
     )
@@ -79,6 +93,11 @@ def tag_answer_stats(questions: DataFrame, corrected: bool = False) -> DataFrame
     )
 
 
+def order_by_solved(stats: DataFrame) -> DataFrame:
+    """Per-tag statistics in report order: solved descending, ties by tag."""
+    return stats.orderBy(F.col("solved").desc(), F.col("tag"))
+
+
 def tag_stats_lines(stats: DataFrame) -> DataFrame:
     """Report lines ``'%s \\t %d  %.1f  |  %d  %.1f'`` with the ordering columns."""
     line = F.format_string("%s \t %d  %.1f  |  %d  %.1f", "tag", "solved", "avg_solved", "unsolved", "avg_unsolved")
