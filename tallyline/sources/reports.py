@@ -35,15 +35,11 @@ def write_report(
     part file, which is meant for reports bounded in size (top-N, per hour).
     """
     line_col = F.col(line) if isinstance(line, str) else line
-    keys = [
-        (F.col(c) if isinstance(c, str) else c).alias(f"_k{i}") for i, c in enumerate(order_by)
-    ]
-    keyed = df.select(line_col.alias("value"), *keys)
-    key_names = [f"_k{i}" for i in range(len(keys))]
+    keys = [F.col(c) if isinstance(c, str) else c for c in order_by]
     if single_file:
-        keyed = keyed.repartition(1)
-        if key_names:
-            keyed = keyed.sortWithinPartitions(*key_names)
-    elif key_names:
-        keyed = keyed.orderBy(*key_names)
-    keyed.select("value").write.mode("errorifexists").text(path)
+        df = df.repartition(1)
+        if keys:
+            df = df.sortWithinPartitions(*keys)
+    elif keys:
+        df = df.orderBy(*keys)
+    df.select(line_col.alias("value")).write.mode("errorifexists").text(path)
