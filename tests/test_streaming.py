@@ -119,3 +119,12 @@ def test_span_upsert_rerun_is_noop(spark, scratch, tables):
     apply_batches(grouped, subset, order, batches_per_merge=4)
     assert grouped.latest_version() == 2
     assert as_set(grouped.result(), cols) == as_set(expected, cols)
+
+
+def test_punctuality_and_meeting_streams_restart(spark, scratch, tables):
+    lines = tables["visit_lines"]
+    hourly = run_twice(spark, f"{scratch}/hour", lines, analyses.hourly_punctuality)
+    cols = ["hour", "visits", "late", "avg_late", "early", "avg_early", "avg_abs_error"]
+    assert as_set(hourly, cols) == as_set(visits.hourly_punctuality(ingest_visits(lines)), cols)
+    meetings = run_twice(spark, f"{scratch}/meet", lines, analyses.meeting_counts)
+    assert as_set(meetings, ["meeting", "count"]) == as_set(visits.meeting_counts(ingest_visits(lines)), ["meeting", "count"])
