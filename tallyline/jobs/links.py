@@ -9,7 +9,7 @@ from tallyline.plans import links as plan
 from tallyline.plans.pagerank import pagerank
 from tallyline.sources.ingest import ingest_adjacency as _ingest
 from tallyline.sources.ingest import invalid_adjacency_lines as _invalid
-from tallyline.sources.reports import write_report
+from tallyline.sources.reports import tab_line, write_report
 from tallyline.sources.tables import read_table
 
 
@@ -73,7 +73,7 @@ def top_popular_links(spark: SparkSession, data_dir: str, report_dir: str | None
     """The ten most linked-to pages; optionally writes ``page TAB in_degree`` ascending."""
     top = plan.top_popular_links(adjacency(spark, data_dir), n=10)
     if report_dir:
-        line = F.concat_ws("\t", F.col("page").cast("string"), F.col("in_degree").cast("string"))
+        line = tab_line("page", "in_degree")
         write_report(top, report_dir, line=line, order_by=["in_degree", "page"], single_file=True)
     return top
 
@@ -82,7 +82,7 @@ def popularity_league(spark: SparkSession, data_dir: str, report_dir: str | None
     """League pages ranked by in-degree; optionally writes ``page TAB rank`` lines."""
     ranked = plan.popularity_league(adjacency(spark, data_dir), read_table(spark, data_dir, "league"))
     if report_dir:
-        line = F.concat_ws("\t", F.col("page").cast("string"), F.col("rank").cast("string"))
+        line = tab_line("page", "rank")
         write_report(ranked, report_dir, line=line, order_by=["rank", "page"], single_file=True)
     return ranked
 

@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyline.plans import titles as plan
 from tallyline.session import new_work_folder
-from tallyline.sources.reports import write_report
+from tallyline.sources.reports import tab_line, write_report
 from tallyline.sources.tables import read_table
 from tallyline.sources.text import read_key_values
 
@@ -52,7 +51,7 @@ def top_title_stats(spark: SparkSession, data_dir: str, report_dir: str | None =
     """Integer statistics of the ten largest word counts (divides by ten, truncating)."""
     stats = plan.top_title_stats(*_inputs(spark, data_dir), n=10)
     if report_dir:
-        lines = stats.select(F.concat_ws("\t", "stat", F.col("value").cast("string")).alias("line"))
+        lines = stats.select(tab_line("stat", "value").alias("line"))
         write_report(lines, report_dir, single_file=True)
     return stats
 

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyline.operators.stats import integer_stats
 from tallyline.plans import visits as plan
 from tallyline.sources.ingest import ingest_visits as _ingest
 from tallyline.sources.ingest import invalid_visit_lines as _invalid
 from tallyline.sources.ingest import visit_fields
-from tallyline.sources.reports import write_report
+from tallyline.sources.reports import tab_line, write_report
 from tallyline.sources.tables import read_table
 
 
@@ -105,7 +104,7 @@ def top_meetings(spark: SparkSession, data_dir: str, report_dir: str | None = No
     """The ten most frequent pairs; optionally writes ``meeting TAB count`` ascending."""
     top = plan.top_meetings(visits(spark, data_dir), n=10)
     if report_dir:
-        line = F.concat_ws("\t", "meeting", F.col("count").cast("string"))
+        line = tab_line("meeting", "count")
         write_report(top, report_dir, line=line, order_by=["count", "meeting"], single_file=True)
     return top
 

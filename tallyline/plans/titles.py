@@ -18,6 +18,7 @@ from tallyline.operators.joins import anti_join_values
 from tallyline.operators.sketches import heavy_hitters
 from tallyline.operators.stats import integer_stats, real_stats
 from tallyline.operators.topn import top_n
+from tallyline.sources.reports import tab_line
 
 
 def tokenize_titles(title_lines: DataFrame, delimiters: str = TITLE_DELIMITERS) -> DataFrame:
@@ -82,7 +83,7 @@ def approx_top_words(title_lines: DataFrame, stopwords: DataFrame, n: int = 10,
 
 def word_count_lines(counts: DataFrame) -> DataFrame:
     """Report lines ``word TAB count`` of a word count, with the word for ordering."""
-    return counts.select(F.concat_ws("\t", "word", F.col("count").cast("string")).alias("line"), "word", "count")
+    return counts.select(tab_line("word", "count").alias("line"), "word", "count")
 
 
 # ---------------------------------------------------------------------------
