@@ -23,20 +23,26 @@ def integer_stats(df: DataFrame, col: str, n: int) -> DataFrame:
     ``Mean = sum div n`` (truncating) and ``Variance = sum((c - Mean)^2) div n``
     with the truncated mean, where the divisor is the parameter ``n`` even when
     fewer rows exist. The variance is taken in one pass as
-    ``(sum(c*c) - 2*Mean*sum + k*Mean*Mean) div n``. No rows when ``df`` is empty.
+    ``(sum(c*c) - 2*Mean*sum + k*Mean*Mean) div n``, in exact 38-digit decimal
+    arithmetic so that squares of large counts cannot overflow 64 bits before
+    the division. No rows when ``df`` is empty.
     """
     c = F.col(col).cast("bigint")
+    wide = c.cast("decimal(38,0)")
     agg = df.agg(
         F.count(c).alias("k"),
         F.sum(c).alias("Sum"),
         F.min(c).alias("Minimum"),
         F.max(c).alias("Maximum"),
-        F.sum(c * c).alias("sum_sq"),
+        F.sum(wide * wide).alias("sum_sq"),
     ).where(F.col("k") > 0)
     mean = F.expr(f"`Sum` div {int(n)}")
     agg = agg.withColumn("Mean", mean).withColumn(
         "Variance",
-        F.expr(f"(sum_sq - 2 * Mean * `Sum` + k * Mean * Mean) div {int(n)}"),
+        F.expr(
+            "(sum_sq - 2 * cast(Mean as decimal(38,0)) * cast(`Sum` as decimal(38,0))"
+            f" + cast(k as decimal(38,0)) * cast(Mean as decimal(38,0)) * cast(Mean as decimal(38,0))) div {int(n)}"
+        ),
     )
     return _unpivot(agg, "bigint")
 
