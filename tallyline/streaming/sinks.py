@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from tallyline.session import list_folder, path_exists
 
@@ -59,27 +60,37 @@ class SnapshotTable:
         merged.write.mode("overwrite").parquet(self._folder(version))
 
 
-def run_to_snapshot(
+def start_to_snapshot(
     stream: DataFrame,
     table: SnapshotTable,
     checkpoint_dir: str,
     output_mode: str = "update",
     prepare: Callable[[DataFrame], DataFrame] | None = None,
-) -> None:
-    """Run ``stream`` over all input available now, upserting each micro-batch into ``table``.
-
-    Progress and operator state live in ``checkpoint_dir``; starting again
-    with the same folder resumes after the last committed micro-batch.
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """Start ``stream``, upserting each micro-batch into ``table``; returns the running query.
+
+    With ``processing_time`` (for example ``"1 minute"``) the query keeps
+    running and picks up new input on that interval; without it, it processes
+    the input available now and stops. Progress and operator state live in
+    ``checkpoint_dir``; starting again with the same folder resumes after the
+    last committed micro-batch.
     """
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
         table.merge(prepare(batch) if prepare else batch, epoch_id)
 
-    query = (
-        stream.writeStream.outputMode(output_mode)
-        .foreachBatch(apply)
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply).option("checkpointLocation", checkpoint_dir)
+    writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def run_to_snapshot(
+    stream: DataFrame,
+    table: SnapshotTable,
+    checkpoint_dir: str,
+    output_mode: str = "update",
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
+) -> None:
+    """Run ``stream`` over all input available now, upserting each micro-batch into ``table``."""
+    start_to_snapshot(stream, table, checkpoint_dir, output_mode, prepare).awaitTermination()

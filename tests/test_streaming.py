@@ -12,6 +12,7 @@ from tallyline.sources.ingest import ingest_adjacency, ingest_posts, ingest_visi
 from tallyline.sources.tables import read_table
 from tallyline.streaming import analyses
 from tallyline.streaming.analyses import StreamRun
+from tallyline.streaming.sinks import SnapshotTable, start_to_snapshot
 from tallyline.streaming.sources import line_stream
 from tallyline.streaming.upsert import SpanStore, apply_batches
 
@@ -128,3 +129,20 @@ def test_punctuality_and_meeting_streams_restart(spark, scratch, tables):
     assert as_set(hourly, cols) == as_set(visits.hourly_punctuality(ingest_visits(lines)), cols)
     meetings = run_twice(spark, f"{scratch}/meet", lines, analyses.meeting_counts)
     assert as_set(meetings, ["meeting", "count"]) == as_set(visits.meeting_counts(ingest_visits(lines)), ["meeting", "count"])
+
+
+def test_continuous_query_picks_up_new_files(spark, scratch, tables):
+    parts = split_into_files(spark, tables["link_lines"], f"{scratch}/parts", 2)
+    landing = f"{scratch}/landing"
+    staged(spark, parts[:1], landing)
+    table = SnapshotTable(spark, f"{scratch}/table", ["page"])
+    stream = links.in_degree(ingest_adjacency(line_stream(spark, landing)))
+    query = start_to_snapshot(stream, table, f"{scratch}/ckpt", processing_time="1 second")
+    try:
+        query.processAllAvailable()
+        staged(spark, parts[1:], landing)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    expected = links.in_degree(ingest_adjacency(tables["link_lines"]))
+    assert as_set(table.read(), ["page", "in_degree"]) == as_set(expected, ["page", "in_degree"])
