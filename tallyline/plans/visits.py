@@ -244,7 +244,12 @@ def approx_offset_quantiles(visits: DataFrame, accuracy: int = 10_000) -> DataFr
 
 def late_visit_lines(visits: DataFrame, late_minutes: int = LATE_LINE_MINUTES) -> DataFrame:
     """Lines whose appointment is over ``late_minutes`` behind the newest earlier appointment."""
-    appts = evaluate_once(visits, "line_id", "appointment").where(F.col("appointment").isNotNull())
+    # The narrow (line_id, appointment) projection is checkpointed: the running
+    # maximum reads it twice (per-bucket maxima and per-row windows), and
+    # rereading it is far cheaper than scanning and parsing the raw lines again.
+    appts = (
+        evaluate_once(visits, "line_id", "appointment").where(F.col("appointment").isNotNull()).checkpoint(eager=True)
+    )
     with_max = preceding_max(appts, "line_id", "appointment", "newest_before")
     lag = minutes_between(F.col("appointment"), F.col("newest_before"))
     return with_max.where(F.col("newest_before").isNotNull() & (lag > late_minutes)).select(
