@@ -16,7 +16,7 @@ from tallyline.sources.tables import read_table
 from tallyline.streaming import analyses
 from tallyline.streaming.analyses import StreamRun
 from tallyline.streaming.sources import table_stream
-from tallyline.streaming.upsert import SpanStore, apply_batches
+from tallyline.streaming.upsert import SpanStore, apply_partials, batch_partials
 
 
 def streaming_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,9 +83,11 @@ def visitor_span_upsert(
     """
     lines = release_month(read_table(spark, data_dir, "visit_lines"))
     lines = lines.withColumn("batch", F.coalesce("batch", F.lit(UNDATED_BATCH)))
-    months = sorted(r.batch for r in lines.select("batch").distinct().collect() if r.batch != UNDATED_BATCH)
-    has_undated = lines.where(F.col("batch") == UNDATED_BATCH).limit(1).count() > 0
-    order = months + ([UNDATED_BATCH] if has_undated else [])
+    # One scan: the per-(batch, visitor) partial spans, from which the list of
+    # batches (one per release month, a small set) is also taken.
+    partials = batch_partials(lines).checkpoint(eager=True)
+    batches = {r.batch for r in partials.select("batch").distinct().collect()}
+    order = sorted(batches - {UNDATED_BATCH}) + ([UNDATED_BATCH] if UNDATED_BATCH in batches else [])
     store = SpanStore(spark, store_dir or new_work_folder(spark, "visitor-span-store"))
-    apply_batches(store, lines, order, batches_per_merge)
+    apply_partials(store, partials, order, batches_per_merge)
     return store.result()

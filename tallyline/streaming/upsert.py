@@ -101,23 +101,34 @@ def batch_partials(lines_with_batch: DataFrame) -> DataFrame:
     )
 
 
-def apply_batches(
-    store: SpanStore, lines_with_batch: DataFrame, batch_order: list[str], batches_per_merge: int = 1
+def apply_partials(
+    store: SpanStore, partials: DataFrame, batch_order: list[str], batches_per_merge: int = 1
 ) -> None:
-    """Merge the batches of ``lines_with_batch`` into ``store`` in ``batch_order``.
+    """Merge per-(batch, visitor) partial spans into ``store`` in ``batch_order``.
 
     Batches the store already lists are skipped. The pending ones are merged
-    in order, ``batches_per_merge`` consecutive batches per new version. All
-    per-batch partial spans are computed in one distributed aggregation and
-    checkpointed; each merge then reads only the partials of its batches.
+    in order, ``batches_per_merge`` consecutive batches per new version, each
+    merge reading only the partials of its own batches.
     """
     applied = store.applied()
     pending = [b for b in batch_order if b not in applied]
-    if not pending:
-        return
-    partials = batch_partials(lines_with_batch.where(F.col("batch").isin(pending))).checkpoint(eager=True)
     step = max(1, int(batches_per_merge))
     for i in range(0, len(pending), step):
         group = pending[i : i + step]
         store.merge(group, partials.where(F.col("batch").isin(group)).drop("batch"))
 
+
+def apply_batches(
+    store: SpanStore, lines_with_batch: DataFrame, batch_order: list[str], batches_per_merge: int = 1
+) -> None:
+    """Merge the batches of ``lines_with_batch`` into ``store`` in ``batch_order``.
+
+    The partial spans of the pending batches are computed in one distributed
+    aggregation and checkpointed before the merges read them.
+    """
+    applied = store.applied()
+    pending = [b for b in batch_order if b not in applied]
+    if not pending:
+        return
+    partials = batch_partials(lines_with_batch.where(F.col("batch").isin(pending))).checkpoint(eager=True)
+    apply_partials(store, partials, pending, batches_per_merge)
