@@ -1,15 +1,17 @@
 """Command line: run one job over a data folder.
 
     python -m tallyline list
-    python -m tallyline JOB DATA_DIR [--out FOLDER] [--report FOLDER] [--show N]
+    python -m tallyline JOB DATA_DIR [--out FOLDER] [--report FOLDER] [--show N] [--set NAME=VALUE ...]
 
 ``--out`` writes the result table as Parquet, ``--report`` writes the job's
-text report where it has one, ``--show`` prints the first rows.
+text report where it has one, ``--show`` prints the first rows and ``--set``
+passes a job parameter (for example ``--set fraction=0.25``).
 """
 
 from __future__ import annotations
 
 import argparse
+import ast
 import inspect
 import sys
 
@@ -40,6 +42,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--report")
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--master", default="local[*]")
+    parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE")
     args = parser.parse_args(argv)
     jobs = available_jobs()
     if args.job == "list":
@@ -50,7 +53,16 @@ def main(argv: list[str] | None = None) -> int:
         parser.error("give a job name from 'list' and a data folder")
     fn = jobs[args.job]
     spark = build_session(args.master)
-    kwargs = {"report_dir": args.report} if args.report and "report_dir" in inspect.signature(fn).parameters else {}
+    params = inspect.signature(fn).parameters
+    kwargs = {"report_dir": args.report} if args.report and "report_dir" in params else {}
+    for item in args.set:
+        name, _, value = item.partition("=")
+        if name not in params:
+            parser.error(f"{args.job} has no parameter {name}")
+        try:
+            kwargs[name] = ast.literal_eval(value)
+        except (ValueError, SyntaxError):
+            kwargs[name] = value
     result = fn(spark, args.data_dir, **kwargs)
     if args.out:
         result.write.parquet(args.out)

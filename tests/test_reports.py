@@ -82,3 +82,5 @@ def test_command_line_lists_and_runs_jobs(spark, sf0001, scratch, capsys):
     assert {"title_count", "pagerank", "tag_answer_stats", "visitor_span_upsert"} <= set(jobs)
     assert main(["top_titles", sf0001, "--out", f"{scratch}/out", "--show", "0"]) == 0
     assert spark.read.parquet(f"{scratch}/out").count() == 10
+    assert main(["sample_visits", sf0001, "--set", "fraction=0", "--out", f"{scratch}/none", "--show", "0"]) == 0
+    assert spark.read.parquet(f"{scratch}/none").count() == 0
