@@ -27,13 +27,28 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return F.broadcast(df) if fits(df, max_rows) else df
 
 
-def anti_join_values(df: DataFrame, col: str, values: DataFrame, values_col: str) -> DataFrame:
+def _value_side(values: DataFrame, values_col: str, col: str, max_rows: int) -> DataFrame:
+    """The distinct values as a join side, broadcast when the raw list has at most ``max_rows`` rows.
+
+    The bound is checked on the raw rows (a limited scan, no shuffle); the
+    distinct values can only be fewer.
+    """
+    raw = values.select(F.col(values_col).alias(col))
+    side = raw.distinct()
+    return F.broadcast(side) if fits(raw, max_rows) else side
+
+
+def anti_join_values(
+    df: DataFrame, col: str, values: DataFrame, values_col: str, max_rows: int = DEFAULT_BROADCAST_ROWS
+) -> DataFrame:
     """Rows of ``df`` whose ``col`` equals no value of ``values`` (exact, byte-wise)."""
-    side = values.select(F.col(values_col).alias(col)).distinct()
-    return df.join(bounded_broadcast(side), on=col, how="left_anti").select(*df.columns)
+    side = _value_side(values, values_col, col, max_rows)
+    return df.join(side, on=col, how="left_anti").select(*df.columns)
 
 
-def semi_join_values(df: DataFrame, col: str, values: DataFrame, values_col: str) -> DataFrame:
+def semi_join_values(
+    df: DataFrame, col: str, values: DataFrame, values_col: str, max_rows: int = DEFAULT_BROADCAST_ROWS
+) -> DataFrame:
     """Rows of ``df`` whose ``col`` equals some value of ``values``."""
-    side = values.select(F.col(values_col).alias(col)).distinct()
-    return df.join(bounded_broadcast(side), on=col, how="left_semi").select(*df.columns)
+    side = _value_side(values, values_col, col, max_rows)
+    return df.join(side, on=col, how="left_semi").select(*df.columns)
