@@ -68,9 +68,21 @@ class VantageTree:
         self.queries, self.own, self.k, self.factor = queries, ids, k, factor
         self.length = (queries**2).sum(axis=1)
         self.worst = np.full(len(ids), -np.inf)
-        self.best = pd.DataFrame({"q": np.zeros(0, int), "vec_id": np.zeros(0, int), "score": np.zeros(0)})
+        self.found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
         self._visit(0, np.arange(len(ids)))
-        return self.best.assign(query_id=ids[self.best["q"]])[["query_id", "vec_id", "score"]]
+        self._keep_best()
+        query, vec_id, score = self.found[0]
+        return pd.DataFrame({"query_id": ids[query], "vec_id": vec_id, "score": score})
+
+    def _keep_best(self) -> None:
+        """Reduce what was found to the best ``k`` of each query and note the worst of them."""
+        query, vec_id, score = (np.concatenate(x) for x in zip(*self.found, strict=True))
+        order = np.lexsort((vec_id, -score, query))
+        query = query[order]
+        place = np.arange(len(query)) - np.searchsorted(query, query)
+        best = order[place < self.k]
+        self.worst[query[place == self.k - 1]] = score[order[place == self.k - 1]]
+        self.found = [(query[place < self.k], vec_id[best], score[best])]
 
     def _visit(self, node: int, active: np.ndarray) -> None:
         start, end, *inner = self.nodes[node]
@@ -78,20 +90,12 @@ class VantageTree:
             return
         if not inner:
             scores = self.queries[active] @ self.vectors[start:end].T
-            scores[self.own[active][:, None] == self.ids[start:end]] = np.nan
             row, column = np.nonzero(scores >= self.worst[active][:, None])
-            found = pd.DataFrame(
-                {"q": active[row], "vec_id": self.ids[start + column], "score": scores[row, column]}
-            )
-            touched = np.zeros(len(self.own), dtype=bool)
-            touched[found["q"]] = True
-            old = touched[self.best["q"]]
-            both = pd.concat([self.best[old], found]).sort_values(["q", "score", "vec_id"], ascending=[True, False, True])
-            top = both[both.groupby("q").cumcount() < self.k]
-            full = top.groupby("q")["score"].agg(["size", "min"])
-            full = full[full["size"] == self.k]
-            self.worst[full.index] = full["min"]
-            self.best = pd.concat([self.best[~old], top])
+            query, vec_id = active[row], self.ids[start + column]
+            other = self.own[query] != vec_id
+            self.found.append((query[other], vec_id[other], scores[row, column][other]))
+            if sum(len(f[0]) for f in self.found[1:]) > self.k * len(self.own) // 2:
+                self._keep_best()
             return
         point, children = inner
         reach = self.reach + self.length[active]
@@ -118,7 +122,7 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
 
 
 def nearest(
-    vectors: DataFrame, queries: DataFrame, k: int = 20, factor: float = 1.0, shard_rows: int = 20_000,
+    vectors: DataFrame, queries: DataFrame, k: int = 20, factor: float = 1.0, shard_rows: int = 8192,
     block_rows: int = 4096,
 ) -> DataFrame:
     """The ``k`` nearest of ``vectors`` to each of ``queries``: ``query_id``, ``rank``, ``vec_id``, ``score``.
