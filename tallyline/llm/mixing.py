@@ -50,22 +50,23 @@ def leaf_budgets(
 
     ``weights`` names nodes by path (``web``, ``web/en``, ``web/en/news``); others
     weigh 1, and a node of weight 0 gets nothing. Without ``budget``, half the
-    tokens of the table are taken.
+    tokens of all nodes that may get some are taken.
     """
     given = F.create_map(*[F.lit(x) for pair in {"": 1.0, **weights}.items() for x in (pair[0], float(pair[1]))])
     weigh = lambda depth: F.coalesce(given[F.concat_ws("/", *LEVELS[:depth])], F.lit(1.0))
     usable = leaves.withColumn(
         "capacity", F.when(F.least(*[weigh(d) for d in (1, 2, 3)]) > 0, F.col("tokens") * max_epochs).otherwise(0)
     )
-    whole = leaves.agg((F.coalesce(F.sum("tokens"), F.lit(0)) * 0.5).alias("budget"))
-    above = whole if budget is None else whole.select(F.lit(float(budget)).alias("budget"))
     level = None
     for depth in (1, 2, 3):
-        nodes = usable.where("capacity > 0").groupBy(*LEVELS[:depth]).agg(F.sum("capacity").alias("capacity"))
+        nodes = usable.where("capacity > 0").groupBy(*LEVELS[:depth]).agg(
+            F.sum("capacity").alias("capacity"), F.sum("tokens").alias("tokens")
+        )
         nodes = nodes.withColumns({c: F.lit("") for c in LEVELS[depth:]}).withColumn("weight", weigh(depth))
         parents = LEVELS[:depth - 1]
         if level is None:
-            nodes = nodes.join(F.broadcast(above))  # one row
+            half = F.sum("tokens").over(Window.partitionBy(F.lit(0))) * 0.5
+            nodes = nodes.withColumn("budget", half if budget is None else F.lit(float(budget)))
         else:
             nodes = nodes.join(level.select(*parents, "budget"), parents)
         level = share_budget(nodes, parents)
