@@ -18,7 +18,8 @@ TITLE_DELIMITERS = " \t\r\n,;.?!:@()_*/-"
 ADJACENCY_DELIMITERS = ": "
 
 # A base-10 integer as written in the inputs: optional minus, digits only.
-INTEGER_PATTERN = r"^-?[0-9]+$"
+# \z is the very end; $ would also match before a final line break.
+INTEGER_PATTERN = r"^-?[0-9]+\z"
 
 
 def char_class(chars: str, negate: bool = False) -> str:
@@ -40,7 +41,7 @@ def split_on_chars(col: Column | str, chars: str) -> Column:
 def trim_controls(col: Column | str) -> Column:
     """Drop every character U+0000-U+0020 at both ends (Spark's ``trim`` drops only spaces)."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, r"^[\x00-\x20]+|[\x00-\x20]+$", "")
+    return F.regexp_replace(c, r"^[\x00-\x20]+|[\x00-\x20]+\z", "")
 
 
 def normalise_token(col: Column | str) -> Column:
@@ -76,4 +77,4 @@ def strict_integer(col: Column, dtype: str = "bigint") -> Column:
 def strip_trailing_commas(col: Column | str) -> Column:
     """The line without any run of commas at its end."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, ",+$", "")
+    return F.regexp_replace(c, r",+\z", "")

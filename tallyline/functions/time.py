@@ -57,6 +57,21 @@ def minutes_between(start: Column, end: Column) -> Column:
     return (seconds / 60).cast("bigint")
 
 
+def _clock(ts: Column, pattern: str, *parts: Column) -> Column:
+    return F.when(ts.isNotNull(), F.format_string(pattern, *parts))
+
+
+def iso_minute(ts: Column) -> Column:
+    """``yyyy-MM-dd HH:mm`` of a wall-clock time, whatever the session time zone."""
+    return _clock(ts, "%04d-%02d-%02d %02d:%02d", F.year(ts), F.month(ts), F.day(ts), F.hour(ts), F.minute(ts))
+
+
+def twelve_hour_minute(ts: Column) -> Column:
+    """``MM/dd/yyyy hh:mm`` of a wall-clock time, the hour from 01 to 12."""
+    hour = F.pmod(F.hour(ts) + 11, F.lit(12)) + 1
+    return _clock(ts, "%02d/%02d/%04d %02d:%02d", F.month(ts), F.day(ts), F.year(ts), hour, F.minute(ts))
+
+
 def hour_label(ts: Column) -> Column:
     """The hour of day of ``ts`` as two digits, ``'00'`` to ``'23'``."""
     return F.lpad(F.hour(ts).cast("string"), 2, "0")

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.plans import links as plan
-from tallyline.plans.pagerank import pagerank
+from tallyline.plans.pagerank import pagerank, rank_lines
+from tallyline.session import output_folder, stored
 from tallyline.sources.ingest import ingest_adjacency as _ingest
 from tallyline.sources.ingest import invalid_adjacency_lines as _invalid
 from tallyline.sources.reports import tab_line, write_report
@@ -62,28 +63,27 @@ def in_degree_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orphan_pages(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
-    """Pages with a row that nothing links to; optionally writes them ascending, one per line."""
-    orphans = plan.orphan_pages(adjacency(spark, data_dir))
-    if report_dir:
-        write_report(orphans, report_dir, line=F.col("page").cast("string"), order_by=["page"])
+    """Pages with a row that nothing links to; writes them ascending, one per line."""
+    orphans = stored(plan.orphan_pages(adjacency(spark, data_dir)), "orphan-pages")
+    folder = output_folder(spark, report_dir, "orphan-pages-report")
+    write_report(orphans, folder, line=F.col("page").cast("string"), order_by=["page"])
     return orphans
 
 
 def top_popular_links(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
-    """The ten most linked-to pages; optionally writes ``page TAB in_degree`` ascending."""
-    top = plan.top_popular_links(adjacency(spark, data_dir), n=10)
-    if report_dir:
-        line = tab_line("page", "in_degree")
-        write_report(top, report_dir, line=line, order_by=["in_degree", "page"], single_file=True)
+    """The ten most linked-to pages; writes ``page TAB in_degree`` ascending."""
+    top = stored(plan.top_popular_links(adjacency(spark, data_dir), n=10), "top-popular-links")
+    folder, line = output_folder(spark, report_dir, "top-popular-links-report"), tab_line("page", "in_degree")
+    write_report(top, folder, line=line, order_by=["in_degree", "page"], single_file=True)
     return top
 
 
 def popularity_league(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
-    """League pages ranked by in-degree; optionally writes ``page TAB rank`` lines."""
+    """League pages ranked by in-degree; writes ``page TAB rank`` lines."""
     ranked = plan.popularity_league(adjacency(spark, data_dir), read_table(spark, data_dir, "league"))
-    if report_dir:
-        line = tab_line("page", "rank")
-        write_report(ranked, report_dir, line=line, order_by=["rank", "page"], single_file=True)
+    ranked = stored(ranked, "popularity-league")
+    folder = output_folder(spark, report_dir, "popularity-league-report")
+    write_report(ranked, folder, line=tab_line("page", "rank"), order_by=["rank", "page"])
     return ranked
 
 
@@ -95,3 +95,10 @@ def approx_distinct_link_targets(spark: SparkSession, data_dir: str) -> DataFram
 def link_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """PageRank (ten iterations, beta 0.85) over the integer link graph."""
     return pagerank(adjacency(spark, data_dir), iterations=10, beta=0.85)
+
+
+def pagerank_link_report(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
+    """PageRank of the integer link graph as ``rank TAB page`` lines, written by rank ascending."""
+    lines = stored(rank_lines(link_pagerank(spark, data_dir)), "link-ranks")
+    write_report(lines, output_folder(spark, report_dir, "pagerank-link-report"), order_by=["rank", "page"])
+    return lines.select("line", "page", "rank")

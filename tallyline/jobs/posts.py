@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.plans import posts as plan
+from tallyline.session import new_work_folder, output_folder, stored
 from tallyline.sources.ingest import ingest_posts as _ingest
 from tallyline.sources.ingest import invalid_post_lines as _invalid
 from tallyline.sources.reports import write_report
@@ -29,9 +30,12 @@ def ingest_posts(spark: SparkSession, data_dir: str, rejects_dir: str | None = N
     return _ingest(lines)
 
 
-def invalid_post_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Post lines that cannot be read as posts."""
-    return _invalid(read_table(spark, data_dir, "post_lines"))
+def invalid_post_lines(spark: SparkSession, data_dir: str, rejects_dir: str | None = None) -> DataFrame:
+    """Post lines that cannot be read as posts, written to ``rejects_dir`` for review."""
+    folder = output_folder(spark, rejects_dir, "invalid-post-lines")
+    rejected = _invalid(read_table(spark, data_dir, "post_lines"))
+    rejected.write.parquet(folder)
+    return spark.read.schema(rejected.schema).parquet(folder)
 
 
 def question_answers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,12 +44,10 @@ def question_answers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tag_answer_stats(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
-    """Per-tag solved/unsolved statistics; optionally writes the report, solved descending."""
-    stats = plan.tag_answer_stats(_questions(spark, data_dir))
-    if report_dir:
-        write_report(
-            plan.tag_stats_lines(stats), report_dir, order_by=[F.col("solved").desc(), "tag"], single_file=True
-        )
+    """Per-tag solved/unsolved statistics; writes the report, solved descending."""
+    stats = stored(plan.tag_answer_stats(_questions(spark, data_dir)), "tag-answer-stats")
+    folder = output_folder(spark, report_dir, "tag-answer-stats-report")
+    write_report(plan.tag_stats_lines(stats), folder, order_by=[F.col("solved").desc(), "tag"], single_file=True)
     return stats
 
 
@@ -54,12 +56,19 @@ def tag_answer_stats_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.tag_answer_stats(_questions(spark, data_dir), corrected=True)
 
 
-def tag_stats_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The per-tag statistics as formatted report lines, solved descending then tag."""
-    stats = plan.tag_answer_stats(_questions(spark, data_dir))
+def tag_stats_report(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
+    """The per-tag statistics as formatted report lines, written and returned solved descending then tag."""
+    stats = tag_answer_stats(spark, data_dir, report_dir)
     return plan.tag_stats_lines(plan.order_by_solved(stats)).select("line")
 
 
+def tag_stats_report_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the per-tag report as text to a new folder and read it back as the tag and its four figures."""
+    folder = new_work_folder(spark, "tag-stats-report")
+    tag_answer_stats(spark, data_dir, folder)
+    return plan.parse_tag_stats(spark.read.option("lineSep", "\n").text(folder))
+
+
 def unanswered_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Questions without any answer."""
     return plan.unanswered_questions(_questions(spark, data_dir))

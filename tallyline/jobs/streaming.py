@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.plans.visits import release_month
-from tallyline.session import new_work_folder
+from tallyline.session import new_work_folder, reliable_checkpoint
 from tallyline.sources.tables import read_table
 from tallyline.streaming import analyses
 from tallyline.streaming.analyses import StreamRun
@@ -70,24 +70,23 @@ def visit_stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 UNDATED_BATCH = "undated"
 
 
-def visitor_span_upsert(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, batches_per_merge: int = 12
-) -> DataFrame:
+def visitor_span_upsert(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Visitor spans built by merging monthly release batches of ``visit_lines`` into a stored table.
 
     Lines are batched by the month of their release date (field 27); lines
     without a valid release date form one last batch. Batches are merged in
-    month order into the store at ``store_dir`` (a fresh folder by default),
-    up to ``batches_per_merge`` pending months per stored version; rerunning
-    with the same store skips the batches already merged.
+    month order into the store at ``store_dir`` (a fresh folder by default). A
+    rerun with the same store reads only the lines of batches not merged yet.
     """
+    store = SpanStore(spark, store_dir or new_work_folder(spark, "visitor-span-store"))
     lines = release_month(read_table(spark, data_dir, "visit_lines"))
-    lines = lines.withColumn("batch", F.coalesce("batch", F.lit(UNDATED_BATCH)))
+    pending = lines.withColumn("batch", F.coalesce("batch", F.lit(UNDATED_BATCH))).where(
+        ~F.col("batch").isin([*store.applied()]) if store.applied() else F.lit(True)
+    )
     # One scan: the per-(batch, visitor) partial spans, from which the list of
     # batches (one per release month, a small set) is also taken.
-    partials = batch_partials(lines).checkpoint(eager=True)
+    partials = batch_partials(pending).transform(reliable_checkpoint)
     batches = {r.batch for r in partials.select("batch").distinct().collect()}
     order = sorted(batches - {UNDATED_BATCH}) + ([UNDATED_BATCH] if UNDATED_BATCH in batches else [])
-    store = SpanStore(spark, store_dir or new_work_folder(spark, "visitor-span-store"))
-    apply_partials(store, partials, order, batches_per_merge)
+    apply_partials(store, partials, order)
     return store.result()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.plans import titles as plan
-from tallyline.session import new_work_folder
+from tallyline.session import new_work_folder, output_folder, stored
 from tallyline.sources.reports import tab_line, write_report
 from tallyline.sources.tables import read_table
 from tallyline.sources.text import read_key_values
@@ -32,27 +32,25 @@ def stopword_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def title_count(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
-    """Count of every normalised non-stop title word; optionally writes ``word TAB count`` by word."""
-    counts = plan.title_count(*_inputs(spark, data_dir))
-    if report_dir:
-        write_report(plan.word_count_lines(counts), report_dir, order_by=["word"])
+    """Count of every normalised non-stop title word; writes ``word TAB count`` by word to ``report_dir``."""
+    counts = stored(plan.title_count(*_inputs(spark, data_dir)), "title-count")
+    write_report(plan.word_count_lines(counts), output_folder(spark, report_dir, "title-count-report"), order_by=["word"])
     return counts
 
 
-def top_titles(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
-    """The ten most frequent title words; optionally writes them in ascending (count, word) order."""
-    top = plan.top_titles(*_inputs(spark, data_dir), n=10)
-    if report_dir:
-        write_report(plan.word_count_lines(top), report_dir, order_by=["count", "word"], single_file=True)
+def top_titles(spark: SparkSession, data_dir: str, report_dir: str | None = None, n: int = 10) -> DataFrame:
+    """The ``n`` most frequent title words; writes them in ascending (count, word) order."""
+    top = stored(plan.top_titles(*_inputs(spark, data_dir), n=n), "top-titles")
+    folder = output_folder(spark, report_dir, "top-titles-report")
+    write_report(plan.word_count_lines(top), folder, order_by=["count", "word"], single_file=True)
     return top
 
 
 def top_title_stats(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
     """Integer statistics of the ten largest word counts (divides by ten, truncating)."""
-    stats = plan.top_title_stats(*_inputs(spark, data_dir), n=10)
-    if report_dir:
-        lines = stats.select(tab_line("stat", "value").alias("line"))
-        write_report(lines, report_dir, single_file=True)
+    stats = stored(plan.top_title_stats(*_inputs(spark, data_dir), n=10), "top-title-stats")
+    lines = stats.select(tab_line("stat", "value").alias("line"))
+    write_report(lines, output_folder(spark, report_dir, "top-title-stats-report"), single_file=True)
     return stats
 
 
@@ -62,7 +60,7 @@ def top_title_stats_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most frequent title words from bounded per-task summaries."""
+    """The ten most frequent title words from one bounded sketch per task."""
     return plan.approx_top_words(*_inputs(spark, data_dir), n=10)
 
 

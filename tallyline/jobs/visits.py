@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.operators.stats import integer_stats
 from tallyline.plans import visits as plan
+from tallyline.session import output_folder, stored
 from tallyline.sources.ingest import ingest_visits as _ingest
 from tallyline.sources.ingest import invalid_visit_lines as _invalid
 from tallyline.sources.ingest import visit_fields
@@ -28,21 +29,20 @@ def ingest_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def invalid_visit_lines(spark: SparkSession, data_dir: str, rejects_dir: str | None = None) -> DataFrame:
-    """Lines lacking a readable arrival or appointment; optionally written to ``rejects_dir``."""
+    """Lines lacking a readable arrival or appointment, written to ``rejects_dir`` for review."""
+    folder = output_folder(spark, rejects_dir, "invalid-visit-lines")
     rejected = _invalid(_lines(spark, data_dir))
-    if rejects_dir:
-        rejected.write.parquet(rejects_dir)
-    return rejected
+    rejected.write.parquet(folder)
+    return spark.read.schema(rejected.schema).parquet(folder)
 
 
 def sample_visits(
     spark: SparkSession, data_dir: str, fraction: float = 0.1, report_dir: str | None = None
 ) -> DataFrame:
-    """An unseeded Bernoulli sample of the valid visits; optionally writes the kept lines as text."""
-    sample = plan.sample_visits(visits(spark, data_dir), fraction)
-    if report_dir:
-        sample = sample.checkpoint(eager=True)  # the written lines and the returned rows are the same draw
-        write_report(sample, report_dir)
+    """An unseeded Bernoulli sample of the valid visits; writes the kept lines as text."""
+    # stored, so that the written lines and the returned rows are the same draw
+    sample = stored(plan.sample_visits(visits(spark, data_dir), fraction), "visit-sample")
+    write_report(sample, output_folder(spark, report_dir, "visit-sample-report"))
     return sample
 
 
@@ -57,16 +57,16 @@ def arrival_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_punctuality(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
-    """Punctuality by appointment hour; optionally writes the report ordered by hour."""
-    summary = plan.hourly_punctuality(visits(spark, data_dir))
-    if report_dir:
-        write_report(plan.punctuality_lines(summary), report_dir, order_by=["hour"], single_file=True)
+    """Punctuality by appointment hour; writes the report ordered by hour."""
+    summary = stored(plan.hourly_punctuality(visits(spark, data_dir)), "hourly-punctuality")
+    folder = output_folder(spark, report_dir, "hourly-punctuality-report")
+    write_report(plan.punctuality_lines(summary), folder, order_by=["hour"], single_file=True)
     return summary
 
 
-def punctuality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly punctuality figures as formatted lines, ordered by hour."""
-    summary = plan.hourly_punctuality(visits(spark, data_dir))
+def punctuality_report(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
+    """The hourly punctuality figures as formatted lines, written and returned by hour."""
+    summary = hourly_punctuality(spark, data_dir, report_dir)
     return plan.punctuality_lines(summary).orderBy("hour").select("line")
 
 
@@ -75,13 +75,16 @@ def visitee_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.visitee_punctuality(visits(spark, data_dir))
 
 
+def _reported_spans(spark: SparkSession, data_dir: str, report_dir: str | None) -> DataFrame:
+    state = plan.span_state(visits(spark, data_dir, twelve_hour=True))
+    spans = stored(plan.span_with_sentinels(state), "visitor-spans")
+    write_report(plan.visitor_span_lines(spans), output_folder(spark, report_dir, "visitor-span-report"), order_by=["visitor"])
+    return spans
+
+
 def visitor_span(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
-    """First/last appointment and count per visitor; optionally writes the 12-hour report."""
-    v = visits(spark, data_dir, twelve_hour=True)
-    if report_dir:
-        spans = plan.span_with_sentinels(plan.span_state(v))
-        write_report(plan.visitor_span_lines(spans), report_dir, order_by=["visitor"])
-    return plan.visitor_span(v)
+    """First/last appointment and count per visitor; writes the 12-hour report."""
+    return plan.format_span(_reported_spans(spark, data_dir, report_dir))
 
 
 def visitor_span_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,10 +92,9 @@ def visitor_span_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.visitor_span_corrected(visits(spark, data_dir))
 
 
-def visitor_span_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Visitor spans as report lines with twelve-hour dates, ordered by visitor."""
-    spans = plan.span_with_sentinels(plan.span_state(visits(spark, data_dir, twelve_hour=True)))
-    return plan.visitor_span_lines(spans).orderBy("visitor").select("line")
+def visitor_span_report(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
+    """Visitor spans as report lines with twelve-hour dates, written and returned by visitor."""
+    return plan.visitor_span_lines(_reported_spans(spark, data_dir, report_dir)).orderBy("visitor").select("line")
 
 
 def meeting_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,11 +103,10 @@ def meeting_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_meetings(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
-    """The ten most frequent pairs; optionally writes ``meeting TAB count`` ascending."""
-    top = plan.top_meetings(visits(spark, data_dir), n=10)
-    if report_dir:
-        line = tab_line("meeting", "count")
-        write_report(top, report_dir, line=line, order_by=["count", "meeting"], single_file=True)
+    """The ten most frequent pairs; writes ``meeting TAB count`` ascending."""
+    top = stored(plan.top_meetings(visits(spark, data_dir), n=10), "top-meetings")
+    folder, line = output_folder(spark, report_dir, "top-meetings-report"), tab_line("meeting", "count")
+    write_report(top, folder, line=line, order_by=["count", "meeting"], single_file=True)
     return top
 
 

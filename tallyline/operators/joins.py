@@ -1,11 +1,7 @@
-"""Join helpers: broadcast only behind a checked size bound.
-
-A side list (stop words, a league, a per-bucket offset table) is usually tiny,
-but nothing stops a user from passing a large one. ``bounded_broadcast``
-counts at most ``max_rows + 1`` rows of the side and hints a broadcast only
-when it fits; otherwise the planner is left to pick a shuffled join, which
-adaptive execution can still turn into a broadcast at run time when the
-measured size allows.
+"""Filters of a table by the values of a side list.
+
+The lists (stop words, a league) are usually tiny. Spark broadcasts them when
+their measured size allows, and shuffles both sides otherwise.
 """
 
 from __future__ import annotations
@@ -13,42 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows of a side that may be shipped to every task (a few tens of MB at most).
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
-
-def fits(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most ``max_rows + 1``)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged."""
-    return F.broadcast(df) if fits(df, max_rows) else df
-
-
-def _value_side(values: DataFrame, values_col: str, col: str, max_rows: int) -> DataFrame:
-    """The distinct values as a join side, broadcast when the raw list has at most ``max_rows`` rows.
 
-    The bound is checked on the raw rows (a limited scan, no shuffle); the
-    distinct values can only be fewer.
-    """
-    raw = values.select(F.col(values_col).alias(col))
-    side = raw.distinct()
-    return F.broadcast(side) if fits(raw, max_rows) else side
+def _value_side(values: DataFrame, values_col: str, col: str) -> DataFrame:
+    return values.select(F.col(values_col).alias(col)).distinct()
 
 
-def anti_join_values(
-    df: DataFrame, col: str, values: DataFrame, values_col: str, max_rows: int = DEFAULT_BROADCAST_ROWS
-) -> DataFrame:
+def anti_join_values(df: DataFrame, col: str, values: DataFrame, values_col: str) -> DataFrame:
     """Rows of ``df`` whose ``col`` equals no value of ``values`` (exact, byte-wise)."""
-    side = _value_side(values, values_col, col, max_rows)
-    return df.join(side, on=col, how="left_anti").select(*df.columns)
+    return df.join(_value_side(values, values_col, col), on=col, how="left_anti").select(*df.columns)
 
 
-def semi_join_values(
-    df: DataFrame, col: str, values: DataFrame, values_col: str, max_rows: int = DEFAULT_BROADCAST_ROWS
-) -> DataFrame:
+def semi_join_values(df: DataFrame, col: str, values: DataFrame, values_col: str) -> DataFrame:
     """Rows of ``df`` whose ``col`` equals some value of ``values``."""
-    side = _value_side(values, values_col, col, max_rows)
-    return df.join(side, on=col, how="left_semi").select(*df.columns)
+    return df.join(_value_side(values, values_col, col), on=col, how="left_semi").select(*df.columns)

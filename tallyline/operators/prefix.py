@@ -21,8 +21,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyline.operators.joins import bounded_broadcast
-
 # 64 MiB of source text per bucket.
 DEFAULT_BUCKET_WIDTH = 64 * 1024 * 1024
 
@@ -37,6 +35,6 @@ def preceding_max(
     offsets = bucket_max.select("_bucket", F.max("_bmax").over(before).alias("_carry"))
     within = Window.partitionBy("_bucket").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
     local = bucketed.withColumn("_local", F.max(value_col).over(within))
-    joined = local.join(bounded_broadcast(offsets), "_bucket", "left")
+    joined = local.join(offsets, "_bucket", "left")
     # greatest() skips NULLs, so a missing side falls back to the other
     return joined.withColumn(out_col, F.greatest("_local", "_carry")).drop("_bucket", "_local", "_carry")

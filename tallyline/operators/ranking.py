@@ -9,15 +9,9 @@ so only the distinct values are ordered:
 2. an exclusive running sum of those counts in value order;
 3. a join of the value -> rank table back onto the rows.
 
-When the distinct values are few (checked) step 2 is one small window and
-step 3 a broadcast join. Otherwise step 2 is a distributed prefix sum: the
-values are range-partitioned, each range is summed, the per-range offsets (one
-row per range, broadcast) are added to a per-range running sum, and step 3 is
-a shuffled join on the value.
-
-For in-degrees the distinct values are provably few: ``k`` distinct degrees
-need at least ``0 + 1 + ... + (k-1)`` links, so ``k <= sqrt(2 * links) + 1``
-(about 1.4 million for 10^12 links).
+Step 2 is a distributed prefix sum: the values are range-partitioned, each range
+is summed, and the per-range offsets (one row per range) are added to a running
+sum within the range.
 """
 
 from __future__ import annotations
@@ -25,19 +19,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyline.operators.joins import DEFAULT_BROADCAST_ROWS, fits
-
-
-def _value_ranks_small(counts: DataFrame, value: str) -> DataFrame:
-    w = Window.orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    return counts.select(value, F.coalesce(F.sum("n").over(w), F.lit(0)).cast("bigint").alias("rank"))
+from tallyline.session import reliable_checkpoint
 
 
-def _value_ranks_distributed(counts: DataFrame, value: str, parts: int) -> DataFrame:
+def _value_ranks(counts: DataFrame, value: str, parts: int) -> DataFrame:
     ranged = (
         counts.repartitionByRange(parts, value)
         .withColumn("range_id", F.spark_partition_id())
-        .checkpoint(eager=True)  # fixes the sampled range bounds for both uses below
+        .transform(reliable_checkpoint)  # fixes the sampled range bounds for both uses below
     )
     totals = ranged.groupBy("range_id").agg(F.sum("n").alias("total"))
     offsets = totals.select(
@@ -54,23 +43,12 @@ def _value_ranks_distributed(counts: DataFrame, value: str, parts: int) -> DataF
     )
 
 
-def competition_rank(
-    df: DataFrame,
-    value: str,
-    rank_col: str = "rank",
-    max_small: int = DEFAULT_BROADCAST_ROWS,
-    parts: int | None = None,
-) -> DataFrame:
+def competition_rank(df: DataFrame, value: str, rank_col: str = "rank", parts: int | None = None) -> DataFrame:
     """Add ``rank_col`` = number of rows of ``df`` with a strictly smaller ``value``.
 
     Ties share a rank and leave gaps (0, 1, 1, 3); the smallest value has rank 0.
     """
-    # One row per distinct value; checkpointed because it is both size-checked
-    # and used to build the rank table.
-    counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
-    if fits(counts, max_small):
-        ranks = F.broadcast(_value_ranks_small(counts, value))
-    else:
-        n_parts = parts or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        ranks = _value_ranks_distributed(counts, value, n_parts)
+    counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("n"))
+    n_parts = parts or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranks = _value_ranks(counts, value, n_parts)
     return df.join(ranks.withColumnRenamed("rank", rank_col), on=value, how="inner")

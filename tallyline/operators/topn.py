@@ -21,8 +21,3 @@ def top_n(df: DataFrame, count: str, key: str, n: int = 10) -> DataFrame:
         return df.limit(0)
     best = df.orderBy(F.col(count).desc(), F.col(key).desc()).limit(n)
     return best.orderBy(F.col(count).asc(), F.col(key).asc())
-
-
-def order_by_key(df: DataFrame, *keys: str) -> DataFrame:
-    """Total order on ``keys`` (range-partitioned sort, no single reducer)."""
-    return df.orderBy(*keys)

@@ -104,6 +104,20 @@ def tag_stats_lines(stats: DataFrame) -> DataFrame:
     return stats.select(line.alias("line"), "solved", "tag")
 
 
+def parse_tag_stats(lines: DataFrame) -> DataFrame:
+    """Lines of :func:`tag_stats_lines` (column ``value``) as columns again; the last tab ends the tag."""
+    part = lambda k: F.regexp_extract(
+        "value", r"(?s)\A(.*) \t (-?\d+)  (-?[\d.]+)  \|  (-?\d+)  (-?[\d.]+)\z", k
+    )
+    return lines.select(
+        part(1).alias("tag"),
+        part(2).cast("bigint").alias("solved"),
+        part(3).cast("double").alias("avg_solved"),
+        part(4).cast("bigint").alias("unsolved"),
+        part(5).cast("double").alias("avg_unsolved"),
+    )
+
+
 def unanswered_questions(questions: DataFrame) -> DataFrame:
     """Questions with a question row and no answers."""
     return questions.where(F.col("has_question") & (F.col("answers") == 0)).select(

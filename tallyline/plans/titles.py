@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from tallyline.functions.text import TITLE_DELIMITERS, normalise_token, split_on_chars
 from tallyline.operators.aggregates import count_by
 from tallyline.operators.joins import anti_join_values
-from tallyline.operators.sketches import heavy_hitters
 from tallyline.operators.stats import integer_stats, real_stats
 from tallyline.operators.topn import top_n
 from tallyline.sources.reports import tab_line
@@ -71,14 +70,13 @@ def top_title_stats_corrected(title_lines: DataFrame, stopwords: DataFrame, n: i
     return real_stats(top_titles(title_lines, stopwords, n), "count")
 
 
-def approx_top_words(title_lines: DataFrame, stopwords: DataFrame, n: int = 10, k: int = 2000) -> DataFrame:
-    """The ``n`` most frequent words from bounded per-task summaries: ``word, est``.
+def approx_top_words(title_lines: DataFrame, stopwords: DataFrame, n: int = 10, tracked: int = 10_000) -> DataFrame:
+    """The ``n`` most frequent words from one bounded sketch per task: ``word, est``.
 
-    ``est`` is never below the true count and at most ``T/(k+1)`` above it
-    for ``T`` kept tokens (``k = 2000`` keeps the error under 0.05% of ``T``).
+    The sketch follows at most ``tracked`` words at a time; more give closer estimates.
     """
-    hits = heavy_hitters(title_words(title_lines, stopwords), "word", n=n, k=k)
-    return hits.select(F.col("item").alias("word"), "est")
+    top = title_words(title_lines, stopwords).agg(F.expr(f"approx_top_k(word, {int(n)}, {int(tracked)})").alias("top"))
+    return top.select(F.inline("top").alias("word", "est"))
 
 
 def word_count_lines(counts: DataFrame) -> DataFrame:

@@ -14,12 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions.text import field, split_fields, strip_trailing_commas
-from tallyline.functions.time import hour_label, minutes_between
+from tallyline.functions.time import hour_label, iso_minute, minutes_between, twelve_hour_minute
 from tallyline.operators.aggregates import count_by, time_span
 from tallyline.operators.prefix import preceding_max
 from tallyline.operators.projection import evaluate_once
 from tallyline.operators.sampling import bernoulli_sample, keyed_sample
 from tallyline.operators.topn import top_n
+from tallyline.session import reliable_checkpoint
 from tallyline.sources.ingest import RELEASE_DATE
 
 # Offsets (appointment minus arrival, minutes) kept by the punctuality analyses.
@@ -141,8 +142,8 @@ def format_span(spans: DataFrame) -> DataFrame:
     """Spans as ``visitor, first_visit, last_visit`` strings (``yyyy-MM-dd HH:mm``) and ``visits``."""
     return spans.select(
         "visitor",
-        F.date_format("first_ts", "yyyy-MM-dd HH:mm").alias("first_visit"),
-        F.date_format("last_ts", "yyyy-MM-dd HH:mm").alias("last_visit"),
+        iso_minute(F.col("first_ts")).alias("first_visit"),
+        iso_minute(F.col("last_ts")).alias("last_visit"),
         "visits",
     )
 
@@ -168,8 +169,8 @@ def visitor_span_lines(spans: DataFrame) -> DataFrame:
     line = F.concat_ws(
         "\t",
         "visitor",
-        F.date_format("first_ts", "MM/dd/yyyy hh:mm"),
-        F.date_format("last_ts", "MM/dd/yyyy hh:mm"),
+        twelve_hour_minute(F.col("first_ts")),
+        twelve_hour_minute(F.col("last_ts")),
         F.col("visits").cast("string"),
     )
     return spans.select(line.alias("line"), "visitor")
@@ -248,7 +249,7 @@ def late_visit_lines(visits: DataFrame, late_minutes: int = LATE_LINE_MINUTES) -
     # maximum reads it twice (per-bucket maxima and per-row windows), and
     # rereading it is far cheaper than scanning and parsing the raw lines again.
     appts = (
-        evaluate_once(visits, "line_id", "appointment").where(F.col("appointment").isNotNull()).checkpoint(eager=True)
+        evaluate_once(visits, "line_id", "appointment").where(F.col("appointment").isNotNull()).transform(reliable_checkpoint)
     )
     with_max = preceding_max(appts, "line_id", "appointment", "newest_before")
     lag = minutes_between(F.col("appointment"), F.col("newest_before"))

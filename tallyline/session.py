@@ -24,6 +24,9 @@ COMMON_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Streaming state grows with the number of keys; RocksDB keeps it on disk, not in the heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 # Extra settings for a local session only; on a cluster the partition counts
@@ -72,6 +75,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def reliable_checkpoint(df):
+    """``df`` computed now and kept in the shared checkpoint folder, without its lineage."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def stored(df, purpose: str):
+    """Write ``df`` to a new work folder and read it back, so that it is computed only once."""
+    path = new_work_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def partitioned_checkpoint(df):
     """Reliable checkpoint of ``df`` that keeps its hash partitioning.
 
@@ -84,7 +100,7 @@ def partitioned_checkpoint(df):
     before = spark.conf.get("spark.sql.adaptive.enabled")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        return df.checkpoint(eager=True)
+        return reliable_checkpoint(df)
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", before)
 
@@ -94,6 +110,11 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/tallyline/{purpose}-{uuid.uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, given: str | None, purpose: str) -> str:
+    """``given``, or else a new work folder named for ``purpose``."""
+    return given or new_work_folder(spark, purpose)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)

@@ -42,11 +42,8 @@ def _adjacency_tokens(line: Column) -> Column:
 def _integer_adjacency(lines: DataFrame) -> DataFrame:
     tokens = _adjacency_tokens(F.col("line"))
     ids = F.transform(tokens, lambda t: strict_integer(t, "bigint"))
-    return lines.select(
-        "line_id",
-        "line",
-        ids.alias("ids"),
-    ).withColumn(
+    parsed = evaluate_once(lines.select("line_id", "line", ids.alias("ids")))
+    return parsed.withColumn(
         "valid", F.coalesce((F.size("ids") > 0) & F.forall("ids", lambda x: x.isNotNull()), F.lit(False))
     )
 
@@ -111,7 +108,7 @@ def _parsed_posts(lines: DataFrame) -> DataFrame:
     post_type = strict_integer(field(fields, 0), "int")
     post_id = strict_integer(field(fields, 1), "bigint")
     parent_id = strict_integer(field(fields, 3), "bigint")
-    return lines.select(
+    parsed = lines.select(
         "line_id",
         "line",
         post_type.alias("post_type"),
@@ -119,7 +116,8 @@ def _parsed_posts(lines: DataFrame) -> DataFrame:
         field(fields, 2).alias("accepted_answer"),
         parent_id.alias("parent_id"),
         field(fields, 5).alias("tag"),
-    ).withColumn(
+    )
+    return evaluate_once(parsed).withColumn(
         "valid",
         F.coalesce(
             F.col("post_type").isNotNull()

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.plans.visits import format_span, span_with_sentinels, visitor_key
-from tallyline.session import list_folder, make_marker, path_exists, read_marker
+from tallyline.session import list_folder, make_marker, path_exists, read_marker, reliable_checkpoint
 from tallyline.sources.ingest import visit_fields
 
 SPAN_SCHEMA = "visitor string, first_ts timestamp_ntz, last_ts timestamp_ntz, visits bigint"
@@ -101,26 +101,18 @@ def batch_partials(lines_with_batch: DataFrame) -> DataFrame:
     )
 
 
-def apply_partials(
-    store: SpanStore, partials: DataFrame, batch_order: list[str], batches_per_merge: int = 1
-) -> None:
+def apply_partials(store: SpanStore, partials: DataFrame, batch_order: list[str]) -> None:
     """Merge per-(batch, visitor) partial spans into ``store`` in ``batch_order``.
 
-    Batches the store already lists are skipped. The pending ones are merged
-    in order, ``batches_per_merge`` consecutive batches per new version, each
-    merge reading only the partials of its own batches.
+    Batches the store already lists are skipped. Each pending one makes a new
+    version and reads only its own partials.
     """
     applied = store.applied()
-    pending = [b for b in batch_order if b not in applied]
-    step = max(1, int(batches_per_merge))
-    for i in range(0, len(pending), step):
-        group = pending[i : i + step]
-        store.merge(group, partials.where(F.col("batch").isin(group)).drop("batch"))
+    for batch in (b for b in batch_order if b not in applied):
+        store.merge([batch], partials.where(F.col("batch") == batch).drop("batch"))
 
 
-def apply_batches(
-    store: SpanStore, lines_with_batch: DataFrame, batch_order: list[str], batches_per_merge: int = 1
-) -> None:
+def apply_batches(store: SpanStore, lines_with_batch: DataFrame, batch_order: list[str]) -> None:
     """Merge the batches of ``lines_with_batch`` into ``store`` in ``batch_order``.
 
     The partial spans of the pending batches are computed in one distributed
@@ -130,5 +122,5 @@ def apply_batches(
     pending = [b for b in batch_order if b not in applied]
     if not pending:
         return
-    partials = batch_partials(lines_with_batch.where(F.col("batch").isin(pending))).checkpoint(eager=True)
-    apply_partials(store, partials, pending, batches_per_merge)
+    partials = batch_partials(lines_with_batch.where(F.col("batch").isin(pending))).transform(reliable_checkpoint)
+    apply_partials(store, partials, pending)

@@ -88,17 +88,17 @@ def test_stop_words_are_exact_strings(spark):
 
 
 def test_approx_top_words_bounds(spark):
-    # Enough distinct words that the per-task summaries must drop some.
+    # More distinct words than the sketch follows.
     lines = [f"w{i % 300}_w{i % 7}_common" for i in range(3000)]
     df = lines_df(spark, lines).repartition(4)
     stop = stopwords_df(spark, ["zzz"])
     exact = {r.word: r["count"] for r in titles.title_count(df, stop).collect()}
     total = sum(exact.values())
-    got = {r.word: r.est for r in titles.approx_top_words(df, stop, n=10, k=20).collect()}
+    got = {r.word: r.est for r in titles.approx_top_words(df, stop, n=10, tracked=256).collect()}
     assert len(got) == 10
-    bound = total / 21
+    bound = total / 20
     for word, est in got.items():
-        assert exact[word] <= est <= exact[word] + bound
+        assert abs(est - exact[word]) <= bound
     c10 = sorted(exact.values(), reverse=True)[9]
     for word, c in exact.items():
         if c > c10 + bound:
@@ -171,7 +171,7 @@ def test_pagerank_salting_does_not_change_ranks(spark):
     lines = ["A: B C D E F G", "B: A", "C: A B", "D:", "A: C C", "E: A  F"]
     adj = ingest_web_graph(lines_df(spark, lines))
     plain = dict(rows(pagerank.pagerank(adj, 5, 0.85), "page", "rank"))
-    salted = dict(rows(pagerank.pagerank(adj, 5, 0.85, hot_out_degree=1, salts=4), "page", "rank"))
+    salted = dict(rows(pagerank.pagerank(adj, 5, 0.85, links_per_salt=1), "page", "rank"))
     assert plain.keys() == salted.keys()
     for page in plain:
         assert salted[page] == pytest.approx(plain[page], abs=1e-12)

@@ -7,7 +7,6 @@ import random
 from conftest import lines_df
 from pyspark.sql import functions as F
 
-from tallyline.operators.joins import bounded_broadcast, fits
 from tallyline.operators.prefix import preceding_max
 from tallyline.operators.ranking import competition_rank
 from tallyline.operators.sampling import bernoulli_sample, keyed_sample
@@ -21,15 +20,13 @@ def brute_rank(values):
     return [sum(1 for w in values if w < v) for v in values]
 
 
-def test_competition_rank_small_and_distributed_paths_agree_with_brute_force(spark):
+def test_competition_rank_agrees_with_brute_force(spark):
     rng = random.Random(7)
     values = [rng.choice([0, 0, 0, 1, 2, 2, 5, 9, 9, 40]) for _ in range(300)]
     df = spark.createDataFrame(list(enumerate(values)), "id bigint, v bigint")
     expected = dict(enumerate(brute_rank(values)))
-    small = {r.id: r["rank"] for r in competition_rank(df, "v").collect()}
-    spread = {r.id: r["rank"] for r in competition_rank(df, "v", max_small=0, parts=3).collect()}
-    assert small == expected
-    assert spread == expected
+    for parts in (1, 3, None):
+        assert {r.id: r["rank"] for r in competition_rank(df, "v", parts=parts).collect()} == expected
 
 
 def test_preceding_max_matches_brute_force_across_buckets(spark):
@@ -48,13 +45,6 @@ def test_preceding_max_matches_brute_force_across_buckets(spark):
         assert got == expected
 
 
-def test_bounded_broadcast_checks_size(spark):
-    df = spark.range(10)
-    assert fits(df, 10) and not fits(df, 9)
-    hinted = bounded_broadcast(df, 10).join(spark.range(100), "id")
-    assert "BroadcastHashJoin" in hinted._jdf.queryExecution().executedPlan().toString()
-
-
 def test_bernoulli_sample_is_subset_within_bounds(spark):
     df = spark.range(20_000)
     sample = bernoulli_sample(df, 0.1).collect()

@@ -16,6 +16,13 @@ def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.fixture(autouse=True)
+def not_stored(monkeypatch):
+    """Jobs that write a report store their result first; without that, their whole plan can be seen."""
+    for module in (link_jobs, pagerank_jobs, post_jobs, title_jobs, visit_jobs):
+        monkeypatch.setattr(module, "stored", lambda df, purpose: df, raising=False)
+
+
 BATCH_JOBS = [
     title_jobs.title_count, title_jobs.top_titles, title_jobs.top_title_stats, title_jobs.remove_stopwords,
     link_jobs.in_degree, link_jobs.orphan_pages, link_jobs.top_popular_links, link_jobs.popularity_league,

@@ -116,10 +116,6 @@ def test_span_upsert_rerun_is_noop(spark, scratch, tables):
     expected = visits.visitor_span(visit_fields(subset.drop("batch"), twelve_hour_appointment=True))
     cols = ["visitor", "first_visit", "last_visit", "visits"]
     assert as_set(store.result(), cols) == as_set(expected, cols)
-    grouped = SpanStore(spark, f"{scratch}/grouped")
-    apply_batches(grouped, subset, order, batches_per_merge=4)
-    assert grouped.latest_version() == 2
-    assert as_set(grouped.result(), cols) == as_set(expected, cols)
 
 
 def test_punctuality_and_meeting_streams_restart(spark, scratch, tables):
