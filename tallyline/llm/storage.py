@@ -1,4 +1,4 @@
-"""Tables written between the steps of an operator.
+"""The corpus tables, and tables written between the steps of an operator.
 
 A written table cuts the lineage: a lost executor costs the running step only,
 and a costly pass over the texts is never repeated. The tables lie in the
@@ -9,17 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyline.session import new_work_folder
+from tallyline.session import stored
 from tallyline.sources.tables import table_path
 
+__all__ = ["corpus_table", "stored"]
+
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the corpus tables of a data folder."""
     return spark.read.parquet(table_path(data_dir, name))
-
-
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` to a new folder of the shared checkpoint root and read it back."""
-    path = new_work_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
