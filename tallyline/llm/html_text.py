@@ -25,6 +25,8 @@ _TOKEN = re.compile(
 )
 _CLASS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 
+_SALTS = 64
+
 # Elements that start a new block of text.
 BLOCKS = frozenset(
     "address article aside blockquote body dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3"
@@ -181,7 +183,10 @@ def main_text(pages: DataFrame) -> DataFrame:
     def extracted(html: pd.Series, path: pd.Series) -> pd.Series:
         return pd.Series([parse_page(h).text(p) for h, p in zip(html, path, strict=True)], dtype=object)
 
-    paths = host_paths(pages).select(F.col("host").alias("__host"), F.col("path").alias("__path"))
-    return pages.join(paths, host(F.col("url")) == F.col("__host"), "left").withColumn(
-        "text", extracted("html", "__path")
-    ).drop("__host", "__path")
+    # The pages of a host, perhaps a third of all, are spread over several keys; its path is sent to each.
+    paths = host_paths(pages).select(
+        F.col("host").alias("__host"), F.col("path").alias("__path"), F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))).alias("__salt")
+    )
+    salt = F.pmod(F.xxhash64("url", F.length("html")), F.lit(_SALTS))
+    same = (host(F.col("url")) == F.col("__host")) & (salt == F.col("__salt"))
+    return pages.join(paths, same, "left").withColumn("text", extracted("html", "__path")).drop("__host", "__path", "__salt")
