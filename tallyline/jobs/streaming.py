@@ -1,8 +1,8 @@
 """Streaming jobs: each reads one line table of a data folder as a stream, runs to the end
-of the available input with fresh state, and returns the final result table.
+of the available input, and returns the result table.
 
-To keep a job running across arrivals, call the functions of
-:mod:`tallyline.streaming.analyses` with a fixed :class:`StreamRun`.
+``run_dir`` keeps the stream's progress, state and result table. A job given the same
+folder again reads only the files that are new since then; without one it starts afresh.
 """
 
 from __future__ import annotations
@@ -11,59 +11,59 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.plans.visits import release_month
-from tallyline.session import new_work_folder, reliable_checkpoint
+from tallyline.session import output_folder
 from tallyline.sources.tables import read_table
 from tallyline.streaming import analyses
 from tallyline.streaming.analyses import StreamRun
 from tallyline.streaming.sources import table_stream
-from tallyline.streaming.upsert import SpanStore, apply_partials, batch_partials
+from tallyline.streaming.upsert import SpanStore, apply_new_batches
 
 
-def streaming_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_word_counts(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Title word counts maintained over ``title_lines`` read as a stream."""
-    run = StreamRun.fresh(spark, "word-counts")
+    run = StreamRun.at(spark, run_dir, "word-counts")
     return analyses.word_counts(
         table_stream(spark, data_dir, "title_lines"), read_table(spark, data_dir, "stopwords"), run
     )
 
 
-def streaming_in_degree(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_in_degree(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """In-degrees maintained over ``link_lines`` read as a stream."""
-    return analyses.in_degree(table_stream(spark, data_dir, "link_lines"), StreamRun.fresh(spark, "in-degree"))
+    return analyses.in_degree(table_stream(spark, data_dir, "link_lines"), StreamRun.at(spark, run_dir, "in-degree"))
 
 
-def streaming_tag_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_tag_stats(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Per-tag solved statistics maintained over ``post_lines`` read as a stream."""
-    return analyses.tag_stats(table_stream(spark, data_dir, "post_lines"), StreamRun.fresh(spark, "tag-stats"))
+    return analyses.tag_stats(table_stream(spark, data_dir, "post_lines"), StreamRun.at(spark, run_dir, "tag-stats"))
 
 
-def streaming_hourly_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_hourly_punctuality(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Hourly punctuality maintained over ``visit_lines`` read as a stream."""
-    run = StreamRun.fresh(spark, "hourly-punctuality")
+    run = StreamRun.at(spark, run_dir, "hourly-punctuality")
     return analyses.hourly_punctuality(table_stream(spark, data_dir, "visit_lines"), run)
 
 
-def streaming_meeting_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_meeting_counts(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Meeting counts maintained over ``visit_lines`` read as a stream."""
-    run = StreamRun.fresh(spark, "meeting-counts")
+    run = StreamRun.at(spark, run_dir, "meeting-counts")
     return analyses.meeting_counts(table_stream(spark, data_dir, "visit_lines"), run)
 
 
-def streaming_visitor_span(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_visitor_span(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Visitor spans maintained over ``visit_lines`` read as a stream."""
-    run = StreamRun.fresh(spark, "visitor-span")
+    run = StreamRun.at(spark, run_dir, "visitor-span")
     return analyses.visitor_span(table_stream(spark, data_dir, "visit_lines"), run)
 
 
-def hourly_visit_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_visit_windows(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Appointments per hour window maintained over ``visit_lines`` read as a stream."""
-    run = StreamRun.fresh(spark, "hourly-windows")
+    run = StreamRun.at(spark, run_dir, "hourly-windows")
     return analyses.hourly_windows(table_stream(spark, data_dir, "visit_lines"), run)
 
 
-def visit_stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+def visit_stream_dedup(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """First copies of the distinct ``visit_lines`` texts, deduplicated in the stream."""
-    run = StreamRun.fresh(spark, "visit-dedup")
+    run = StreamRun.at(spark, run_dir, "visit-dedup")
     return analyses.dedup_lines(table_stream(spark, data_dir, "visit_lines"), run)
 
 
@@ -78,15 +78,7 @@ def visitor_span_upsert(spark: SparkSession, data_dir: str, store_dir: str | Non
     month order into the store at ``store_dir`` (a fresh folder by default). A
     rerun with the same store reads only the lines of batches not merged yet.
     """
-    store = SpanStore(spark, store_dir or new_work_folder(spark, "visitor-span-store"))
+    store = SpanStore(spark, output_folder(spark, store_dir, "visitor-span-store"))
     lines = release_month(read_table(spark, data_dir, "visit_lines"))
-    pending = lines.withColumn("batch", F.coalesce("batch", F.lit(UNDATED_BATCH))).where(
-        ~F.col("batch").isin([*store.applied()]) if store.applied() else F.lit(True)
-    )
-    # One scan: the per-(batch, visitor) partial spans, from which the list of
-    # batches (one per release month, a small set) is also taken.
-    partials = batch_partials(pending).transform(reliable_checkpoint)
-    batches = {r.batch for r in partials.select("batch").distinct().collect()}
-    order = sorted(batches - {UNDATED_BATCH}) + ([UNDATED_BATCH] if UNDATED_BATCH in batches else [])
-    apply_partials(store, partials, order)
+    apply_new_batches(store, lines.withColumn("batch", F.coalesce("batch", F.lit(UNDATED_BATCH))), UNDATED_BATCH)
     return store.result()

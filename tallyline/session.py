@@ -141,6 +141,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath)) and bool(fs.getFileStatus(jpath).isDirectory())
 
 
+def folder_size(spark: SparkSession, path: str) -> int:
+    """Bytes of all files below ``path``."""
+    fs, jpath = _fs(spark, path)
+    return int(fs.getContentSummary(jpath).getLength())
+
+
 def make_marker(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small marker file at ``path`` holding ``text`` (overwriting one that exists)."""
     fs, jpath = _fs(spark, path)

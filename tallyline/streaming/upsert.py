@@ -8,84 +8,59 @@ without a readable appointment carries NULL spans, which never beat a real
 date (``min``/``max`` skip NULLs); the sentinel dates are applied only when
 the table is read.
 
-Each merge writes a new numbered version folder holding the merged spans,
-and only then a ``_COMMITTED`` marker that lists the batches applied so far.
-Re-applying a batch that the newest committed version lists is a no-op, so a
-rerun after a failure neither loses nor double-counts a batch.
-
-A store that is several batches behind catches up with fewer merges: up to
-``batches_per_merge`` consecutive pending batches are merged in one version.
-The merge (earliest, latest, sum) is associative and commutative, so this
-gives exactly the table that merging them one at a time would give.
+Every batch makes a version of its own, holding the visitors it changed. A store
+that is many batches behind computes all those versions in one pass: a running
+minimum, maximum and sum over each visitor's batches, starting from the stored span.
+The versions are committed together with the list of the batches applied so far, and
+a batch on that list is never merged again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyline.plans.visits import format_span, span_with_sentinels, visitor_key
-from tallyline.session import list_folder, make_marker, path_exists, read_marker, reliable_checkpoint
+from tallyline.session import reliable_checkpoint
 from tallyline.sources.ingest import visit_fields
+from tallyline.streaming.sinks import VERSION, ResultTable
 
 SPAN_SCHEMA = "visitor string, first_ts timestamp_ntz, last_ts timestamp_ntz, visits bigint"
-COMMIT_MARKER = "_COMMITTED"
 
 
 class SpanStore:
     """The stored visitor-span table with its log of applied batches."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-
-    def _version_folder(self, version: int) -> str:
-        return f"{self.path}/v={version:012d}"
-
-    def latest_version(self) -> int | None:
-        """Newest committed version, or None for an empty store."""
-        versions = [
-            int(name[2:])
-            for name in list_folder(self.spark, self.path)
-            if name.startswith("v=") and path_exists(self.spark, f"{self.path}/{name}/{COMMIT_MARKER}")
-        ]
-        return max(versions) if versions else None
+        self.table = ResultTable(spark, path, ["visitor"])
 
     def spans(self) -> DataFrame:
         """Stored spans (NULL spans for visitors without appointments)."""
-        v = self.latest_version()
-        if v is None:
-            return self.spark.createDataFrame([], SPAN_SCHEMA)
-        return self.spark.read.schema(SPAN_SCHEMA).parquet(self._version_folder(v) + "/spans")
-
-    def applied(self) -> set[str]:
-        """Batch ids merged so far (a small list: one entry per release batch)."""
-        v = self.latest_version()
-        if v is None:
-            return set()
-        text = read_marker(self.spark, f"{self._version_folder(v)}/{COMMIT_MARKER}")
-        return {line for line in text.splitlines() if line}
-
-    def merge(self, batch_ids: list[str], partial: DataFrame) -> bool:
-        """Merge the per-visitor partial spans of ``batch_ids``; False when all were already applied.
-
-        ``partial`` must hold only rows of batches that are not applied yet.
-        """
+        return self.table.read(SPAN_SCHEMA)
+
+    def applied(self) -> list[str]:
+        """Batch ids in the order they were merged (a small list: one entry per release batch)."""
+        return (self.table.note() or "").splitlines()
+
+    def merge(self, partials: DataFrame, batch_order: list[str]) -> None:
+        """Merge per-(batch, visitor) partial spans in ``batch_order``, skipping applied batches."""
         applied = self.applied()
-        if all(b in applied for b in batch_ids):
-            return False
-        current = self.latest_version()
-        merged = (
-            self.spans()
-            .unionByName(partial)
-            .groupBy("visitor")
-            .agg(F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"),
-                 F.sum("visits").cast("bigint").alias("visits"))
+        pending = [b for b in batch_order if b not in applied]
+        if not pending:
+            return
+        position = F.array_position(F.lit(pending), F.col("batch"))
+        new = partials.where(F.col("batch").isin(pending)).withColumn(VERSION, position + len(applied)).drop("batch")
+        stored = self.spans().withColumn(VERSION, F.lit(0).cast("bigint"))
+        so_far = Window.partitionBy("visitor").orderBy(VERSION).rowsBetween(Window.unboundedPreceding, 0)
+        states = stored.unionByName(new).select(
+            "visitor",
+            F.min("first_ts").over(so_far).alias("first_ts"),
+            F.max("last_ts").over(so_far).alias("last_ts"),
+            F.sum("visits").over(so_far).alias("visits"),
+            VERSION,
         )
-        folder = self._version_folder((current or 0) + 1)
-        merged.write.mode("overwrite").parquet(folder + "/spans")
-        make_marker(self.spark, f"{folder}/{COMMIT_MARKER}", "\n".join(sorted(applied | set(batch_ids))) + "\n")
-        return True
+        done = applied + pending
+        self.table.merge(states.where(F.col(VERSION) > 0), len(done), "\n".join(done))
 
     def result(self) -> DataFrame:
         """The stored table as ``visitor, first_visit, last_visit, visits`` with sentinel dates."""
@@ -101,26 +76,15 @@ def batch_partials(lines_with_batch: DataFrame) -> DataFrame:
     )
 
 
-def apply_partials(store: SpanStore, partials: DataFrame, batch_order: list[str]) -> None:
-    """Merge per-(batch, visitor) partial spans into ``store`` in ``batch_order``.
-
-    Batches the store already lists are skipped. Each pending one makes a new
-    version and reads only its own partials.
-    """
-    applied = store.applied()
-    for batch in (b for b in batch_order if b not in applied):
-        store.merge([batch], partials.where(F.col("batch") == batch).drop("batch"))
-
-
-def apply_batches(store: SpanStore, lines_with_batch: DataFrame, batch_order: list[str]) -> None:
-    """Merge the batches of ``lines_with_batch`` into ``store`` in ``batch_order``.
+def apply_new_batches(store: SpanStore, lines_with_batch: DataFrame, last_batch: str | None = None) -> None:
+    """Merge the batches of ``lines_with_batch`` that ``store`` lacks, in order of their ids.
 
-    The partial spans of the pending batches are computed in one distributed
-    aggregation and checkpointed before the merges read them.
+    ``last_batch`` names a batch that comes after all others. Lines of applied
+    batches are filtered out before their fields are parsed.
     """
     applied = store.applied()
-    pending = [b for b in batch_order if b not in applied]
-    if not pending:
-        return
-    partials = batch_partials(lines_with_batch.where(F.col("batch").isin(pending))).transform(reliable_checkpoint)
-    apply_partials(store, partials, pending)
+    new = lines_with_batch.where(~F.col("batch").isin(applied)) if applied else lines_with_batch
+    # Computed once: both the list of batches and the merge read the partial spans.
+    partials = batch_partials(new).transform(reliable_checkpoint)
+    batches = [r.batch for r in partials.select("batch").distinct().collect()]
+    store.merge(partials, sorted(batches, key=lambda b: (b == last_batch, b)))

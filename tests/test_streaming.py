@@ -7,14 +7,16 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from tallyline.jobs import streaming
 from tallyline.plans import links, posts, titles, visits
+from tallyline.session import folder_size
 from tallyline.sources.ingest import ingest_adjacency, ingest_posts, ingest_visits, visit_fields
 from tallyline.sources.tables import read_table
 from tallyline.streaming import analyses
 from tallyline.streaming.analyses import StreamRun
-from tallyline.streaming.sinks import SnapshotTable, start_to_snapshot
+from tallyline.streaming.sinks import ResultTable, start_stream
 from tallyline.streaming.sources import line_stream
-from tallyline.streaming.upsert import SpanStore, apply_batches
+from tallyline.streaming.upsert import SpanStore, apply_new_batches
 
 
 def split_into_files(spark, lines, folder: str, parts: int) -> list[str]:
@@ -108,11 +110,10 @@ def test_span_upsert_rerun_is_noop(spark, scratch, tables):
     order = sorted(r.batch for r in lines.select("batch").distinct().collect() if r.batch != "undated")[:6]
     subset = lines.where(F.col("batch").isin(order))
     store = SpanStore(spark, f"{scratch}/store")
-    apply_batches(store, subset, order[:3])
-    apply_batches(store, subset, order)  # the first three batches are skipped
-    v = store.latest_version()
-    apply_batches(store, subset, order)  # everything already applied
-    assert store.latest_version() == v == 6
+    apply_new_batches(store, subset.where(F.col("batch").isin(order[:3])))
+    apply_new_batches(store, subset)  # the first three batches are skipped
+    apply_new_batches(store, subset)  # everything already applied
+    assert store.applied() == order and store.table.version() == 6
     expected = visits.visitor_span(visit_fields(subset.drop("batch"), twelve_hour_appointment=True))
     cols = ["visitor", "first_visit", "last_visit", "visits"]
     assert as_set(store.result(), cols) == as_set(expected, cols)
@@ -131,9 +132,9 @@ def test_continuous_query_picks_up_new_files(spark, scratch, tables):
     parts = split_into_files(spark, tables["link_lines"], f"{scratch}/parts", 2)
     landing = f"{scratch}/landing"
     staged(spark, parts[:1], landing)
-    table = SnapshotTable(spark, f"{scratch}/table", ["page"])
+    table = ResultTable(spark, f"{scratch}/table", ["page"])
     stream = links.in_degree(ingest_adjacency(line_stream(spark, landing)))
-    query = start_to_snapshot(stream, table, f"{scratch}/ckpt", processing_time="1 second")
+    query = start_stream(stream, table, f"{scratch}/ckpt", processing_time="1 second")
     try:
         query.processAllAvailable()
         staged(spark, parts[1:], landing)
@@ -141,4 +142,31 @@ def test_continuous_query_picks_up_new_files(spark, scratch, tables):
     finally:
         query.stop()
     expected = links.in_degree(ingest_adjacency(tables["link_lines"]))
-    assert as_set(table.read(), ["page", "in_degree"]) == as_set(expected, ["page", "in_degree"])
+    assert as_set(table.read("page bigint, in_degree bigint"), ["page", "in_degree"]) == as_set(expected, ["page", "in_degree"])
+
+
+def test_micro_batches_write_only_changed_rows(spark, scratch):
+    table = ResultTable(spark, f"{scratch}/t", ["k"])
+    table.merge(spark.range(10_000).selectExpr("id as k", "0L as v"), 0)
+    base = folder_size(spark, f"{scratch}/t")
+    for version in range(1, 6):
+        table.merge(spark.createDataFrame([(7, version), (10_000 + version, version)], "k bigint, v bigint"), version)
+        table.merge(spark.createDataFrame([(7, -1)], "k bigint, v bigint"), version)  # a replay changes nothing
+    assert folder_size(spark, f"{scratch}/t") < 2 * base
+    rows = {r.k: r.v for r in table.read("k bigint, v bigint").collect()}
+    assert len(rows) == 10_005 and rows[7] == 5 and rows[8] == 0 and rows[10_003] == 3
+
+
+def test_large_changes_are_merged_into_a_full_copy(spark, scratch):
+    table = ResultTable(spark, f"{scratch}/t", ["k"])
+    for version in range(6):
+        table.merge(spark.range(1000 * (version + 1)).selectExpr("id as k", f"{version}L as v"), version, f"n{version}")
+    assert any(name.startswith("full-") for name in os.listdir(f"{scratch}/t"))
+    assert table.note() == "n5" and table.version() == 5
+    assert {(r.v, r.n) for r in table.read("k bigint, v bigint").groupBy("v").agg(F.count("*").alias("n")).collect()} == {(5, 6000)}
+
+
+def test_job_with_a_run_folder_goes_on_where_it_stopped(spark, scratch, sf0001):
+    first = streaming.visit_stream_dedup(spark, sf0001, f"{scratch}/run").count()
+    assert streaming.visit_stream_dedup(spark, sf0001, f"{scratch}/run").count() == first > 0
+    assert len(os.listdir(f"{scratch}/run/checkpoint/commits")) <= 4  # no micro-batch without new files
