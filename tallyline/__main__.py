@@ -1,11 +1,12 @@
 """Command line: run one job over a data folder.
 
     python -m tallyline list
-    python -m tallyline JOB DATA_DIR [--out FOLDER] [--report FOLDER] [--show N] [--set NAME=VALUE ...]
+    python -m tallyline JOB DATA_DIR [--out FOLDER] [--report FOLDER] [--show N] [--set NAME=VALUE ...] [--strict]
 
 ``--out`` writes the result table as Parquet, ``--report`` writes the job's
 text report where it has one, ``--show`` prints the first rows and ``--set``
-passes a job parameter (for example ``--set fraction=0.25``).
+passes a job parameter (for example ``--set fraction=0.25``). With ``--strict`` jobs on
+links and posts stop at a line that they cannot read, instead of dropping it.
 """
 
 from __future__ import annotations
@@ -15,10 +16,11 @@ import ast
 import inspect
 import sys
 
-from tallyline.jobs import links, pagerank, posts, streaming, titles, visits
+from tallyline.jobs import checks, links, pagerank, posts, streaming, titles, visits
 from tallyline.session import build_session
+from tallyline.sources.strict import BAD_LINES
 
-JOB_MODULES = (titles, links, pagerank, posts, visits, streaming)
+JOB_MODULES = (titles, links, pagerank, posts, visits, streaming, checks)
 
 
 def available_jobs() -> dict[str, object]:
@@ -43,6 +45,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--master", default="local[*]")
     parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE")
+    parser.add_argument("--strict", action="store_true")
     args = parser.parse_args(argv)
     jobs = available_jobs()
     if args.job == "list":
@@ -53,6 +56,7 @@ def main(argv: list[str] | None = None) -> int:
         parser.error("give a job name from 'list' and a data folder")
     fn = jobs[args.job]
     spark = build_session(args.master)
+    spark.conf.set(BAD_LINES, "fail" if args.strict else "drop")
     params = inspect.signature(fn).parameters
     kwargs = {"report_dir": args.report} if args.report and "report_dir" in params else {}
     for item in args.set:

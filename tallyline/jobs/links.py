@@ -11,17 +11,18 @@ from tallyline.session import output_folder, stored
 from tallyline.sources.ingest import ingest_adjacency as _ingest
 from tallyline.sources.ingest import invalid_adjacency_lines as _invalid
 from tallyline.sources.reports import tab_line, write_report
+from tallyline.sources.strict import read_lines_to_parse
 from tallyline.sources.tables import read_table
 
 
 def adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid adjacency rows of ``link_lines``."""
-    return _ingest(read_table(spark, data_dir, "link_lines"))
+    return _ingest(read_lines_to_parse(spark, data_dir, "link_lines"))
 
 
 def ingest_adjacency(spark: SparkSession, data_dir: str, rejects_dir: str | None = None) -> DataFrame:
     """Typed adjacency rows; optionally writes the rejected lines to ``rejects_dir``."""
-    lines = read_table(spark, data_dir, "link_lines")
+    lines = read_lines_to_parse(spark, data_dir, "link_lines")
     if rejects_dir:
         _invalid(lines).write.parquet(rejects_dir)
     return _ingest(lines)
@@ -70,9 +71,9 @@ def orphan_pages(spark: SparkSession, data_dir: str, report_dir: str | None = No
     return orphans
 
 
-def top_popular_links(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
-    """The ten most linked-to pages; writes ``page TAB in_degree`` ascending."""
-    top = stored(plan.top_popular_links(adjacency(spark, data_dir), n=10), "top-popular-links")
+def top_popular_links(spark: SparkSession, data_dir: str, report_dir: str | None = None, n: int = 10) -> DataFrame:
+    """The ``n`` most linked-to pages; writes ``page TAB in_degree`` ascending."""
+    top = stored(plan.top_popular_links(adjacency(spark, data_dir), n=n), "top-popular-links")
     folder, line = output_folder(spark, report_dir, "top-popular-links-report"), tab_line("page", "in_degree")
     write_report(top, folder, line=line, order_by=["in_degree", "page"], single_file=True)
     return top
@@ -92,9 +93,9 @@ def approx_distinct_link_targets(spark: SparkSession, data_dir: str) -> DataFram
     return plan.approx_distinct_link_targets(adjacency(spark, data_dir))
 
 
-def link_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """PageRank (ten iterations, beta 0.85) over the integer link graph."""
-    return pagerank(adjacency(spark, data_dir), iterations=10, beta=0.85)
+def link_pagerank(spark: SparkSession, data_dir: str, iterations: int = 10, beta: float = 0.85) -> DataFrame:
+    """PageRank over the integer link graph."""
+    return pagerank(adjacency(spark, data_dir), iterations, beta)
 
 
 def pagerank_link_report(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:

@@ -10,12 +10,13 @@ from tallyline.session import new_work_folder, output_folder, stored
 from tallyline.sources.ingest import ingest_posts as _ingest
 from tallyline.sources.ingest import invalid_post_lines as _invalid
 from tallyline.sources.reports import write_report
+from tallyline.sources.strict import read_lines_to_parse
 from tallyline.sources.tables import read_table
 
 
 def posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid post rows of ``post_lines``."""
-    return _ingest(read_table(spark, data_dir, "post_lines"))
+    return _ingest(read_lines_to_parse(spark, data_dir, "post_lines"))
 
 
 def _questions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +25,7 @@ def _questions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_posts(spark: SparkSession, data_dir: str, rejects_dir: str | None = None) -> DataFrame:
     """Typed post rows; optionally writes the rejected lines to ``rejects_dir``."""
-    lines = read_table(spark, data_dir, "post_lines")
+    lines = read_lines_to_parse(spark, data_dir, "post_lines")
     if rejects_dir:
         _invalid(lines).write.parquet(rejects_dir)
     return _ingest(lines)
@@ -92,3 +93,8 @@ def top_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Question ids that occur on several question rows."""
     return plan.duplicate_questions(posts(spark, data_dir))
+
+
+def accepted_answer_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the answer each question names as accepted exists and is its own."""
+    return plan.accepted_answer_check(posts(spark, data_dir))

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyline.functions.text import TITLE_DELIMITERS
 from tallyline.plans import titles as plan
 from tallyline.session import new_work_folder, output_folder, stored
 from tallyline.sources.reports import tab_line, write_report
 from tallyline.sources.tables import read_table
-from tallyline.sources.text import read_key_values
+from tallyline.sources.text import read_key_values, read_list
 
 
-def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "title_lines"), read_table(spark, data_dir, "stopwords")
+def _inputs(spark: SparkSession, data_dir: str, stopwords: str | None = None) -> tuple[DataFrame, DataFrame]:
+    listed = read_list(spark, stopwords, name="word") if stopwords else read_table(spark, data_dir, "stopwords")
+    return read_table(spark, data_dir, "title_lines"), listed
 
 
 def tokenize_titles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,9 +33,15 @@ def stopword_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.stopword_list(read_table(spark, data_dir, "stopwords"))
 
 
-def title_count(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
-    """Count of every normalised non-stop title word; writes ``word TAB count`` by word to ``report_dir``."""
-    counts = stored(plan.title_count(*_inputs(spark, data_dir)), "title-count")
+def title_count(
+    spark: SparkSession, data_dir: str, report_dir: str | None = None, delimiters: str = TITLE_DELIMITERS,
+    stopwords: str | None = None,
+) -> DataFrame:
+    """Count of every normalised non-stop title word; writes ``word TAB count`` by word to ``report_dir``.
+
+    ``stopwords`` names a text file with one stop word a line, in place of the data folder's list.
+    """
+    counts = stored(plan.title_count(*_inputs(spark, data_dir, stopwords), delimiters), "title-count")
     write_report(plan.word_count_lines(counts), output_folder(spark, report_dir, "title-count-report"), order_by=["word"])
     return counts
 
@@ -69,3 +77,10 @@ def title_count_report_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_work_folder(spark, "title-count-report")
     title_count(spark, data_dir, report_dir=folder)
     return read_key_values(spark, folder)
+
+
+def stopword_effect(
+    spark: SparkSession, data_dir: str, delimiters: str = TITLE_DELIMITERS, stopwords: str | None = None
+) -> DataFrame:
+    """What each stop-list entry removes from the titles, and what it misses by case or spaces."""
+    return plan.stopword_effect(*_inputs(spark, data_dir, stopwords), delimiters)

@@ -148,3 +148,8 @@ def approx_offset_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_visit_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines more than thirty days behind the newest appointment seen before them."""
     return plan.late_visit_lines(visits(spark, data_dir))
+
+
+def visitor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visitors by the month they were first seen in and the months they came back in."""
+    return plan.visitor_retention(visits(spark, data_dir))

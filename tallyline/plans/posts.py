@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyline.functions.text import strict_integer
 from tallyline.operators.topn import top_n
 from tallyline.sources.ingest import ANSWER, QUESTION
 
@@ -155,6 +156,35 @@ def duplicate_questions(posts: DataFrame) -> DataFrame:
     )
 
 
+def accepted_answer_check(posts: DataFrame) -> DataFrame:
+    """What each question's accepted answer turns out to be: ``question_id, accepted_answer, state``.
+
+    ``own``: an answer to this question; ``other question``: an answer, but to another
+    one; ``not an answer``: a post of another type; ``missing``: no post has that id.
+    One row per distinct pair; posts that share an id are reduced to one row before the
+    joins, so repeated lines do not multiply.
+    """
+    named = (
+        posts.where((F.col("post_type") == QUESTION) & (F.col("accepted_answer") != ""))
+        .select(F.col("post_id").alias("question_id"), "accepted_answer")
+        .distinct()
+        .withColumn("named_id", strict_integer(F.col("accepted_answer")))
+    )
+    is_answer = F.col("post_type") == ANSWER
+    own = posts.where(is_answer).select(
+        F.col("post_id").alias("named_id"), F.col("parent_id").alias("question_id"), F.lit(True).alias("own")
+    ).distinct()
+    kinds = posts.groupBy(F.col("post_id").alias("named_id")).agg(F.max(is_answer).alias("answer"))
+    state = (
+        F.when(F.col("own"), "own")
+        .when(F.col("answer"), "other question")
+        .when(F.col("answer").isNotNull(), "not an answer")
+        .otherwise("missing")
+    )
+    joined = named.join(own, ["named_id", "question_id"], "left").join(kinds, "named_id", "left")
+    return joined.select("question_id", "accepted_answer", state.alias("state"))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) over the raw tables, used by the tests as an oracle.
 # ---------------------------------------------------------------------------
@@ -238,3 +268,17 @@ DUPLICATE_QUESTIONS_SQL = f"""
 select post_id as question_id, cast(count(*) as bigint) as copies, cast(count(distinct tag) as bigint) as tags
 from ({INGEST_POSTS_SQL}) p where post_type = 1 group by post_id having count(*) >= 2
 """
+
+ACCEPTED_ANSWER_CHECK_SQL = f"""
+with p as ({INGEST_POSTS_SQL}),
+q as (select distinct post_id as question_id, accepted_answer from p where post_type = 1 and accepted_answer <> ''),
+n as (
+  select *, case when regexp_full_match(accepted_answer, '-?[0-9]+') then try_cast(accepted_answer as bigint) end as id from q
+)
+select question_id, accepted_answer,
+       case when exists (select 1 from p where p.post_id = n.id and post_type = 2 and parent_id = n.question_id) then 'own'
+            when exists (select 1 from p where p.post_id = n.id and post_type = 2) then 'other question'
+            when exists (select 1 from p where p.post_id = n.id) then 'not an answer'
+            else 'missing' end as state
+from n
+"""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.text import TITLE_DELIMITERS, normalise_token, split_on_chars
 from tallyline.operators.aggregates import count_by
-from tallyline.operators.joins import anti_join_values
+from tallyline.operators.joins import anti_join_values, semi_join_values
 from tallyline.operators.stats import integer_stats, real_stats
 from tallyline.operators.topn import top_n
 from tallyline.sources.reports import tab_line
@@ -43,11 +43,14 @@ def remove_stopwords(tokens: DataFrame, stopwords: DataFrame) -> DataFrame:
     return anti_join_values(tokens, "word", stopwords, "word")
 
 
+def _words(title_lines: DataFrame, delimiters: str) -> DataFrame:
+    words = split_on_chars(F.col("line"), delimiters)
+    return title_lines.select(F.explode(words).alias("token")).select(normalise_token("token").alias("word"))
+
+
 def title_words(title_lines: DataFrame, stopwords: DataFrame, delimiters: str = TITLE_DELIMITERS) -> DataFrame:
     """The kept words of all titles, one row per occurrence (only ``word``)."""
-    words = split_on_chars(F.col("line"), delimiters)
-    tokens = title_lines.select(F.explode(words).alias("token")).select(normalise_token("token").alias("word"))
-    return anti_join_values(tokens, "word", stopwords, "word")
+    return anti_join_values(_words(title_lines, delimiters), "word", stopwords, "word")
 
 
 def title_count(title_lines: DataFrame, stopwords: DataFrame, delimiters: str = TITLE_DELIMITERS) -> DataFrame:
@@ -55,6 +58,27 @@ def title_count(title_lines: DataFrame, stopwords: DataFrame, delimiters: str =
     return count_by(title_words(title_lines, stopwords, delimiters), "word")
 
 
+def stopword_effect(title_lines: DataFrame, stopwords: DataFrame, delimiters: str = TITLE_DELIMITERS) -> DataFrame:
+    """What each stop-list entry removes, and what it misses: ``word, removed, plain, missed``.
+
+    ``plain`` is the entry trimmed and lower-cased as tokens are. ``missed`` counts the
+    tokens equal to it, unless ``plain`` is on the list itself and removes them.
+    """
+    listed = stopword_list(stopwords)
+    plain = listed.select("word", normalise_token("word").alias("plain"))
+    covered = plain.join(listed.select(F.col("word").alias("plain"), F.lit(True).alias("covered")), "plain", "left")
+    sought = covered.select("word", "plain", F.inline(F.array(
+        F.struct(F.col("word").alias("token"), F.lit(True).alias("exact")),
+        F.struct(F.when(F.col("covered").isNull(), F.col("plain")).alias("token"), F.lit(False).alias("exact")),
+    )))
+    tokens = count_by(semi_join_values(_words(title_lines, delimiters), "word", sought, "token"), "word")
+    found = sought.join(tokens.withColumnRenamed("word", "token"), "token", "left")
+    total = lambda kind: F.coalesce(F.sum(F.when(kind, F.col("count"))), F.lit(0)).cast("bigint")
+    return found.groupBy("word", "plain").agg(
+        total(F.col("exact")).alias("removed"), total(~F.col("exact")).alias("missed")
+    ).select("word", "removed", "plain", "missed")
+
+
 def top_titles(title_lines: DataFrame, stopwords: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` most frequent words (larger word wins a tie), ascending ``(count, word)``."""
     return top_n(title_count(title_lines, stopwords), "count", "word", n)
@@ -150,3 +174,11 @@ select stat, value from (
 TITLE_COUNT_REPORT_RELOAD_SQL = f"""
 select word as key, cast(count as varchar) as value from ({TITLE_COUNT_SQL}) c
 """
+
+STOPWORD_EFFECT_SQL = f"""
+with t as (select word, count(*) as n from ({TITLE_TOKENS_SQL}) tok group by word),
+s as (select distinct word, lower(regexp_replace(word, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')) as plain from stopwords)
+select s.word, coalesce(r.n, 0) as removed, plain,
+       case when plain in (select word from stopwords) then 0 else coalesce(m.n, 0) end as missed
+from s left join t r on r.word = s.word left join t m on m.word = s.plain
+"""

@@ -243,6 +243,18 @@ def approx_offset_quantiles(visits: DataFrame, accuracy: int = 10_000) -> DataFr
     )
 
 
+def visitor_retention(visits: DataFrame) -> DataFrame:
+    """How many visitors first seen in ``first_month`` have an appointment in ``month``.
+
+    Each visitor is reduced to the set of their months, one entry per calendar month.
+    """
+    keyed = evaluate_once(visits.select("appointment", visitor_key().alias("visitor")))
+    month = F.trunc(F.to_date("appointment"), "month")
+    months = keyed.where(F.col("appointment").isNotNull()).groupBy("visitor").agg(F.collect_set(month).alias("months"))
+    seen = months.select(F.array_min("months").alias("first_month"), F.explode("months").alias("month"))
+    return seen.groupBy("first_month", "month").agg(F.count(F.lit(1)).alias("visitors"))
+
+
 def late_visit_lines(visits: DataFrame, late_minutes: int = LATE_LINE_MINUTES) -> DataFrame:
     """Lines whose appointment is over ``late_minutes`` behind the newest earlier appointment."""
     # The narrow (line_id, appointment) projection is checkpointed: the running
@@ -416,3 +428,13 @@ from ({VISITS_SQL}) v where appointment is not null group by 1, 2
 """
 
 VISIT_STREAM_DEDUP_SQL = "select min(line_id) as line_id, line from visit_lines group by line"
+
+VISITOR_RETENTION_SQL = f"""
+with seen as (
+  select distinct visitor_first || ' ' || visitor_mid || ' ' || visitor_last || ' ' as visitor,
+         cast(date_trunc('month', appointment) as date) as month
+  from ({INGEST_VISITS_SQL}) v where appointment is not null
+),
+firsts as (select visitor, min(month) as first_month from seen group by visitor)
+select first_month, month, count(*) as visitors from seen join firsts using (visitor) group by first_month, month
+"""

@@ -144,6 +144,28 @@ def invalid_post_lines(lines: DataFrame) -> DataFrame:
     return _parsed_posts(lines).where(~F.col("valid")).select("line_id", "line")
 
 
+def load_check(lines: DataFrame, source: str) -> DataFrame:
+    """How many of the ``link_lines`` or ``post_lines`` are bad, and which comes first.
+
+    One row: ``source, lines, bad_lines, first_bad_id, first_bad_line``. A line is bad
+    when the ingest of its table gives no row for it.
+    """
+    parse = {"link_lines": _integer_adjacency, "post_lines": _parsed_posts}[source]
+    bad = ~F.col("valid")
+    counted = parse(lines).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(bad).alias("bad_lines"),
+        F.min(F.when(bad, F.struct("line_id", "line"))).alias("first"),
+    )
+    return counted.select(
+        F.lit(source).alias("source"),
+        "lines",
+        "bad_lines",
+        F.col("first.line_id").alias("first_bad_id"),
+        F.col("first.line").alias("first_bad_line"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # Visitor log: 28 comma-separated fields, no quoting
 # ---------------------------------------------------------------------------

@@ -181,7 +181,7 @@ def test_pagerank_history_resumes(spark, scratch):
     adj = ingest_web_graph(lines_df(spark, TRAP + ["E:"]))
     out = f"{scratch}/history"
     first = pagerank.pagerank_history(adj, out, iterations=3, beta=0.9)
-    assert sorted(pagerank.completed_iterations(spark, out)) == [0, 1, 2, 3]
+    assert sorted(pagerank.complete_iterations(spark, out)) == [0, 1, 2, 3]
     resumed = pagerank.pagerank_history(adj, out, iterations=6, beta=0.9)
     fresh = pagerank.pagerank_history(adj, f"{scratch}/fresh", iterations=6, beta=0.9)
     a = sorted(resumed.collect(), key=attrgetter("iteration", "page"))
