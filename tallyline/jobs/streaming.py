@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyline.plans.visits import release_month
 from tallyline.session import output_folder
+from tallyline.sources.strict import stop_at_bad_lines
 from tallyline.sources.tables import read_table
 from tallyline.streaming import analyses
 from tallyline.streaming.analyses import StreamRun
@@ -29,11 +30,13 @@ def streaming_word_counts(spark: SparkSession, data_dir: str, run_dir: str | Non
 
 def streaming_in_degree(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """In-degrees maintained over ``link_lines`` read as a stream."""
+    stop_at_bad_lines(read_table(spark, data_dir, "link_lines"), "link_lines")
     return analyses.in_degree(table_stream(spark, data_dir, "link_lines"), StreamRun.at(spark, run_dir, "in-degree"))
 
 
 def streaming_tag_stats(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Per-tag solved statistics maintained over ``post_lines`` read as a stream."""
+    stop_at_bad_lines(read_table(spark, data_dir, "post_lines"), "post_lines")
     return analyses.tag_stats(table_stream(spark, data_dir, "post_lines"), StreamRun.at(spark, run_dir, "tag-stats"))
 
 

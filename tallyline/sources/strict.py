@@ -20,10 +20,16 @@ class BadLineError(ValueError):
 
 
 def read_lines_to_parse(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Line table ``name``; raises :class:`BadLineError` for its first bad line when the session asks for it."""
+    """Line table ``name``, after :func:`stop_at_bad_lines`."""
     lines = read_table(spark, data_dir, name)
+    stop_at_bad_lines(lines, name)
+    return lines
+
+
+def stop_at_bad_lines(lines: DataFrame, name: str) -> None:
+    """Raise :class:`BadLineError` for the first bad line of table ``name`` when the session asks for it."""
+    spark = lines.sparkSession
     if spark.conf.get(BAD_LINES, "drop") == "fail":
         found = load_check(lines, name).first()
         if found.bad_lines:
             raise BadLineError(f"{name}: line_id {found.first_bad_id} cannot be read: {found.first_bad_line!r}")
-    return lines

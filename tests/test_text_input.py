@@ -8,7 +8,7 @@ import pytest
 from conftest import lines_df
 
 from tallyline.__main__ import main
-from tallyline.jobs import links, posts, titles
+from tallyline.jobs import links, posts, streaming, titles
 from tallyline.sources.strict import BAD_LINES, BadLineError
 from tallyline.sources.text import read_line_files
 
@@ -62,6 +62,9 @@ def test_strict_runs_stop_at_the_first_bad_line(spark, scratch):
         with pytest.raises(BadLineError, match="link_lines: line_id 10 .*'x: 1'"):
             links.orphan_pages(spark, scratch, report_dir=f"{scratch}/report")
         assert not os.path.exists(f"{scratch}/report")
+        with pytest.raises(BadLineError):
+            streaming.streaming_in_degree(spark, scratch, f"{scratch}/run")
+        assert not os.path.exists(f"{scratch}/run")
         assert posts.question_answers(spark, scratch).count() == 1
     finally:
         spark.conf.unset(BAD_LINES)
