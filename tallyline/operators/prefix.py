@@ -6,7 +6,7 @@ width, ``bucket = id div width``:
 
 1. the maximum of each bucket (one row per bucket);
 2. the exclusive running maximum of those, in bucket order (a window over
-   the small bucket table; its size is checked before it is broadcast);
+   the small bucket table);
 3. inside each bucket, a window partitioned by bucket gives the running
    maximum of the earlier rows of that bucket;
 4. the answer is the larger of (2) and (3).

@@ -1,7 +1,7 @@
 """Title word analyses: tokenising, stop words, word counts, top words and their statistics.
 
 Plan shape of the word count: Parquet scan -> split/explode (Generate) ->
-broadcast anti join against the checked-size stop list -> partial hash
+anti join against the stop list -> partial hash
 aggregate -> one shuffle on ``word`` -> final aggregate. Skewed words are
 absorbed by the map-side partial aggregate, so no task sees all copies of a
 frequent word. Top-N adds a ``TakeOrderedAndProject`` (per-task best N).

@@ -3,9 +3,8 @@
 A :class:`ResultTable` keeps the rows that each micro-batch changed in a Parquet
 folder of its own, and a reader takes the newest row of every key. What a
 micro-batch writes therefore follows the keys it touched, not the size of the
-table. Once the changes outweigh the rows below them, they are merged into one full
-copy; the table has then at least doubled its changes, so each row is copied only a
-few times in its life.
+table. Once the changes outweigh the last full copy, both are merged into a new one, so
+copies become rarer as the table grows.
 
 A folder counts only once its ``_COMMITTED`` marker exists, and no folder is ever
 written twice: a failed attempt leaves a folder that readers pass over. A micro-batch
