@@ -23,6 +23,12 @@ from pyspark.sql import functions as F
 from tallyline.llm.storage import stored
 
 LEAF_ROWS = 256
+_PAIRS = 1 << 16
+
+
+def _places(query: np.ndarray) -> np.ndarray:
+    """Place of each entry among those of its query, from 0; ``query`` is sorted."""
+    return np.arange(len(query)) - np.searchsorted(query, query)
 
 
 class VantageTree:
@@ -67,22 +73,34 @@ class VantageTree:
         """The ``k`` nearest found for each query, its own id excluded."""
         self.queries, self.own, self.k, self.factor = queries, ids, k, factor
         self.length = (queries**2).sum(axis=1)
+        self.slack = 1e-10 * np.sqrt(self.length * self.reach)
         self.worst = np.full(len(ids), -np.inf)
         self.found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
         self._visit(0, np.arange(len(ids)))
         self._keep_best()
-        query, vec_id, score = self.found[0]
-        return pd.DataFrame({"query_id": ids[query], "vec_id": vec_id, "score": score})
+        query, row, score = self.found[0]
+        return pd.DataFrame({"query_id": ids[query], "vec_id": self.ids[row], "score": score})
+
+    def _scores(self, query: np.ndarray, row: np.ndarray) -> np.ndarray:
+        """Inner products whose last digits do not depend on where a vector stands, so that equal vectors tie."""
+        parts = [slice(a, a + _PAIRS) for a in range(0, len(row), _PAIRS)]
+        return np.concatenate([np.zeros(0), *((self.queries[query[p]] * self.vectors[row[p]]).sum(axis=1) for p in parts)])
 
     def _keep_best(self) -> None:
         """Reduce what was found to the best ``k`` of each query and note the worst of them."""
-        query, vec_id, score = (np.concatenate(x) for x in zip(*self.found, strict=True))
-        order = np.lexsort((vec_id, -score, query))
-        query = query[order]
-        place = np.arange(len(query)) - np.searchsorted(query, query)
-        best = order[place < self.k]
-        self.worst[query[place == self.k - 1]] = score[order[place == self.k - 1]]
-        self.found = [(query[place < self.k], vec_id[best], score[best])]
+        query, row, score = (np.concatenate(x) for x in zip(*self.found, strict=True))
+        order = np.lexsort((-score, query))
+        last = order[_places(query[order]) == self.k - 1]
+        enough = np.full(len(self.own), -np.inf)
+        enough[query[last]] = score[last]
+        near = score >= enough[query] - self.slack[query]
+        query, row = query[near], row[near]
+        score = self._scores(query, row)
+        order = np.lexsort((self.ids[row], -score, query))
+        place = _places(query[order])
+        last, best = order[place == self.k - 1], order[place < self.k]
+        self.worst[query[last]] = score[last]
+        self.found = [(query[best], row[best], score[best])]
 
     def _visit(self, node: int, active: np.ndarray) -> None:
         start, end, *inner = self.nodes[node]
@@ -90,10 +108,10 @@ class VantageTree:
             return
         if not inner:
             scores = self.queries[active] @ self.vectors[start:end].T
-            row, column = np.nonzero(scores >= self.worst[active][:, None])
-            query, vec_id = active[row], self.ids[start + column]
-            other = self.own[query] != vec_id
-            self.found.append((query[other], vec_id[other], scores[row, column][other]))
+            at, column = np.nonzero(scores >= (self.worst - self.slack)[active][:, None])
+            query, row = active[at], start + column
+            other = self.own[query] != self.ids[row]
+            self.found.append((query[other], row[other], scores[at, column][other]))
             if sum(len(f[0]) for f in self.found[1:]) > self.k * len(self.own) // 2:
                 self._keep_best()
             return

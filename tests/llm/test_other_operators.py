@@ -6,6 +6,7 @@ import gzip
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -74,6 +75,18 @@ def test_neighbours_are_exact_at_factor_one(spark):
     assert {(r.query_id, r["rank"], r.vec_id) for r in got} == want
 
 
+def test_equal_vectors_tie_wherever_they_stand():
+    rng = np.random.default_rng(3)
+    data = rng.normal(size=(200, 64))[rng.integers(0, 200, 3000)]
+    ids, shard = np.arange(3000), rng.integers(0, 3, 3000)
+    found = pd.concat(
+        neighbours.VantageTree(ids[shard == s], data[shard == s], 21).search(ids[:60], data[:60], 20, 1.0) for s in range(3)
+    ).sort_values(["score", "vec_id"], ascending=[False, True])
+    for q in range(60):
+        order = np.lexsort((ids, -(data * data[q]).sum(axis=1)))
+        assert found.vec_id[found.query_id == q].tolist()[:20] == order[order != q][:20].tolist()
+
+
 PAGE = (
     "<html><head><title>T</title><style>p{}</style></head><body><nav><a href=x>Menu</a></nav>"
     '<div class="ad">Buy</div><div class="post-{0}"><h1>Head &amp; line</h1><script>var t="</p>";</script>'
