@@ -24,8 +24,10 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take lines that many documents share out of all but the last of them."""
-    cleaned = line_dedup.dedup_lines(docs).withColumn("n_chars", F.length("text").cast("bigint"))
-    return cleaned.select(*docs.columns)
+    own = {c: f"own_{c}" for c in docs.columns if c not in ("doc_id", "text")}  # safe from the counts that dedup adds
+    cleaned = line_dedup.dedup_lines(docs.withColumnsRenamed(own)).drop("n_lines", "n_dropped")
+    restored = cleaned.withColumnsRenamed({new: old for old, new in own.items()})
+    return restored.withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
