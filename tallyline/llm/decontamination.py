@@ -25,10 +25,26 @@ UNITS = frozenset(
     " litre litres gallon gallons s sec second seconds min minute minutes h hour hours day days week weeks month months"
     " year years cent cents dollar dollars euro euros pound pounds usd eur percent degrees mph kmh".split()
 )
+# Words that open sentences without being names. Words that are also given names, such as Will and May, are left out.
+OPENERS = frozenset(
+    "the an this that these those there here it its he she we you they his her our your their my one some any all both each"
+    " every many most few several other another no not yes if when while after before since until once because although"
+    " though as at by for from in on of to with without during between among and or but so then thus therefore however"
+    " also first second third next last finally now today who whom whose what which where why how is are was were do does"
+    " did has have had can could would should shall must let suppose assume given consider find calculate compute determine"
+    " solve show prove explain describe write name choose select complete answer use estimate"
+    " der die das ein eine einer er sie es wir ihr ich und oder aber wenn als nach vor bei mit von zu im in am an auf aus"
+    " wie was wer wo wann warum welche welcher welches wieviel ist sind hat haben berechne bestimme finde"
+    " le la les un une des il elle ils elles nous vous je on ce cette ces et ou mais si quand avec dans pour sur par combien"
+    " comment quel quelle quels quelles que qui est calculez calculer trouvez"
+    " el los las una unos unas ella ellos y o pero cuando con en por para de del al cuánto cuánta cuántos cuántas qué cómo"
+    " cuál quién dónde es son calcula halla".split()
+)
 _MARKS = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum()) + "¿¡«»“”„’‘…–—€£"
 _DIGIT, _STOP = re.compile(r"\d"), re.compile(r"[.!?:]")
-_ENDS, _CAPITAL = 1, 2  # flags in the two lowest bits of a word's code
-_PLACEHOLDERS = {k: xxh3_64_intdigest(f"<{k}>") & ~3 for k in ("number", "name", "unit")}
+_ENDS, _CAPITAL, _OPENER = 1, 2, 4  # flags in the three lowest bits of a word's code
+_FLAGS = 7
+_PLACEHOLDERS = {k: xxh3_64_intdigest(f"<{k}>") & ~_FLAGS for k in ("number", "name", "unit")}
 _SLOTS = np.array(sorted(_PLACEHOLDERS.values()), dtype=np.uint64)
 _VOCABULARY_SIZE = 500_000
 
@@ -48,9 +64,9 @@ class _Codes(dict):
         elif lower in UNITS:
             code = _PLACEHOLDERS["unit"]
         else:
-            code = xxh3_64_intdigest(lower) & ~3
+            code = xxh3_64_intdigest(lower) & ~_FLAGS
             if lower != bare and bare[0] != lower[0] and not bare.isupper():
-                code |= _CAPITAL
+                code |= _CAPITAL | (_OPENER if lower in OPENERS else 0)
         if bare is not word and _STOP.search(word, len(word) - 4):
             code |= _ENDS
         self[word] = code
@@ -60,16 +76,18 @@ class _Codes(dict):
 _CODES = _Codes()
 
 
-def template(text: str) -> tuple[np.ndarray, list[str]]:
+def template(text: str, names: bool = True) -> tuple[np.ndarray, list[str]]:
     """Codes of a text's template and the words behind them.
 
-    A capitalised word within a sentence is a name; marks without letters or digits are left out.
+    A capitalised word is a name, unless it opens a sentence and is one of ``OPENERS``. Nothing else around a word
+    counts, so a question has the same template by itself and within a document. Marks without letters or digits are
+    left out. Without ``names``, names are words like others.
     """
     words = text.split()
     codes = np.fromiter(map(_CODES.__getitem__, words), dtype=np.uint64, count=len(words))
     opens = np.concatenate([[True], (codes[:-1] & np.uint64(_ENDS)).astype(bool)]) if len(codes) else np.zeros(0, bool)
-    named = (codes & np.uint64(_CAPITAL)).astype(bool) & ~opens
-    plain = np.where(named, np.uint64(_PLACEHOLDERS["name"]), codes & ~np.uint64(3))
+    named = (codes & np.uint64(_CAPITAL)).astype(bool) & ~(opens & (codes & np.uint64(_OPENER)).astype(bool))
+    plain = np.where(named & names, np.uint64(_PLACEHOLDERS["name"]), codes & ~np.uint64(_FLAGS))
     keep = np.flatnonzero(plain)
     return plain[keep], words if len(keep) == len(words) else [words[k] for k in keep.tolist()]
 
@@ -95,7 +113,8 @@ class Benchmark:
 
     @cached_property
     def templates(self) -> list[tuple[np.ndarray, list[str]]]:
-        return [template(text) for _, text in self.items]
+        """Two for each item: with names as placeholders, and as words for copies all in capitals or small letters."""
+        return [template(text, names) for _, text in self.items for names in (True, False)]
 
     @cached_property
     def index(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -119,16 +138,17 @@ class Benchmark:
         if not runs:
             return []
         covered = np.bincount(np.concatenate(runs), minlength=len(counts))
-        out = []
+        out: dict[int, tuple[int, int, int]] = {}
         for k in np.flatnonzero((covered >= self.share * counts) & (counts > 0)).tolist():
             n = self._consistent(k, codes, words)
             if n >= self.share * counts[k]:
-                out.append((self.items[k][0], n, int(counts[k])))
-        return out
+                match = (self.items[k // 2][0], n, int(counts[k]))
+                out[k // 2] = max(out.get(k // 2, match), match)
+        return list(out.values())
 
-    def _consistent(self, item: int, codes: np.ndarray, words: list[str]) -> int:
-        """Windows of an item in the text whose slots agree: one value of the item is one value in the text."""
-        own, own_words = self.templates[item]
+    def _consistent(self, which: int, codes: np.ndarray, words: list[str]) -> int:
+        """Windows of an item's template in the text whose slots agree: one value of the item is one value in the text."""
+        own, own_words = self.templates[which]
         mine, theirs = windows(own, self.size), windows(codes, self.size)
         at: dict[int, list[int]] = {}
         for p in np.flatnonzero(np.isin(theirs, mine)).tolist():

@@ -155,6 +155,17 @@ def test_decontamination_sees_other_numbers_and_names(spark):
     assert decontamination.contaminated(docs, bench.limit(0)).count() == 0
 
 
+def test_decontamination_sees_other_names_that_open_sentences(spark):
+    # Questions made up for the test.
+    item = "Tom has 5 apples. Tom gives 2 apples to Ann. How many apples does Tom have left?"
+    other = item.replace("Tom", "Sam").replace("5", "9").replace("2", "4")
+    rows = [(1, other), (2, f"The End. {other} The Tom."), (3, other.replace("Sam has", "Eve has").replace("Sam gives", "Joe gives"))]
+    rows += [(4, item.upper()), (5, item.lower())]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    got = decontamination.contaminated(docs, spark.createDataFrame([(7, item)], "item_id bigint, text string")).collect()
+    assert {(r.doc_id, r.item_id, r.found, r.windows) for r in got} == {(k, 7, 13, 13) for k in (1, 2, 4, 5)}
+
+
 def test_quality_model_generalises(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     labels = spark.read.parquet(f"{sf001}/labels.parquet")
