@@ -49,8 +49,8 @@ def leaf_budgets(
     """Tokens to take from each (``domain``, ``lang``, ``source``), given its ``tokens``.
 
     ``weights`` names nodes by path (``web``, ``web/en``, ``web/en/news``); others
-    weigh 1, and a node of weight 0 gets nothing. Without ``budget``, half the
-    tokens of all nodes that may get some are taken.
+    weigh 1, and a node of weight 0 gets nothing. Without ``budget``, as many tokens
+    are taken as all nodes that may get some have.
     """
     given = F.create_map(*[F.lit(x) for pair in {"": 1.0, **weights}.items() for x in (pair[0], float(pair[1]))])
     weigh = lambda depth: F.coalesce(given[F.concat_ws("/", *LEVELS[:depth])], F.lit(1.0))
@@ -65,8 +65,8 @@ def leaf_budgets(
         nodes = nodes.withColumns({c: F.lit("") for c in LEVELS[depth:]}).withColumn("weight", weigh(depth))
         parents = LEVELS[:depth - 1]
         if level is None:
-            half = F.sum("tokens").over(Window.partitionBy(F.lit(0))) * 0.5
-            nodes = nodes.withColumn("budget", half if budget is None else F.lit(float(budget)))
+            usable_tokens = F.sum("tokens").over(Window.partitionBy(F.lit(0))).cast("double")
+            nodes = nodes.withColumn("budget", usable_tokens if budget is None else F.lit(float(budget)))
         else:
             nodes = nodes.join(level.select(*parents, "budget"), parents)
         level = share_budget(nodes, parents)
@@ -90,10 +90,12 @@ def mix(
     )
     sized = stored(marked.select("doc_id", "domain", *[v.alias(k) for k, v in leaf.items()], "tokens"), "mix-sizes")
     budgets = leaf_budgets(sized.groupBy(*LEVELS).agg(F.sum("tokens").alias("tokens")), weights or {}, budget, max_epochs)
-    epochs = F.floor(F.col("budget") / F.greatest("tokens", F.lit(1)))
+    # Shares are sums and quotients of doubles; rounding keeps a share of all tokens from missing the last one.
+    share = F.floor(F.round("budget", 2))
+    epochs = F.floor(share / F.greatest("tokens", F.lit(1)))
     plan = stored(
         budgets.where("tokens > 0").select(
-            *LEVELS, epochs.alias("epochs"), (F.floor("budget") - epochs * F.col("tokens")).alias("rest")
+            *LEVELS, epochs.alias("epochs"), (share - epochs * F.col("tokens")).alias("rest")
         ), "mix-plan",
     )
     # The order within an epoch is that of the slices and, within a slice, of the hash.
@@ -103,7 +105,7 @@ def mix(
     slices = placed.groupBy(*LEVELS, "slice").agg(F.sum("tokens").alias("size")).withColumn(
         "upto", F.sum("size").over(Window.partitionBy(*LEVELS).orderBy("slice"))
     )
-    cut = slices.join(plan, LEVELS).where("upto > rest").groupBy(*LEVELS).agg(
+    cut = slices.join(plan, LEVELS).where("rest > 0 and upto > rest").groupBy(*LEVELS).agg(
         F.min_by(F.struct("slice", (F.col("upto") - F.col("size")).alias("before")), "slice").alias("cut")
     ).select(*LEVELS, "cut.*")
     inside = placed.join(cut, [*LEVELS, "slice"]).withColumn(

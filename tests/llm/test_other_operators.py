@@ -59,6 +59,16 @@ def test_mixing_takes_whole_documents_up_to_the_share(spark):
     assert mixing.mix(docs.limit(0), F.lit("d")).count() == 0
 
 
+def test_mixing_leaves_out_only_what_the_weights_demand(spark):
+    rows = [(k, "w " * (k % 9), "en", f"s{k % 3}") for k in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string")
+    one = mixing.mix(docs.where("source = 's1'"), F.lit("d"), {"d": 3.0, "d/en": 0.7}).collect()
+    assert len(one) == 100 and {r.copies for r in one} == {1}
+    tokens = sum(k % 9 for k in range(300))
+    mixed = mixing.mix(docs, F.lit("d"), {"d/en/s1": 2.0}).collect()
+    assert tokens - 3 * 8 <= sum(r.tokens * r.copies for r in mixed) <= tokens
+
+
 def test_neighbours_are_exact_at_factor_one(spark):
     rng = np.random.default_rng(5)
     rows = [(k, rng.normal(size=6).tolist()) for k in range(1500)] + [(2000 + k, [1.0] * 6) for k in range(40)]
