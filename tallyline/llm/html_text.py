@@ -11,8 +11,9 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import dataclass, field
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from html import unescape
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -42,38 +43,57 @@ FURNITURE_WORDS = frozenset(
     " banner cookie cookies consent notice notices alert popup modal newsletter subscribe share sharing social related"
     " breadcrumb breadcrumbs comment comments disqus replies reply form search login".split()
 )
+# Those of them that mark what readers write, which can be longer than the article.
+TALK_WORDS = frozenset("comment comments disqus replies reply".split())
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
 
-@dataclass
+@dataclass(eq=False)
 class _Element:
+    """An open or closed element; ``mark`` is the marked element it lies in."""
+
     tag: str
     path: str
     skipped: bool
+    mark: int = 0
     start: int = 0
+    end: int = 0
     score: float = 0.0
-    links: int = 0
+
+
+@dataclass
+class _Mark:
+    """An element that looks like furniture, until the whole page shows whether it holds the main text."""
+
+    up: int
+    start: int
+    talk: bool
+    kept: bool = False
+    titled: bool = False
+    own: float = 0.0
+    whole: float = 0.0
 
 
 @dataclass
 class Page:
-    """Blocks of text of a page and the containers they lie in."""
+    """Blocks of text of a page and the containers they lie in, in the order in which they open."""
 
     blocks: list[str] = field(default_factory=list)
-    containers: list[tuple[str, int, int, float]] = field(default_factory=list)
+    containers: list[_Element] = field(default_factory=list)
 
+    @cached_property
     def best(self) -> str | None:
         """Path of the container with the most text directly in it (ties: the first)."""
         scores: Counter[str] = Counter()
-        for path, _, _, score in sorted(self.containers, key=lambda c: c[1]):
-            scores[path] += score
+        for e in self.containers:
+            scores[e.path] += e.score
         return max(scores, key=scores.__getitem__) if scores and max(scores.values()) > 0 else None
 
     def text(self, path: str | None) -> str:
         """The blocks within the containers on ``path``, or on the page's own best path if it has none."""
-        spans = sorted((a, -b) for p, a, b, _ in self.containers if p == path and b > a)
-        if not spans and path != self.best():
-            return self.text(self.best())
+        spans = sorted((e.start, -e.end) for e in self.containers if e.path == path and e.end > e.start)
+        if not spans and path != self.best:
+            return self.text(self.best)
         out, end = [], 0
         for a, b in spans:
             out += self.blocks[max(a, end):-b]
@@ -82,51 +102,101 @@ class Page:
 
 
 @lru_cache(maxsize=10_000)
-def _attributes(text: str) -> tuple[str, bool]:
-    """Generalised class names (digits as ``#``) and whether they mark furniture."""
+def _attributes(text: str) -> tuple[str, bool, bool]:
+    """Generalised class names (digits as ``#``), whether they mark furniture, and whether they mark readers' comments."""
     names = [n for m in _CLASS.finditer(text) for n in (m[1] or m[2] or m[3] or "").lower().split()]
-    marked = any(word in FURNITURE_WORDS for n in names for word in re.split(r"[^a-z]+", n))
-    return "".join("." + re.sub(r"\d+", "#", n) for n in sorted(set(names))), marked
+    words = {word for n in names for word in re.split(r"[^a-z]+", n)}
+    return "".join("." + re.sub(r"\d+", "#", n) for n in sorted(set(names))), bool(words & FURNITURE_WORDS), bool(words & TALK_WORDS)
+
+
+def _keep_wrappers(marks: list[_Mark], containers: list[_Element], scores: list[float]) -> None:
+    """Decide which marked elements are wrappers of the main text, and so no furniture.
+
+    One that holds a ``main`` element or the page's largest article is kept, as is
+    one with most of the page's text. Comments and teasers beside the article are not.
+    """
+    for m in reversed(marks[1:]):
+        m.whole += m.own
+        marks[m.up].whole += m.whole
+        marks[m.up].titled |= m.titled
+    marks[0].kept, clear, total = True, marks[0].own, sum(m.own for m in marks)
+    upto = [0.0, *accumulate(scores)]
+    size = lambda e: upto[e.end] - upto[e.start]
+
+    def in_talk(k: int) -> bool:
+        while k and not (marks[k].talk and not marks[k].titled):
+            k = marks[k].up
+        return k > 0
+
+    # An article that is smaller than the text outside all marked elements is a teaser.
+    articles = [
+        e for e in containers if e.tag == "article" and (not e.mark or (size(e) >= clear and not in_talk(e.mark)))
+    ]
+    core = [e for e in containers if e.tag == "main" and size(e) > 0]
+    if largest := max(articles, key=size, default=None):
+        core += [largest] if size(largest) > 0 else []
+    for e in core:
+        k = e.mark
+        while not marks[k].kept:
+            marks[k].kept = True
+            clear += marks[k].own
+            k = marks[k].up
+    for m in marks[1:]:
+        beside = core and not any(e.start <= m.start < e.end for e in core)
+        if m.kept or not marks[m.up].kept or beside or (m.talk and not m.titled):
+            continue
+        if 2 * m.whole > total and m.whole > 2 * clear:
+            m.kept = True
+            clear += m.own
 
 
 def parse_page(html: str | None) -> Page:
     """Read a page, well-formed or not, leaving furniture out."""
-    page, pending = Page(), []
-    stack = [_Element("", "", False)]
+    root = _Element("", "", False)
+    stack, holders, containers, marks = [root], [root], [root], [_Mark(0, 0, False)]
+    pending: list[tuple[int, str]] = []
+    raw: list[tuple[_Element, int, list[tuple[int, str]]]] = []
+    scores: list[float] = []
     html = html or ""
+    linked = 0
 
     def flush() -> None:
-        if not pending:
-            return
-        text = " ".join(unescape("".join(pending)).split())
+        nonlocal linked
+        if any(text.strip() for _, text in pending):
+            titled = stack[-1].tag == "h1"
+            raw.append((holders[-1], linked, pending.copy()))
+            left, score = 2 * linked, 0
+            for mark, text in pending:
+                used = min(left, len(text))
+                left -= used
+                marks[mark].own += len(text) - used
+                marks[mark].titled |= titled
+                score += len(text) - used
+            scores.append(score)
         pending.clear()
-        if text:
-            page.blocks.append(text)
-            holder = next(e for e in reversed(stack) if e.tag in CONTAINERS or not e.tag)
-            holder.score += max(0, len(text) - 2 * holder.links)
-            holder.links = 0
+        linked = 0
 
     def close(depth: int) -> None:
         flush()
         while len(stack) > depth:
             e = stack.pop()
-            if e.tag in CONTAINERS and not e.skipped:
-                page.containers.append((e.path, e.start, len(page.blocks), e.score))
+            if e is holders[-1]:
+                holders.pop().end = len(raw)
 
     at, link = 0, False
     for m in _TOKEN.finditer(html):
         if m.start() > at and not stack[-1].skipped:
-            pending.append(html[at:m.start()])
+            pending.append((stack[-1].mark, html[at:m.start()]))
             if link:
-                next(e for e in reversed(stack) if e.tag in CONTAINERS or not e.tag).links += m.start() - at
+                linked += m.start() - at
         at = m.end()
         tag = (m[3] or "").lower()
         if not tag:
             continue
         if tag == "a":
             link = not m[2]
-        if tag == "br":
-            pending.append(" ")
+        if tag == "br" and not stack[-1].skipped:
+            pending.append((stack[-1].mark, " "))
         if m[2]:
             depth = next((k for k in range(len(stack) - 1, 0, -1) if stack[k].tag == tag), None)
             if depth:
@@ -134,7 +204,7 @@ def parse_page(html: str | None) -> Page:
             elif tag in BLOCKS:
                 flush()
             continue
-        names, marked = _attributes(m[4]) if "=" in m[4] else ("", False)
+        names, marked, talk = _attributes(m[4]) if "=" in m[4] else ("", False, False)
         if tag in BLOCKS:
             flush()
             if stack[-1].tag in ("p", "h1", "h2", "h3", "h4", "h5", "h6"):
@@ -142,14 +212,35 @@ def parse_page(html: str | None) -> Page:
         if tag in _VOID or not (tag in BLOCKS or tag in FURNITURE or marked):
             continue
         above = stack[-1]
-        skipped = above.skipped or tag in FURNITURE or (marked and tag not in ("html", "body"))
+        skipped, mark = above.skipped or (tag in FURNITURE and tag != "form"), above.mark
+        if not skipped and (tag == "form" or (marked and tag not in ("html", "body", "main"))):
+            marks.append(_Mark(mark, len(raw), talk))
+            mark = len(marks) - 1
         path = f"{above.path}/{tag}{names}" if tag in CONTAINERS else above.path
-        stack.append(_Element(tag, path, skipped, len(page.blocks)))
+        stack.append(_Element(tag, path, skipped, mark, len(raw)))
+        if tag in CONTAINERS and not skipped:
+            holders.append(stack[-1])
+            containers.append(stack[-1])
     if not stack[-1].skipped:
-        pending.append(html[at:])
+        pending.append((stack[-1].mark, html[at:]))
     close(1)
     flush()
-    page.containers.append(("", 0, len(page.blocks), stack[0].score))
+    root.end = len(raw)
+
+    if len(marks) > 1:
+        _keep_wrappers(marks, containers, scores)
+    marks[0].kept = True
+    page, places = Page(), [0]
+    for holder, links, pieces in raw:
+        text = " ".join(unescape("".join([text for mark, text in pieces if marks[mark].kept])).split())
+        if text:
+            holder.score += max(0, len(text) - 2 * links)
+            page.blocks.append(text)
+        places.append(len(page.blocks))
+    for e in containers:
+        if marks[e.mark].kept:
+            e.start, e.end = places[e.start], places[e.end]
+            page.containers.append(e)
     return page
 
 
@@ -163,7 +254,7 @@ def host_paths(pages: DataFrame) -> DataFrame:
 
     @F.pandas_udf("string")
     def best(html: pd.Series) -> pd.Series:
-        return html.map(lambda h: parse_page(h).best(), na_action=None)
+        return html.map(lambda h: parse_page(h).best, na_action=None)
 
     votes = pages.select(host(F.col("url")).alias("host"), best("html").alias("path")).where("path is not null")
     return votes.groupBy("host", "path").count().groupBy("host").agg(

@@ -116,6 +116,34 @@ def test_page_text_follows_the_host(spark):
     assert html_text.main_text(pages.limit(0)).count() == 0
 
 
+BODY = "<p>" + "long text " * 30 + "</p>"
+TEXT = " ".join(["long text"] * 30)
+SIDE = "<nav>Menu</nav><div class=sidebar>Side notes</div>"
+
+
+def _main_text(html: str) -> str:
+    page = html_text.parse_page(f"<html><body>{html}<footer>End</footer></body></html>")
+    return page.text(page.best)
+
+
+@pytest.mark.parametrize("wrapper", [
+    '<div class="content-sidebar-wrap">{}</div>', '<main class="no-sidebar">{}</main>', "<form action=x>{}</form>",
+    '<form><div id="header-fixed"><div class="no-sidebar">{}</div></div></form>',
+])
+@pytest.mark.parametrize("inner", ["<article>{}</article>", "<div class=post>{}</div>", "{}"])
+def test_page_text_survives_wrappers_named_like_furniture(wrapper, inner):
+    assert _main_text(wrapper.format(inner.format(BODY) + SIDE)) == TEXT
+    assert _main_text(SIDE + wrapper.format(inner.format("<h1>Title</h1>" + BODY))) == f"Title {TEXT}"
+
+
+def test_page_text_leaves_out_comments_and_teasers_longer_than_the_article():
+    talk = "<div class=comments>" + "<article class=comment><p>" + "I think so too. " * 40 + "</p></article></div>"
+    cards = "<div class=related>" + "<article><p>Read this as well</p></article>" * 9 + "</div>"
+    for tag in ("article", "div"):
+        assert _main_text(f"<{tag}>{BODY}</{tag}>{talk}{cards}") == TEXT
+        assert _main_text(f"<{tag}>{BODY}{talk}{cards}</{tag}>") == TEXT
+
+
 def test_archive_round_trip(spark, tmp_path):
     rows = [(k, f"http://h/{k}", f"page {k % 4} é" * (k % 4) or None) for k in range(20)] + [(30, "http://h/\r\nX: y", "z"), (None, None, "z")]
     pages = spark.createDataFrame(rows, "page_id bigint, url string, html string").repartition(3)
