@@ -1,7 +1,7 @@
 """Main text of web pages, from the container that each host's pages agree on.
 
-Pages of one host share a template. Every page scores its containers by the text
-directly in them and names the best by a generalised path of tags and classes.
+Pages of one host share a template. Every page looks for the smallest container that
+holds its whole main text and names it by a generalised path of tags and classes.
 The path with the most votes wins the host, and all its pages are extracted again
 from the containers on that path. A page without such a container uses its own best.
 """
@@ -27,6 +27,8 @@ _TOKEN = re.compile(
 _CLASS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 
 _SALTS = 64
+# A container with this share of the text around it holds all of the main text.
+_WHOLE = 0.8
 
 # Elements that start a new block of text.
 BLOCKS = frozenset(
@@ -50,15 +52,19 @@ _VOID = frozenset("area base br col embed hr img input link meta source track wb
 
 @dataclass(eq=False)
 class _Element:
-    """An open or closed element; ``mark`` is the marked element it lies in."""
+    """An open or closed element; ``up`` is the container around it and ``mark`` the marked element it lies in."""
 
     tag: str
     path: str
     skipped: bool
+    up: _Element | None = None
     mark: int = 0
     start: int = 0
     end: int = 0
     score: float = 0.0
+    whole: float = 0.0
+    first: int | None = None
+    titled: bool = False
 
 
 @dataclass
@@ -83,11 +89,42 @@ class Page:
 
     @cached_property
     def best(self) -> str | None:
-        """Path of the container with the most text directly in it (ties: the first)."""
-        scores: Counter[str] = Counter()
+        """Path of the smallest container that holds the whole main text; None without text outside links."""
+        for e in self.containers:
+            e.whole = e.score
+        largest: dict[int, _Element] = {}
+        for e in reversed(self.containers):
+            if e.up:
+                e.up.whole += e.whole
+                if id(e.up) not in largest or e.whole >= largest[id(e.up)].whole:
+                    largest[id(e.up)] = e
+        sums: Counter[str] = Counter()
+        below: dict[str, dict[str, None]] = {}
+        leads: set[str] = set()
+        tags: dict[str, str] = {}
         for e in self.containers:
-            scores[e.path] += e.score
-        return max(scores, key=scores.__getitem__) if scores and max(scores.values()) > 0 else None
+            sums[e.path] += e.whole
+            tags[e.path] = e.tag
+            if e.up:
+                below.setdefault(e.up.path, {})[e.path] = None
+            inner = largest.get(id(e))
+            # A title or lead stands in front of the rest; on the page itself, only a title counts.
+            if inner and e.first is not None and e.first < inner.start and (e.titled or e.tag not in ("", "body")):
+                leads.add(e.path)
+        if sums[""] <= 0:
+            return None
+        here = ""
+        for tag in ("article", "main"):
+            most = max((p for p in sums if tags[p] == tag), key=sums.__getitem__, default="")
+            if most and 2 * sums[most] > sums[""]:
+                here = most
+                break
+        while tags[here] != "article" and here not in leads and here in below:
+            inside = max(below[here], key=sums.__getitem__)
+            if sums[inside] < _WHOLE * sums[here]:
+                break
+            here = inside
+        return here
 
     def text(self, path: str | None) -> str:
         """The blocks within the containers on ``path``, or on the page's own best path if it has none."""
@@ -155,7 +192,7 @@ def parse_page(html: str | None) -> Page:
     root = _Element("", "", False)
     stack, holders, containers, marks = [root], [root], [root], [_Mark(0, 0, False)]
     pending: list[tuple[int, str]] = []
-    raw: list[tuple[_Element, int, list[tuple[int, str]]]] = []
+    raw: list[tuple[_Element, bool, int, list[tuple[int, str]]]] = []
     scores: list[float] = []
     html = html or ""
     linked = 0
@@ -164,7 +201,7 @@ def parse_page(html: str | None) -> Page:
         nonlocal linked
         if any(text.strip() for _, text in pending):
             titled = stack[-1].tag == "h1"
-            raw.append((holders[-1], linked, pending.copy()))
+            raw.append((holders[-1], titled, linked, pending.copy()))
             left, score = 2 * linked, 0
             for mark, text in pending:
                 used = min(left, len(text))
@@ -211,13 +248,13 @@ def parse_page(html: str | None) -> Page:
                 close(len(stack) - 1)
         if tag in _VOID or not (tag in BLOCKS or tag in FURNITURE or marked):
             continue
-        above = stack[-1]
+        above, up = stack[-1], holders[-1]
         skipped, mark = above.skipped or (tag in FURNITURE and tag != "form"), above.mark
         if not skipped and (tag == "form" or (marked and tag not in ("html", "body", "main"))):
             marks.append(_Mark(mark, len(raw), talk))
             mark = len(marks) - 1
         path = f"{above.path}/{tag}{names}" if tag in CONTAINERS else above.path
-        stack.append(_Element(tag, path, skipped, mark, len(raw)))
+        stack.append(_Element(tag, path, skipped, up, mark, len(raw)))
         if tag in CONTAINERS and not skipped:
             holders.append(stack[-1])
             containers.append(stack[-1])
@@ -231,10 +268,13 @@ def parse_page(html: str | None) -> Page:
         _keep_wrappers(marks, containers, scores)
     marks[0].kept = True
     page, places = Page(), [0]
-    for holder, links, pieces in raw:
+    for holder, titled, links, pieces in raw:
         text = " ".join(unescape("".join([text for mark, text in pieces if marks[mark].kept])).split())
         if text:
-            holder.score += max(0, len(text) - 2 * links)
+            if (score := max(0, len(text) - 2 * links)) > 0:
+                holder.score += score
+                holder.first = len(page.blocks) if holder.first is None else holder.first
+                holder.titled |= titled
             page.blocks.append(text)
         places.append(len(page.blocks))
     for e in containers:

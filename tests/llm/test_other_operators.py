@@ -144,6 +144,15 @@ def test_page_text_leaves_out_comments_and_teasers_longer_than_the_article():
         assert _main_text(f"<{tag}>{BODY}{talk}{cards}</{tag}>") == TEXT
 
 
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_page_text_takes_nested_and_split_articles_whole(tag):
+    nested = f"<{tag} class=post><h1>Title</h1><p>Lead</p><div class=body>{BODY}</div></{tag}>"
+    split = f"<{tag} class=post><div class=a>{BODY}</div><div class=b>{BODY}</div><section><p>Last words</p></section></{tag}>"
+    for page in ("{}", "<div id=page><div class=tagline>Our site</div>{}</div>"):
+        assert _main_text(page.format(nested)) == f"Title Lead {TEXT}"
+        assert _main_text(page.format(split)) == f"{TEXT} {TEXT} Last words"
+
+
 def test_archive_round_trip(spark, tmp_path):
     rows = [(k, f"http://h/{k}", f"page {k % 4} é" * (k % 4) or None) for k in range(20)] + [(30, "http://h/\r\nX: y", "z"), (None, None, "z")]
     pages = spark.createDataFrame(rows, "page_id bigint, url string, html string").repartition(3)
