@@ -94,9 +94,13 @@ class CuckooFilter:
         self._place(place, mark)
 
     def remove(self, keys: bytes) -> None:
-        """Forget keys that were added before."""
+        """Forget keys that were added before.
+
+        The newest table is searched first. Keys that share a place in a large table
+        share one in every smaller table, so a mark left there still stands for the other key.
+        """
         for place, mark in zip(*self._places(keys), strict=True):
-            for table in self.tables:
+            for table in reversed(self.tables):
                 first = place & np.uint64(len(table) - 1)
                 spots = [(at, s) for at in (first, self._other(first, mark, len(table))) for s in range(_SLOTS)]
                 if spot := next((x for x in spots if table[x] == mark), None):

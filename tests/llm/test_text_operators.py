@@ -90,6 +90,20 @@ def test_cuckoo_filter_forgets_and_grows():
     assert state.contains(b"".join(keys[:1500])).mean() < 0.05
 
 
+def test_cuckoo_filter_keeps_a_key_whose_mark_is_removed_from_a_newer_table():
+    key = lambda place: place.to_bytes(8, "little") + (77).to_bytes(8, "little")
+    old, new = key(3), key(3 + 16)  # one place in 16 buckets, two in 32
+    state = line_dedup.CuckooFilter(expected=10)
+    assert len(state.tables[0]) == 16
+    state.add(old)
+    state._open(32)
+    state.add(new)
+    state.remove(new)
+    assert state.contains(old).all()
+    state.remove(old)
+    assert not state.contains(old + new).any()
+
+
 def _expected_repeats(texts: dict[int, str | None], length: int) -> dict[int, bytes]:
     first: dict[bytes, int] = {}
     out = {}
