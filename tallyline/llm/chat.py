@@ -73,18 +73,17 @@ def format_chats(
 ) -> DataFrame:
     """One row (``conv_id``, ``part``, ``n_turns``, ``text``) per longest log, ready for training.
 
-    A log of very many turns gives several rows, whose texts in the order of
-    ``part`` (from 0) make up the whole. A null role is written as ``unknown``, a
+    Only a log of more than ``TURNS_PER_PART`` turns gives several rows, whose texts in
+    the order of ``part`` (from 0) make up the whole. A null role is written as ``unknown``, a
     null text as an empty one.
     """
     line = F.concat(
         F.lit(turn_start), F.coalesce("role", F.lit("unknown")), F.lit("\n"), F.coalesce("text", F.lit("")), F.lit(turn_end)
     )
-    parts = longest_logs(conversations).groupBy("conv_id", "part").agg(
+    part = F.floor((F.col("at") - 1) / TURNS_PER_PART).cast("int")
+    parts = longest_logs(conversations).withColumn("part", part).groupBy("conv_id", "part").agg(
         F.sort_array(F.collect_list(F.struct("at", line.alias("line")))).alias("lines")
     )
-    number = F.row_number().over(Window.partitionBy("conv_id").orderBy("__from")) - 1
     return parts.select(
-        "conv_id", F.col("part").alias("__from"), F.size("lines").cast("bigint").alias("n_turns"),
-        F.array_join("lines.line", "").alias("text"),
-    ).withColumn("part", number).select("conv_id", "part", "n_turns", "text")
+        "conv_id", "part", F.size("lines").cast("bigint").alias("n_turns"), F.array_join("lines.line", "").alias("text")
+    )

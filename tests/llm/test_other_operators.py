@@ -31,6 +31,16 @@ def test_chats_keep_the_longest_log(spark, monkeypatch):
     assert chat.format_chats(frame.limit(0)).count() == 0
 
 
+def test_chats_are_split_by_their_number_of_turns(spark, monkeypatch):
+    monkeypatch.setattr(chat, "TURNS_PER_PART", 3)
+    # Conversations made up for the test: 1 has a turn without a number, 2 crosses a multiple of 3, 3 is long.
+    rows = [(1, None, "user", "a"), (1, 0, "user", "b"), (2, 2, "user", "c"), (2, 3, "user", "d")]
+    rows += [(3, t, "user", str(t)) for t in range(10, 17)]
+    frame = spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string")
+    got = {(r.conv_id, r.part, r.n_turns) for r in chat.format_chats(frame).collect()}
+    assert got == {(1, 0, 2), (2, 0, 2), (3, 0, 3), (3, 1, 3), (3, 2, 1)}
+
+
 def test_mixing_redistributes_shortages_to_siblings_first(spark):
     leaves = spark.createDataFrame(
         [("a", "en", "x", 100), ("a", "en", "y", 10_000), ("a", "de", "x", 10_000), ("b", "en", "x", 10_000)],
