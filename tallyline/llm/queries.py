@@ -7,13 +7,19 @@ or ``conversations``, each stored as ``<name>.parquet``.
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.llm import (
+    byte_bpe,
     chat,
     decontamination,
+    divergence,
     html_text,
+    infilling,
     line_dedup,
     mixing,
     neighbours,
@@ -31,6 +37,10 @@ QUALITY_THRESHOLD = 0.3
 LONG_DOCUMENT_WORDS = 500
 # Target weights by path in the tree of length, language and source; all others weigh 1.
 MIX_WEIGHTS = {"long": 2.0, "long/en": 3.0, "short/en": 3.0}
+# Rank file in the folder that TOKENIZER_DIR names.
+RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+# Part of the seed of every document's cuts.
+INFILL_SEED = "42"
 
 
 def held_out(doc_id: Column) -> Column:
@@ -105,3 +115,31 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return decontamination.contaminated(
         corpus_table(spark, data_dir, "documents"), corpus_table(spark, data_dir, "benchmark")
     )
+
+
+def source_word_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the terms that stand out in each."""
+    return divergence.source_divergence(corpus_table(spark, data_dir, "documents"))
+
+
+def token_digests(spark: SparkSession, data_dir: str, rank_file: str | None = None) -> DataFrame:
+    """Number of tokens of every document, a digest of their ids, and one of the text decoded from them."""
+    ranks = Path(rank_file or os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)).read_bytes()
+    tokens = corpus_table(spark, data_dir, "documents").select("doc_id", byte_bpe.encode(F.col("text"), ranks).alias("t"))
+    ids = F.col("t.ids")
+    return tokens.select(
+        "doc_id", F.size(ids).cast("bigint").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", ids.cast("array<string>")).cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(byte_bpe.decode(ids, F.col("t.offsets"), ranks), 256).alias("decoded_sha256"),
+    )
+
+
+def infilled_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document made into a fill-in-the-middle text: its form, part lengths and digest, and one of the text restored from it."""
+    seed = F.concat(F.lit(f"{INFILL_SEED}:"), F.col("doc_id").cast("string"))
+    made = corpus_table(spark, data_dir, "documents").select("doc_id", infilling.infilled(F.col("text"), seed).alias("m"))
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    return made.select(
+        "doc_id", "m.n", "m.form", "m.prefix_chars", "m.middle_chars", digest(F.col("m.output")).alias("output_sha256"),
+        digest(infilling.restored(F.col("m.output"), F.col("m.form"))).alias("restored_sha256"),
+    )
