@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.operators.stats import integer_stats
+from tallyline.plans import aliases, occupancy
 from tallyline.plans import visits as plan
 from tallyline.session import output_folder, stored
 from tallyline.sources.ingest import ingest_visits as _ingest
@@ -153,3 +154,13 @@ def late_visit_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def visitor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visitors by the month they were first seen in and the months they came back in."""
     return plan.visitor_retention(visits(spark, data_dir))
+
+
+def building_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most visitors inside the building at one minute, for each day."""
+    return occupancy.building_occupancy(_lines(spark, data_dir))
+
+
+def visitor_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every spelling of a visitor's name with the person it belongs to."""
+    return aliases.visitor_aliases(visits(spark, data_dir))
