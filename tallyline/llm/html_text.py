@@ -1,7 +1,7 @@
 """Main text of web pages, from the container that each host's pages agree on.
 
 Pages of one host share a template. Every page looks for the smallest container that
-holds its whole main text and names it by a generalised path of tags and classes.
+holds its whole main text and names it by (a digest of) its generalised path of tags and classes.
 The path with the most votes wins the host, and all its pages are extracted again
 from the containers on that path. A page without such a container uses its own best.
 """
@@ -18,15 +18,19 @@ from itertools import accumulate
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_hexdigest
 
+from tallyline.llm.storage import stored
+
+# Attributes up to the end of a tag. A quote opens a value only right after an equals sign.
+_ATTRIBUTES = r"""((?:[^>=]|=\s*+(?:"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z)|[^\s>"'][^\s>]*+)?)*+)(?:>|\Z)"""
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|svg|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"""|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[!?/][^>]*>""",
+    r"<!--.*?(?:-->|\Z)|<(?:(script|style|noscript|template|textarea|title|svg|iframe)(?=[\s/>])" + _ATTRIBUTES + r".*?(?:</\1\s*+>|\Z)"
+    r"|(/?)([a-zA-Z][^\s/>]*+)" + _ATTRIBUTES + r"|[!?/][^>]*+(?:>|\Z))",
     re.DOTALL | re.IGNORECASE,
 )
-_CLASS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"""([^\s/>=]++)\s*+=\s*+(?:"([^"]*+)|'([^']*+)|([^\s>]++))""")
 
-_SALTS = 64
 # A container with this share of the text around it holds all of the main text.
 _WHOLE = 0.8
 
@@ -39,6 +43,8 @@ BLOCKS = frozenset(
 CONTAINERS = frozenset("article body div main section td".split())
 # Elements that never belong to the main text.
 FURNITURE = frozenset("nav header footer aside form menu dialog button select fieldset head".split())
+# Elements whose class, id or role can mark them as furniture. Headings, paragraphs and words within a line are text.
+BOXES = frozenset("div section ul ol dl table aside".split())
 # Words in class, id or role that mark furniture.
 FURNITURE_WORDS = frozenset(
     "nav navbar navigation menu header masthead footer sidebar aside ad ads advert adverts advertisement sponsored promo"
@@ -47,6 +53,13 @@ FURNITURE_WORDS = frozenset(
 )
 # Those of them that mark what readers write, which can be longer than the article.
 TALK_WORDS = frozenset("comment comments disqus replies reply".split())
+# Words that say nothing about what a box holds.
+PLAIN_WORDS = frozenset(
+    "area articles bar bottom box block buttons container content fixed icons inner items left links list main mobile outer"
+    " page panel posts primary right secondary section site sticky stories thread top widget widgets wrap wrapper".split()
+)
+# Elements with which a reader does something.
+CONTROLS = frozenset("button input select textarea".split())
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
 
@@ -69,16 +82,27 @@ class _Element:
 
 @dataclass
 class _Mark:
-    """An element that looks like furniture, until the whole page shows whether it holds the main text."""
+    """An element that looks like furniture, until the whole page shows whether it holds the main text.
+
+    One that is ``unsure`` has a name that can mean something else, such as ``related-work``.
+    """
 
     up: int
     start: int
     talk: bool
+    unsure: bool = False
     kept: bool = False
     titled: bool = False
+    controls: bool = False
+    length: int = 0
     own: float = 0.0
     whole: float = 0.0
 
+    @property
+    def plain_text(self) -> bool:
+        """Whether it holds mostly text outside links, and nothing to click or fill in."""
+        return not self.controls and 5 * self.own > self.length
+
 
 @dataclass
 class Page:
@@ -138,19 +162,27 @@ class Page:
         return " ".join(out)
 
 
+def _names(attributes: str) -> str:
+    """Values of class, id and role."""
+    found = _ATTRIBUTE.finditer(attributes) if "=" in attributes else ()
+    return " ".join([m[2] or m[3] or m[4] or "" for m in found if m[1].lower() in ("class", "id", "role")])[:1000].lower()
+
+
 @lru_cache(maxsize=10_000)
-def _attributes(text: str) -> tuple[str, bool, bool]:
-    """Generalised class names (digits as ``#``), whether they mark furniture, and whether they mark readers' comments."""
-    names = [n for m in _CLASS.finditer(text) for n in (m[1] or m[2] or m[3] or "").lower().split()]
-    words = {word for n in names for word in re.split(r"[^a-z]+", n)}
-    return "".join("." + re.sub(r"\d+", "#", n) for n in sorted(set(names))), bool(words & FURNITURE_WORDS), bool(words & TALK_WORDS)
+def _meaning(names: str) -> tuple[str, bool, bool, bool]:
+    """Generalised names (digits as ``#``), whether they mark furniture, whether for sure, and whether readers' comments."""
+    split = {n: {word for word in re.split(r"[^a-z]+", n) if word} for n in names.split()}
+    marked = [words for words in split.values() if words & FURNITURE_WORDS]
+    sure = any(words <= FURNITURE_WORDS | PLAIN_WORDS for words in marked)
+    return "".join("." + re.sub(r"\d+", "#", n) for n in sorted(split)), bool(marked), sure, any(w & TALK_WORDS for w in marked)
 
 
 def _keep_wrappers(marks: list[_Mark], containers: list[_Element], scores: list[float]) -> None:
     """Decide which marked elements are wrappers of the main text, and so no furniture.
 
     One that holds a ``main`` element or the page's largest article is kept, as is
-    one with most of the page's text. Comments and teasers beside the article are not.
+    one with most of the page's text, or one of plain text whose name can mean something
+    else. Comments and teasers beside the article are not.
     """
     for m in reversed(marks[1:]):
         m.whole += m.own
@@ -160,14 +192,13 @@ def _keep_wrappers(marks: list[_Mark], containers: list[_Element], scores: list[
     upto = [0.0, *accumulate(scores)]
     size = lambda e: upto[e.end] - upto[e.start]
 
-    def in_talk(k: int) -> bool:
-        while k and not (marks[k].talk and not marks[k].titled):
-            k = marks[k].up
-        return k > 0
+    in_talk = [False]
+    for m in marks[1:]:
+        in_talk.append(in_talk[m.up] or (m.talk and not m.titled))
 
     # An article that is smaller than the text outside all marked elements is a teaser.
     articles = [
-        e for e in containers if e.tag == "article" and (not e.mark or (size(e) >= clear and not in_talk(e.mark)))
+        e for e in containers if e.tag == "article" and (not e.mark or (size(e) >= clear and not in_talk[e.mark]))
     ]
     core = [e for e in containers if e.tag == "main" and size(e) > 0]
     if largest := max(articles, key=size, default=None):
@@ -180,9 +211,9 @@ def _keep_wrappers(marks: list[_Mark], containers: list[_Element], scores: list[
             k = marks[k].up
     for m in marks[1:]:
         beside = core and not any(e.start <= m.start < e.end for e in core)
-        if m.kept or not marks[m.up].kept or beside or (m.talk and not m.titled):
+        if m.kept or not marks[m.up].kept or beside or (m.talk and not m.titled and not m.unsure):
             continue
-        if 2 * m.whole > total and m.whole > 2 * clear:
+        if (m.unsure and m.plain_text) or (2 * m.whole > total and m.whole > 2 * clear):
             m.kept = True
             clear += m.own
 
@@ -195,7 +226,7 @@ def parse_page(html: str | None) -> Page:
     raw: list[tuple[_Element, bool, int, list[tuple[int, str]]]] = []
     scores: list[float] = []
     html = html or ""
-    linked = 0
+    linked, unclosed = 0, Counter()
 
     def flush() -> None:
         nonlocal linked
@@ -207,6 +238,7 @@ def parse_page(html: str | None) -> Page:
                 used = min(left, len(text))
                 left -= used
                 marks[mark].own += len(text) - used
+                marks[mark].length += len(text)
                 marks[mark].titled |= titled
                 score += len(text) - used
             scores.append(score)
@@ -217,6 +249,7 @@ def parse_page(html: str | None) -> Page:
         flush()
         while len(stack) > depth:
             e = stack.pop()
+            unclosed[e.tag] -= 1
             if e is holders[-1]:
                 holders.pop().end = len(raw)
 
@@ -227,34 +260,38 @@ def parse_page(html: str | None) -> Page:
             if link:
                 linked += m.start() - at
         at = m.end()
-        tag = (m[3] or "").lower()
+        tag = (m[4] or "").lower()
+        if tag in CONTROLS or (m[1] or "").lower() in CONTROLS:
+            marks[stack[-1].mark].controls = True
         if not tag:
             continue
         if tag == "a":
-            link = not m[2]
+            link = not m[3]
         if tag == "br" and not stack[-1].skipped:
             pending.append((stack[-1].mark, " "))
-        if m[2]:
-            depth = next((k for k in range(len(stack) - 1, 0, -1) if stack[k].tag == tag), None)
-            if depth:
-                close(depth)
+        if m[3]:
+            if unclosed[tag] > 0:
+                close(next(k for k in range(len(stack) - 1, 0, -1) if stack[k].tag == tag))
             elif tag in BLOCKS:
                 flush()
             continue
-        names, marked, talk = _attributes(m[4]) if "=" in m[4] else ("", False, False)
         if tag in BLOCKS:
             flush()
             if stack[-1].tag in ("p", "h1", "h2", "h3", "h4", "h5", "h6"):
                 close(len(stack) - 1)
-        if tag in _VOID or not (tag in BLOCKS or tag in FURNITURE or marked):
+        if tag in _VOID or not (tag in BLOCKS or tag in FURNITURE):
             continue
+        names, marked, sure, talk = _meaning(_names(m[5]))
         above, up = stack[-1], holders[-1]
-        skipped, mark = above.skipped or (tag in FURNITURE and tag != "form"), above.mark
-        if not skipped and (tag == "form" or (marked and tag not in ("html", "body", "main"))):
-            marks.append(_Mark(mark, len(raw), talk))
+        title = tag == "header" and unclosed["article"] > 0  # the head of an article belongs to it
+        skipped, mark = above.skipped or (tag in FURNITURE and tag != "form" and not title), above.mark
+        if not skipped and (tag == "form" or (marked and tag in BOXES)):
+            marks.append(_Mark(mark, len(raw), talk, unsure=tag != "form" and not sure))
             mark = len(marks) - 1
-        path = f"{above.path}/{tag}{names}" if tag in CONTAINERS else above.path
+        # A digest stands for the path, which would be very long where tags are never closed.
+        path = xxh3_64_hexdigest(f"{above.path}/{tag}{names}") if tag in CONTAINERS else above.path
         stack.append(_Element(tag, path, skipped, up, mark, len(raw)))
+        unclosed[tag] += 1
         if tag in CONTAINERS and not skipped:
             holders.append(stack[-1])
             containers.append(stack[-1])
@@ -314,10 +351,7 @@ def main_text(pages: DataFrame) -> DataFrame:
     def extracted(html: pd.Series, path: pd.Series) -> pd.Series:
         return pd.Series([parse_page(h).text(p) for h, p in zip(html, path, strict=True)], dtype=object)
 
-    # The pages of a host, perhaps a third of all, are spread over several keys; its path is sent to each.
-    paths = host_paths(pages).select(
-        F.col("host").alias("__host"), F.col("path").alias("__path"), F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))).alias("__salt")
-    )
-    salt = F.pmod(F.xxhash64("url", F.length("html")), F.lit(_SALTS))
-    same = (host(F.col("url")) == F.col("__host")) & (salt == F.col("__salt"))
-    return pages.join(paths, same, "left").withColumn("text", extracted("html", "__path")).drop("__host", "__path", "__salt")
+    # A written table has a known size: Spark sends it to the pages if it is small, and otherwise splits large hosts.
+    paths = stored(host_paths(pages), "host-paths").toDF("__host", "__path")
+    joined = pages.join(paths, host(F.col("url")) == F.col("__host"), "left")
+    return joined.withColumn("text", extracted("html", "__path")).drop("__host", "__path")

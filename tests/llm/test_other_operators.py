@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import gzip
+import re
+import time
 from pathlib import Path
 
 import numpy as np
@@ -163,6 +165,33 @@ def test_page_text_takes_nested_and_split_articles_whole(tag):
         assert _main_text(page.format(split)) == f"{TEXT} {TEXT} Last words"
 
 
+@pytest.mark.parametrize("part", [
+    'The price was <span class="share-price">42</span> euros.', '<h2 class="header">Results</h2>', "<p class=social-history>He was young.</p>",
+    'Type <code class="search-term">x</code>.', '<section id="related-work"><p>Others tried before.</p></section>',
+    "<p title=don't>It is quoted.</p>", '<p><a href="x"">It is linked</a> within a longer line of text.</p>', "<header><p>By a reporter</p></header>",
+])
+def test_page_text_keeps_parts_with_odd_names_and_quotes(part):
+    plain = " ".join(re.sub(r"<[^>]*>", "", part).split())
+    for box in ("<article>{}</article>", "<div class=post>{}</div>")[: 1 if "<header" in part else 2]:
+        assert _main_text(SIDE + box.format(BODY + part + BODY)) == f"{TEXT} {plain} {TEXT}"
+
+
+@pytest.mark.parametrize("part", [
+    "<div class=related-work><a href=x>Another article</a> <a href=y>And another</a></div>", "<div class=share-this><button>Share</button>this page</div>",
+    "<div class=comment-list>I think so too</div>", "<div class=cookie-notice>We use cookies</div>", "<aside>Aside</aside>",
+])
+def test_page_text_leaves_out_furniture_within_the_article(part):
+    assert _main_text(SIDE + f"<article>{BODY}{part}{BODY}</article>") == f"{TEXT} {TEXT}"
+
+
+@pytest.mark.parametrize("odd", ["a <b ", "<div>", "<div class=x>a", "<script ", "<!", "</p>", "<div></p>", "<a title='", "= ", "<p class=", "<div class=comments><article>b"])
+def test_long_odd_pages_take_time_in_proportion(odd):
+    html, start = odd * (1_000_000 // len(odd)), time.process_time()
+    page = html_text.parse_page(html)
+    page.text(page.best)
+    assert time.process_time() - start < 20  # minutes if the time grew with the square
+
+
 def test_archive_round_trip(spark, tmp_path):
     rows = [(k, f"http://h/{k}", f"page {k % 4} é" * (k % 4) or None) for k in range(20)] + [(30, "http://h/\r\nX: y", "z"), (None, None, "z")]
     pages = spark.createDataFrame(rows, "page_id bigint, url string, html string").repartition(3)
