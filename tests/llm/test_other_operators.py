@@ -43,6 +43,14 @@ def test_chats_are_split_by_their_number_of_turns(spark, monkeypatch):
     assert got == {(1, 0, 2), (2, 0, 2), (3, 0, 3), (3, 1, 3), (3, 2, 1)}
 
 
+def test_chats_keep_equal_turns_without_a_number(spark):
+    # Conversations made up for the test; the numbered turn of 2 was logged twice.
+    rows = [(1, None, "user", "ok"), (1, None, "user", "yes?"), (1, None, "user", "ok"), (2, 0, "user", "hm"), (2, 0, "user", "hm")]
+    frame = spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string")
+    got = {r.conv_id: (r.n_turns, r.text.count("ok"), r.text.count("hm")) for r in chat.format_chats(frame).collect()}
+    assert got == {1: (3, 2, 0), 2: (1, 0, 1)}
+
+
 def test_mixing_redistributes_shortages_to_siblings_first(spark):
     leaves = spark.createDataFrame(
         [("a", "en", "x", 100), ("a", "en", "y", 10_000), ("a", "de", "x", 10_000), ("b", "en", "x", 10_000)],
