@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tallyline.llm.storage import stored
+from tallyline.operators.components import components
 
 SEGMENTS, SEGMENT_BITS = 4, 16
 _SLICE = 1 << 16
@@ -70,35 +71,18 @@ def fingerprint_links(distinct: DataFrame) -> DataFrame:
         )
         for s in range(SEGMENTS)
     ]
-    probes = distinct.select("fp", F.explode(F.concat(F.array("fp"), *segments)).alias("value"))
+    tasks = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    probes = distinct.repartition(tasks, "fp").select("fp", F.explode(F.concat(F.array("fp"), *segments)).alias("value"))
     met = probes.groupBy("value").agg(F.min("fp").alias("b"), F.collect_set("fp").alias("others")).where("size(others) > 1")
     links = met.select(F.explode("others").alias("a"), "b")
     return links.where((F.col("a") != F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= 2)).distinct()
 
 
-def components(links: DataFrame) -> DataFrame:
-    """Connected components: each node of ``links`` (``a``, ``b``) with the smallest node it reaches.
-
-    Every round takes the smallest label among the neighbours and then the label
-    of that label, so that long chains shrink geometrically. Each round is
-    written, and the rounds end when no label changes.
-    """
-    both = stored(links.union(links.select("b", "a")).repartition("a"), "simhash-links")
-    labels = stored(both.groupBy("a").agg(F.least("a", F.min("b")).alias("label")), "simhash-labels")
-    while True:
-        near = (
-            both.join(labels.withColumnRenamed("a", "b"), "b").groupBy("a").agg(F.min("label").alias("near"))
-            .join(labels, "a").select("a", "label", F.least("near", "label").alias("next"))
-        )
-        jump = labels.select(F.col("a").alias("next"), F.col("label").alias("far"))
-        step = stored(
-            near.join(jump, "next", "left")
-            .select("a", F.least("next", "far").alias("label"), (F.least("next", "far") < F.col("label")).alias("moved")),
-            "simhash-labels",
-        )
-        labels = step.select("a", "label")
-        if step.where("moved").isEmpty():
-            return labels
+def fingerprint_groups(fingerprints: DataFrame) -> DataFrame:
+    """Every distinct ``fp`` and the smallest one (``label``) that a chain of links connects it to."""
+    distinct = stored(fingerprints.select("fp").distinct(), "simhash-distinct")
+    labels = components(fingerprint_links(distinct)).withColumnRenamed("a", "fp")
+    return distinct.join(labels, "fp", "left").select("fp", F.coalesce("label", "fp").alias("label"))
 
 
 def near_duplicates(docs: DataFrame, words: int = 3, seed: int = 42) -> DataFrame:
@@ -112,11 +96,23 @@ def near_duplicates(docs: DataFrame, words: int = 3, seed: int = 42) -> DataFram
         docs.where("doc_id is not null").select("doc_id", fingerprint(F.col("text"), words, seed).alias("fp")),
         "simhash-fingerprints",
     )
-    first = stored(marked.groupBy("fp").agg(F.min("doc_id").alias("first_doc")), "simhash-distinct")
-    labels = components(fingerprint_links(first.select("fp")))
-    grouped = first.join(labels.withColumnRenamed("a", "fp"), "fp", "left").select(
-        "fp", "first_doc", F.coalesce("label", "fp").alias("label")
-    )
+    grouped = fingerprint_groups(marked).join(marked.groupBy("fp").agg(F.min("doc_id").alias("first_doc")), "fp")
     smallest = grouped.groupBy("label").agg(F.min("first_doc").alias("component_id"))
     groups = stored(grouped.join(smallest, "label").select("fp", "component_id"), "simhash-groups")
     return marked.join(groups, "fp").select("doc_id", "fp", "component_id")
+
+
+def without_near_duplicates(docs: DataFrame, words: int = 3, seed: int = 42) -> DataFrame:
+    """``docs`` with one row of each group of near copies.
+
+    That with the smallest ``doc_id`` stays. Rows are told apart by themselves, so a text that stands
+    on several rows stays once, and one that shares its id with a copy is not lost. Rows without an
+    id take part and stay only where their group has no other.
+    """
+    place = F.monotonically_increasing_id().alias("__row")
+    marked = stored(docs.select("*", fingerprint(F.col("text"), words, seed).alias("__fp"), place), "simhash-documents")
+    groups = fingerprint_groups(marked.select(F.col("__fp").alias("fp"))).withColumnsRenamed({"fp": "__fp", "label": "__group"})
+    own = marked.select("__fp", F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text").alias("text"), "__row").alias("own"))
+    first = own.groupBy("__fp").agg(F.min("own").alias("own")).join(groups, "__fp")
+    kept = stored(first.groupBy("__group").agg(F.min("own").alias("own")).select("own.__row"), "simhash-kept")
+    return marked.join(kept, "__row", "left_semi").select(*docs.columns)

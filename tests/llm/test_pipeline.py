@@ -44,7 +44,8 @@ def test_stages_keep_columns_and_drop_what_they_should(spark, folder):
     good, lines, copies, leaks, mixed = kept
     assert {COPY, LEAK, None} <= set(good)
     assert sorted(map(str, lines)) == sorted(map(str, good))
-    assert COPY not in copies and None in copies
+    assert COPY not in copies and None not in copies
+    assert len(set(copies)) == len(copies)
     assert LEAK not in leaks and len(leaks) > 0.9 * len(copies)
     assert mixed and set(mixed) <= set(leaks)
     assert docs.where("copies < 1 or copies is null").isEmpty()

@@ -152,6 +152,16 @@ def test_components_join_long_chains(spark):
     assert got == {k: 0 for k in range(41)} | {99: 99, 100: 99, 101: 99}
 
 
+def test_one_of_each_group_of_near_copies_stays(spark, texts):
+    long = [texts[k] for k in (12, 13, 14, 15)]
+    rows = [(5, long[0]), (5, long[1]), (4, long[0]), (None, long[2]), (None, long[2]), (None, long[1]), (7, long[3]), (7, long[3])]
+    docs = spark.createDataFrame([(*r, "own") for r in rows], "doc_id bigint, text string, fp string").repartition(3)
+    got = simhash.without_near_duplicates(docs)
+    assert got.columns == docs.columns
+    assert sorted(got.collect(), key=str) == sorted([(5, long[1], "own"), (4, long[0], "own"), (None, long[2], "own"), (7, long[3], "own")], key=str)
+    assert simhash.without_near_duplicates(docs.limit(0)).isEmpty()
+
+
 def test_decontamination_sees_other_numbers_and_names(spark):
     # Questions made up for the test.
     item = "A train leaves the old station at 9 with Maria on board and drives 40 km. When does Maria see the coast?"
