@@ -2,23 +2,28 @@
 
 Texts are compared as templates: numbers, names and units are replaced by typed
 placeholders, so a question asked with other figures or people keeps its template.
-Windows of the benchmark's templates are hashed and looked up in each document;
-an item is reported where the document has enough of its windows and the slots
-behind the placeholders are filled consistently.
+The hashes of all template windows of the documents are joined to those of the
+benchmark. Of each item only its rarest windows take part, just so many that a
+document with enough of the item must have one of them. For the pairs that meet, the
+texts are compared: an item is reported where the document has enough of its windows
+and the slots behind the placeholders are filled consistently.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from functools import cached_property
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from tallyline.llm.storage import stored
+
 # Units of measure, as written after a number.
 UNITS = frozenset(
     "mm cm m km inch inches ft foot feet yard yards mile miles mg g kg gram grams ton tons lb lbs oz ml l liter liters"
@@ -102,105 +107,120 @@ def windows(codes: np.ndarray, size: int) -> np.ndarray:
     return total
 
 
-class Benchmark:
-    """Template windows of a block of benchmark items, ready to be looked up."""
-
-    def __init__(self, items: list[tuple[int, str]], size: int, share: float) -> None:
-        self.items, self.size, self.share = items, size, share
-
-    def __reduce__(self) -> tuple:
-        return Benchmark, (self.items, self.size, self.share)
-
-    @cached_property
-    def templates(self) -> list[tuple[np.ndarray, list[str]]]:
-        """Two for each item: with names as placeholders, and as words for copies all in capitals or small letters."""
-        return [template(text, names) for _, text in self.items for names in (True, False)]
-
-    @cached_property
-    def index(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Sorted window hashes, the item of each, windows per item, and a bitmap that rules most hashes out."""
-        hashes = [windows(codes, self.size) for codes, _ in self.templates]
-        counts = np.array([len(h) for h in hashes], dtype=np.int64)
-        flat, owner = np.concatenate([*hashes, np.zeros(0, np.uint64)]), np.repeat(np.arange(len(hashes)), counts)
-        order = np.argsort(flat, kind="stable")
-        seen = np.zeros(1 << 22, dtype=bool)
-        seen[flat & np.uint64(len(seen) - 1)] = True
-        return flat[order], owner[order], counts, seen
-
-    def matches(self, text: str | None) -> list[tuple[int, int, int]]:
-        """(item, windows found, windows of the item) for each item that the text holds."""
-        keys, owner, counts, seen = self.index
-        codes, words = template(text or "")
-        found = windows(codes, self.size)
-        found = np.unique(found[seen[found & np.uint64(len(seen) - 1)]])
-        low, high = np.searchsorted(keys, found, "left"), np.searchsorted(keys, found, "right")
-        runs = [owner[a:b] for a, b in zip(low.tolist(), high.tolist(), strict=True) if b > a]
-        if not runs:
-            return []
-        covered = np.bincount(np.concatenate(runs), minlength=len(counts))
-        out: dict[int, tuple[int, int, int]] = {}
-        for k in np.flatnonzero((covered >= self.share * counts) & (counts > 0)).tolist():
-            n = self._consistent(k, codes, words)
-            if n >= self.share * counts[k]:
-                match = (self.items[k // 2][0], n, int(counts[k]))
-                out[k // 2] = max(out.get(k // 2, match), match)
-        return list(out.values())
-
-    def _consistent(self, which: int, codes: np.ndarray, words: list[str]) -> int:
-        """Windows of an item's template in the text whose slots agree: one value of the item is one value in the text."""
-        own, own_words = self.templates[which]
-        mine, theirs = windows(own, self.size), windows(codes, self.size)
-        at: dict[int, list[int]] = {}
-        for p in np.flatnonzero(np.isin(theirs, mine)).tolist():
-            at.setdefault(int(theirs[p]), []).append(p)
-        pairs = [(p - k, k) for k, h in enumerate(mine.tolist()) for p in at.get(h, ())]
-        votes = Counter(shift for shift, _ in pairs)
-        slots = np.isin(own, _SLOTS)
-        filled: dict[str, str] = {}
-        good: set[int] = set()
-        for shift, k in sorted(pairs, key=lambda x: (-votes[x[0]], x)):
-            new = {
-                own_words[j].strip(_MARKS): words[j + shift].strip(_MARKS) for j in range(k, k + self.size) if slots[j]
-            }
-            if k not in good and all(filled.get(a, b) == b for a, b in new.items()):
-                filled |= new
-                good.add(k)
-        return len(good)
-
-
-def benchmark_blocks(benchmark: DataFrame, size: int, share: float, block_chars: int = 20_000_000) -> list[Benchmark]:
-    """The items in blocks of about ``block_chars`` characters, each small enough to be sent to every task.
-
-    Null texts, and items of fewer words than a window, match nothing.
-    """
-    items = benchmark.where("item_id is not null and text is not null").select("item_id", "text").distinct()
-    total = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    n = 1 + total // block_chars
-    block = F.pmod(F.xxhash64("item_id"), F.lit(n))
-    parts = (items.where(block == k).orderBy("item_id", "text").collect() for k in range(n))
-    return [Benchmark([tuple(r) for r in rows], size, share) for rows in parts]
-
-
-def _lookup(text: Column, block: Benchmark) -> Column:
-    @F.pandas_udf("array<struct<item_id: bigint, found: bigint, windows: bigint>>")
-    def held(texts: pd.Series) -> pd.Series:
-        names = ("item_id", "found", "windows")
-        return pd.Series([[dict(zip(names, m, strict=True)) for m in block.matches(t)] for t in texts], dtype=object)
+@lru_cache(maxsize=64)
+def _prepared(text: str, names: bool) -> tuple[np.ndarray, list[str]]:
+    return template(text, names)
 
-    return held(text)
 
+def match(text: str, item: str, size: int, share: float) -> tuple[int, int] | None:
+    """Windows of ``item`` that ``text`` has with consistent slots, and all windows; None if these are too few.
 
-def benchmark_matches(text: Column, blocks: list[Benchmark]) -> Column:
-    """Array of (``item_id``, ``found``, ``windows``) for the benchmark items that a text holds; empty for null."""
-    return F.concat(*[_lookup(text, block) for block in blocks])
+    An item of fewer words than a window is one window and must stand in the text word for word.
+    """
+    codes, words = _prepared(text, True)
+    best = None
+    for names in (True, False):  # as words, for copies all in capitals or small letters
+        own, own_words = _prepared(item, names)
+        width = min(size, len(own))
+        found = _consistent(own, own_words, codes, words, width, len(own) < size) if width else 0
+        if found and found >= share * (len(own) - width + 1):
+            best = max(best or (0, 0), (found, len(own) - width + 1))
+    return best
+
+
+def _consistent(
+    own: np.ndarray, own_words: list[str], codes: np.ndarray, words: list[str], width: int, literal: bool
+) -> int:
+    """Windows of an item's template in a text whose slots agree: one value of the item is one value in the text."""
+    mine, theirs = windows(own, width), windows(codes, width)
+    at: dict[int, list[int]] = {}
+    for p in np.flatnonzero(np.isin(theirs, mine)).tolist():
+        at.setdefault(int(theirs[p]), []).append(p)
+    pairs = [(p - k, k) for k, h in enumerate(mine.tolist()) for p in at.get(h, ())]
+    votes = Counter(shift for shift, _ in pairs)
+    slots = np.isin(own, _SLOTS)
+    filled: dict[str, str] = {}
+    good: set[int] = set()
+    for shift, k in sorted(pairs, key=lambda x: (-votes[x[0]], x)):
+        new = {own_words[j].strip(_MARKS): words[j + shift].strip(_MARKS) for j in range(k, k + width) if slots[j]}
+        if literal and any(a.lower() != b.lower() for a, b in new.items()):
+            continue
+        if k not in good and all(filled.get(a, b) == b for a, b in new.items()):
+            filled |= new
+            good.add(k)
+    return len(good)
+
+
+def window_hashes(text: Column, sizes: list[int]) -> Column:
+    """The distinct hashes of all template windows of ``sizes`` words in a text."""
+
+    @F.arrow_udf("array<bigint>")
+    def hashed(texts: pa.Array) -> pa.Array:
+        found = [np.unique(np.concatenate([windows(codes, n) for n in sizes])) for codes, _ in (template(t or "") for t in texts.to_pylist())]
+        ends = np.cumsum([0, *map(len, found)])
+        flat = np.concatenate([np.zeros(0, np.uint64), *found]).view(np.int64)
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))
+
+    return hashed(text)
+
+
+def rare_windows(items: DataFrame, size: int, share: float) -> DataFrame:
+    """Windows (``width``, ``hash``) of every item (``item_id``, ``item``), of which a text that holds it has at least one."""
+
+    @F.pandas_udf("array<struct<names: boolean, width: int, at: int, hash: bigint>>")
+    def listed(texts: pd.Series) -> pd.Series:
+        out = []
+        for text in texts:
+            rows = []
+            for names in (True, False):
+                codes, _ = template(text, names)
+                width = min(size, len(codes))
+                found = windows(codes, width).view(np.int64).tolist() if width else []
+                rows += [{"names": names, "width": width, "at": k, "hash": h} for k, h in enumerate(found)]
+            out.append(rows)
+        return pd.Series(out, dtype=object)
+
+    every = stored(items.select("item_id", "item", F.inline(listed("item"))), "benchmark-windows")
+    counts = every.groupBy("width", "hash").agg(F.count("*").alias("times"))
+    own = Window.partitionBy("item_id", "item", "names")
+    least = F.count("*").over(own) - F.ceil(F.count("*").over(own) * share) + 1
+    ranked = every.join(counts, ["width", "hash"]).withColumns(
+        {"needed": least, "place": F.row_number().over(own.orderBy("times", "hash", "at"))}
+    )
+    return ranked.where("place <= needed").select("item_id", "item", "width", "hash").distinct()
+
+
+def _leaks(docs: DataFrame, benchmark: DataFrame, size: int, share: float) -> tuple[DataFrame, DataFrame]:
+    """``docs`` with a key of their text (``__text1``, ``__text2``), and the matches of each key."""
+    items = benchmark.where("item_id is not null and text is not null").select("item_id", F.col("text").alias("item")).distinct()
+    rare = stored(rare_windows(items, size, share), "benchmark-index")
+    sizes = sorted(r.width for r in rare.select("width").distinct().collect()) or [size]  # at most ``size`` numbers
+
+    @F.pandas_udf("struct<found: bigint, windows: bigint>")
+    def compared(texts: pd.Series, own: pd.Series) -> pd.DataFrame:
+        found = [match(t, i, size, share) or (None, None) for t, i in zip(texts, own, strict=True)]
+        return pd.DataFrame(found, columns=["found", "windows"], dtype="Int64")
+
+    key = ["__text1", "__text2"]
+    keyed = docs.withColumns({k: F.xxhash64(F.lit(n), "text") for n, k in enumerate(key)})
+    probes = keyed.where("text is not null").select(*key, F.explode(window_hashes(F.col("text"), sizes)).alias("hash"))
+    met = stored(probes.join(rare, "hash").select(*key, "item_id", "item").distinct(), "benchmark-pairs")
+    texts = keyed.join(met.select(*key).distinct(), key, "left_semi").select(*key, "text").dropDuplicates(key)
+    pairs = texts.join(met, key).select(*key, "item_id", compared("text", "item").alias("m"))
+    return keyed, stored(pairs.select(*key, "item_id", "m.*").where("found is not null"), "benchmark-leaks")
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, words: int = 5, share: float = 0.8) -> DataFrame:
-    """One row (``doc_id``, ``item_id``, ``found``, ``windows``) for each benchmark item that a document holds."""
-    blocks = benchmark_blocks(benchmark, words, share)
-    return docs.select("doc_id", F.explode(benchmark_matches(F.col("text"), blocks)).alias("m")).select("doc_id", "m.*")
+    """One row (``doc_id``, ``item_id``, ``found``, ``windows``) for each benchmark item that a document holds.
+
+    An item is held when at least ``share`` of its windows of ``words`` words are. Items of fewer words
+    must occur word for word. Null texts hold nothing; items that are null or without words, or lack an id, match nothing.
+    """
+    keyed, leaks = _leaks(docs.select("doc_id", "text"), benchmark, words, share)
+    return keyed.join(leaks, ["__text1", "__text2"]).select("doc_id", "item_id", "found", "windows")
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, words: int = 5, share: float = 0.8) -> DataFrame:
     """The rows of ``docs`` that hold no benchmark item."""
-    return docs.where(F.size(benchmark_matches(F.col("text"), benchmark_blocks(benchmark, words, share))) == 0)
+    keyed, leaks = _leaks(docs, benchmark, words, share)
+    return keyed.join(leaks, ["__text1", "__text2"], "left_anti").select(*docs.columns)

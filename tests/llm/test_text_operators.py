@@ -190,6 +190,34 @@ def test_decontamination_sees_other_names_that_open_sentences(spark):
     assert {(r.doc_id, r.item_id, r.found, r.windows) for r in got} == {(k, 7, 13, 13) for k in (1, 2, 4, 5)}
 
 
+def test_decontamination_finds_short_items_word_for_word(spark):
+    # Questions made up for the test.
+    items = [(1, "Who wrote Faust?"), (2, "42"), (3, "Name the river."), (4, "?!"), (5, "Why")]
+    rows = [(1, "We asked: who wrote Faust? Nobody knew."), (2, "Who wrote Hamlet? It has 43 pages."), (3, "The answer is 42."), (4, "why"), (5, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    bench = spark.createDataFrame(items, "item_id bigint, text string")
+    got = decontamination.contaminated(docs, bench).collect()
+    assert {(r.doc_id, r.item_id, r.found, r.windows) for r in got} == {(1, 1, 1, 1), (3, 2, 1, 1), (4, 5, 1, 1)}
+
+
+def test_decontamination_matches_a_comparison_of_all_pairs(spark):
+    rng = random.Random(9)
+    words = [f"{a}{b}" for a in ("ka", "lo", "Mi", "ne", "7", "po", "Ru") for b in ("n", "s", "t", "1", "")]
+    text = lambda n: " ".join(rng.choices(words, k=n))
+    items = [(k, text(rng.randint(1, 25))) for k in range(60)]
+    rows = [(k, text(rng.randint(0, 80))) for k in range(150)]
+    for k in range(150, 400):  # items within other text, with some words changed
+        own = rng.choice(items)[1].split()
+        for _ in range(rng.randint(0, 2)):
+            own[rng.randrange(len(own))] = rng.choice(words)
+        rows.append((k, f"{text(5)} {' '.join(own)} {text(5)}"))
+    rows += rows[200:220]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(5)
+    got = decontamination.contaminated(docs, spark.createDataFrame(items, "item_id bigint, text string")).collect()
+    every = [(d, i, *m) for d, t in rows for i, own in items if (m := decontamination.match(t, own, 5, 0.8))]
+    assert sorted(map(tuple, got)) == sorted(every) and len(every) > 150
+
+
 def test_quality_model_generalises(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     labels = spark.read.parquet(f"{sf001}/labels.parquet")
