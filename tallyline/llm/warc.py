@@ -1,11 +1,11 @@
 """Deterministic, sharded WARC archives of web pages.
 
-Pages are sorted by id over all tasks. Each task writes its range to files that
-roll over at a compressed size; every record is a gzip member of its own, with
-headers and digests made anew. A file is written under a temporary name and
-renamed when complete, and only files named in the manifest, which Spark commits
-at the end, belong to the archive. A task that is repeated after a loss leaves at
-most a file that no manifest names.
+Pages are sorted by id over all tasks. The ranges follow from the ids alone, and each
+task writes its range to files that roll over at a compressed size; every record is a
+gzip member of its own, with headers and digests made anew. Equal pages therefore give
+equal files, whatever the partitions. A file is written under a temporary name and
+renamed when complete, so a task that is repeated after a loss finds its files or
+makes them again. The manifest, which Spark commits at the end, names all files.
 
 Of pages with equal payloads the one with the smallest id is written in full;
 the others become ``revisit`` records that refer to it.
@@ -18,8 +18,11 @@ import hashlib
 import uuid
 import zlib
 from base64 import b32encode
+from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
@@ -42,19 +45,22 @@ def _lines(first: str, fields: list[tuple[str, str | None]]) -> bytes:
     return text.encode() + b"\r\n"
 
 
-def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
-    """One uncompressed WARC record."""
-    digest = "sha1:" + b32encode(hashlib.sha1(payload).digest()).decode()
+def record(
+    page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str, repeat: str = ""
+) -> bytes:
+    """One uncompressed WARC record. Its id is made of page id and payload; ``repeat`` tells equal ones apart."""
+    digest = b32encode(hashlib.sha1(payload).digest()).decode()
+    name = lambda page: f"<{_ID}{'' if page is None else page}:{digest}"
     http = _lines("HTTP/1.1 200 OK", [("Content-Type", "text/html; charset=utf-8"), ("Content-Length", str(len(payload)))])
     block = http if refers_to is not None else http + payload
     return _lines("WARC/1.1", [
         ("WARC-Type", "response" if refers_to is None else "revisit"),
-        ("WARC-Record-ID", f"<{_ID}{'' if page_id is None else page_id}>"),
+        ("WARC-Record-ID", f"{name(page_id)}{repeat}>"),
         ("WARC-Date", date),
         ("WARC-Target-URI", url),
-        ("WARC-Refers-To", None if refers_to is None else f"<{_ID}{refers_to}>"),
+        ("WARC-Refers-To", None if refers_to is None else f"{name(refers_to)}>"),
         ("WARC-Profile", None if refers_to is None else _PROFILE),
-        ("WARC-Payload-Digest", digest),
+        ("WARC-Payload-Digest", f"sha1:{digest}"),
         ("Content-Type", "application/http; msgtype=response"),
         ("Content-Length", str(len(block))),
     ]) + block + b"\r\n\r\n"
@@ -73,29 +79,50 @@ def revisits(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
     return keys.join(first.where("refers_to < last").drop("last"), "digest").where("page_id > refers_to").distinct()
 
 
+def _ranges(pages: DataFrame, shard_bytes: int) -> np.ndarray:
+    """Upper bounds of page ids that deal the pages into ranges of about ``shard_bytes``, at most 100,000.
+
+    They are quantiles of the ids whose hash falls below a limit, some ten for each range.
+    """
+    size = pages.agg(F.count("page_id"), F.coalesce(F.sum(F.octet_length("html")), F.lit(0))).first()
+    ranges = min(100_000, 1 + size[1] // shard_bytes)
+    some = F.pmod(F.xxhash64("page_id"), F.lit(1 + size[0] // (10 * ranges + 1000))) == 0
+    ids = np.array([r[0] for r in pages.where(some & F.col("page_id").isNotNull()).select("page_id").collect()], dtype=np.int64)
+    return np.sort(ids)[(np.arange(1, ranges) * len(ids)) // ranges] if len(ids) else ids
+
+
 def write_archive(
     pages: DataFrame, folder: str, roll_bytes: int = 1 << 28, min_bytes: int = 0, date: str = "1970-01-01T00:00:00Z",
-    level: int = 5,
+    level: int = 5, shard_bytes: int = 4 << 20,
 ) -> DataFrame:
     """Write ``pages`` (``page_id``, ``url``, ``html``) to ``folder`` and return the manifest.
 
     ``folder`` must be new and reachable from all executors. A null page is an
     empty payload. Repeated rows give repeated records; a page without an id is
     written in full. ``date`` stands in every record, so that equal input gives
-    equal files.
+    equal files. Each task writes a range of pages of about ``shard_bytes``.
     """
+    bounds = _ranges(pages, shard_bytes)
+
+    @F.pandas_udf("int")
+    def shard(page_id: pd.Series, other: pd.Series) -> pd.Series:
+        return pd.Series(np.where(other < 0, np.searchsorted(bounds, page_id, side="right"), other % (len(bounds) + 1)))
 
     def written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)
         task, roll = TaskContext.get().partitionId(), 0
         known: dict[tuple[int, bytes], int] = {}
         out, temporary, records = None, "", 0
+        last, repeats = None, Counter()
 
         def finish() -> pa.RecordBatch:
             size = out.tell()
             out.close()
-            name = f"pages-{task:06d}-{roll:05d}-{temporary[-8:]}.warc.gz"
-            store.move(f"{root}/{temporary}", f"{root}/{name}")
+            name = f"pages-{task:06d}-{roll:05d}.warc.gz"
+            if store.get_file_info(f"{root}/{name}").type == fs.FileType.NotFound:
+                store.move(f"{root}/{temporary}", f"{root}/{name}")
+            else:  # an earlier attempt of this task has written the same file
+                store.delete_file(f"{root}/{temporary}")
             return pa.RecordBatch.from_pydict({"file": [name], "records": [records], "bytes": [size]})
 
         for batch in batches:
@@ -109,7 +136,14 @@ def write_archive(
                 if out is None:
                     temporary, records = f"_temporary-{uuid.uuid4().hex}", 0
                     out = store.open_output_stream(f"{root}/{temporary}", compression=None)
-                out.write(gzip.compress(record(page, url.as_py(), payload, earlier, date), level, mtime=0))
+                if page is None:
+                    repeat = f":{task}-{roll}-{records}"
+                else:
+                    repeats, last = repeats if page == last else Counter(), page
+                    key = hashlib.sha1(payload).digest()
+                    repeat = f":{repeats[key]}" if repeats[key] else ""
+                    repeats[key] += 1
+                out.write(gzip.compress(record(page, url.as_py(), payload, earlier, date, repeat), level, mtime=0))
                 records += 1
                 if out.tell() >= roll_bytes:
                     yield finish()
@@ -129,8 +163,10 @@ def write_archive(
         F.col("page_id").cast("bigint").alias("page_id"), F.lit(None).cast("string").alias("url"),
         F.lit(None).cast("binary").alias("html"), "digest", F.col("refers_to").cast("bigint").alias("refers_to"),
     )
-    ordered = rows.union(notes).repartitionByRange("page_id").sortWithinPartitions(
-        "page_id", F.col("digest").isNull(), "digest", "url"
+    # Pages without an id are dealt out by their content.
+    other = F.when(F.col("page_id").isNull(), F.pmod(F.xxhash64("url", "html"), F.lit(1 << 30))).otherwise(-1)
+    ordered = rows.union(notes).repartitionById(len(bounds) + 1, shard(F.coalesce("page_id", F.lit(0)), other)).sortWithinPartitions(
+        "page_id", F.col("digest").isNull(), "digest", "url", "html"
     )
     ordered.mapInArrow(written, MANIFEST).write.parquet(f"{folder}/manifest")
     return spark.read.schema(MANIFEST).parquet(f"{folder}/manifest")
@@ -170,7 +206,7 @@ def read_archive(spark: SparkSession, folder: str, payload: bool = False) -> Dat
             ("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64()),
             ("payload_digest", pa.string()), ("payload_bytes", pa.int64()), *[("payload", pa.binary())] * payload,
         ])
-        number = lambda text: int(n) if (n := text.strip("<>").removeprefix(_ID)) else None
+        number = lambda text: int(n) if (n := text.strip("<>").removeprefix(_ID).split(":")[0]) else None
         for name in (n for batch in batches for n in batch["file"].to_pylist()):
             rows, size = [], 0
             with store.open_input_stream(f"{root}/{name}", compression=None) as stream:

@@ -221,3 +221,16 @@ def test_archive_round_trip(spark, tmp_path):
     assert whole.count() and warc.read_archive(spark, f"file://{tmp_path}/c").where("record_type = 'revisit'").count() == 0
     warc.write_archive(pages.limit(0), f"file://{tmp_path}/d")
     assert warc.read_archive(spark, f"file://{tmp_path}/d").count() == 0
+
+
+def test_equal_pages_give_equal_archives(spark, tmp_path):
+    rows = [(k, f"http://h/{k}", f"page {k % 700} " * 9) for k in range(0, 9000, 3)] + [(3, "http://h/3", "other")] * 2 + [(None, f"u{k}", "x") for k in range(50)]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
+    for name, parts in (("a", 3), ("b", 11)):
+        warc.write_archive(pages.repartition(parts), f"file://{tmp_path}/{name}", roll_bytes=60_000, shard_bytes=30_000)
+    files = [{p.name: p.read_bytes() for p in (tmp_path / n).glob("*.gz")} for n in "ab"]
+    assert files[0] == files[1] and len(files[0]) > 5
+    ids = re.findall(rb"WARC-Record-ID: (.*)\r", b"".join(gzip.decompress(f) for f in files[0].values()))
+    assert len(ids) == len(set(ids)) == len(rows)
+    whole = re.findall(rb"WARC-Refers-To: (.*)\r", b"".join(gzip.decompress(f) for f in files[0].values()))
+    assert whole and set(whole) <= set(ids)
