@@ -10,6 +10,7 @@ batch is found by a blocked scan. Pieces are merged once and remembered.
 from __future__ import annotations
 
 from base64 import b64decode
+from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from itertools import chain
@@ -18,13 +19,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import tiktoken
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.llm.buffers import flat, slices, unflat
 
-_SLICE = 1 << 21
-_REMEMBERED, _REMEMBERED_BYTES = 250_000, 64
+_SLICE = 1 << 20
+_REMEMBERED, _REMEMBERED_BYTES = 150_000, 64
 
 # Symbols of code points. White space counts as SPACES if more of it, or the text's end, follows.
 LETTER, NUMBER, OTHER, SPACES, LAST_BLANK, LAST_SPACE, ENDING_2, ENDING_3 = range(8)
@@ -120,7 +121,7 @@ def piece_starts(codes: np.ndarray, heads: np.ndarray) -> np.ndarray:
 
 
 class Vocabulary(dict):
-    """Token ids of each piece; merges a piece that it does not know and remembers it."""
+    """Token ids of each piece, as four bytes each; merges a piece that it does not know and remembers it."""
 
     def __init__(self, ranks: bytes) -> None:
         """``ranks`` is the content of a rank file: a base64 token and its id on each line."""
@@ -129,22 +130,39 @@ class Vocabulary(dict):
         lengths[list(self.ranks.values())] = [len(t) for t in self.ranks]
         self.lengths, self.ends = lengths, np.cumsum(lengths)
         self.data = np.frombuffer(b"".join(sorted(self.ranks, key=self.ranks.__getitem__)), np.uint8)
-        self._forget()
+        self.ids = {token: rank.to_bytes(4, "little") for token, rank in self.ranks.items()}
+        self.update(self.ids)
+        self.older: dict[bytes, bytes] = {}
 
-    def _forget(self) -> None:
-        self.clear()
-        self.update({token: (rank,) for token, rank in self.ranks.items()})
-
-    def __missing__(self, piece: bytes) -> tuple[int, ...]:
-        ids = self.merged(piece)
+    def __missing__(self, piece: bytes) -> bytes:
+        ids = self.older.get(piece) or self.merged(piece)
         if len(piece) <= _REMEMBERED_BYTES:
-            if len(self) > len(self.ranks) + _REMEMBERED:
-                self._forget()
+            if len(self) > len(self.ids) + _REMEMBERED:  # pieces not seen since the last time are forgotten
+                self.older = dict(self)
+                self.clear()
+                self.update(self.ids)
             self[piece] = ids
         return ids
 
-    def merged(self, piece: bytes) -> tuple[int, ...]:
+    def merged(self, piece: bytes) -> bytes:
         """Merge neighbours, those of the lowest rank first and equal ones from left to right, until none can merge."""
+        if len(piece) > _REMEMBERED_BYTES:
+            return self._merged_long(piece)
+        rank, none = self.ranks.get, len(self.lengths)
+        parts = [piece[k:k + 1] for k in range(len(piece))]
+        pairs = [rank(piece[k:k + 2], none) for k in range(len(piece) - 1)]
+        while pairs and (low := min(pairs)) < none:
+            k = pairs.index(low)
+            parts[k] += parts.pop(k + 1)
+            del pairs[k]
+            if k:
+                pairs[k - 1] = rank(parts[k - 1] + parts[k], none)
+            if k < len(pairs):
+                pairs[k] = rank(parts[k] + parts[k + 1], none)
+        return b"".join([self.ids[part] for part in parts])
+
+    def _merged_long(self, piece: bytes) -> bytes:
+        """The same with a heap of pairs, whose time hardly grows faster than the piece."""
         ranks, n = self.ranks, len(piece)
         end, before = list(range(1, n + 1)), list(range(-1, n))  # of the part that begins at each byte
         pairs = [(ranks[piece[a:a + 2]], a, a + 1, a + 2) for a in range(n - 1) if piece[a:a + 2] in ranks]
@@ -159,9 +177,9 @@ class Vocabulary(dict):
                     heappush(pairs, (ranks[piece[x:z]], x, y, z))
         out, a = [], 0
         while a < n:
-            out.append(ranks[piece[a:end[a]]])
+            out.append(self.ids[piece[a:end[a]]])
             a = end[a]
-        return tuple(out)
+        return b"".join(out)
 
 
 @lru_cache(maxsize=2)
@@ -177,55 +195,63 @@ def _encoded(data: np.ndarray, edges: np.ndarray, vocabulary: Vocabulary) -> tup
     starts = at[piece_starts(codes, heads)]
     raw = data.tobytes()
     pieces = [raw[a:b] for a, b in zip(starts.tolist(), [*starts[1:].tolist(), len(raw)], strict=True)] if len(raw) else []
-    ids = np.fromiter(chain.from_iterable(map(vocabulary.__getitem__, pieces)), dtype=np.int32)
+    ids = np.frombuffer(b"".join([vocabulary[piece] for piece in pieces]), dtype="<i4")
     lengths = vocabulary.lengths[ids]
     places = np.cumsum(lengths) - lengths
     counts = np.diff(np.searchsorted(places, edges))
-    return ids, places - np.repeat(edges[:-1], counts), counts
+    return ids, (places - np.repeat(edges[:-1], counts)).astype(np.int32), counts
+
+
+def _decoded(ids: np.ndarray, offsets: np.ndarray, counts: np.ndarray, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+    """Bytes of runs of tokens, each token put at its offset, and the edges between the runs."""
+    some, ends = counts > 0, np.cumsum(counts)
+    first, last = (ends - counts)[some], ends[some] - 1
+    lengths, size = vocabulary.lengths[ids], np.zeros(len(counts), dtype=np.int64)
+    size[some] = offsets[last] + lengths[last] - offsets[first]
+    edges = np.concatenate([[0], np.cumsum(size)])
+    base = edges[:-1].copy()
+    base[some] -= offsets[first]
+    # From each token's place in the text to its bytes in the vocabulary.
+    shift = vocabulary.ends[ids] - lengths - offsets - np.repeat(base, counts)
+    return vocabulary.data[np.repeat(shift, lengths) + np.arange(edges[-1])], edges
+
+
+def _lists(values: np.ndarray, counts: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32()), pa.array(values, pa.int32()))
 
 
-def encode(text: Column, ranks: bytes) -> Column:
-    """Token ids of ``text`` and the byte at which each token begins: struct of arrays ``ids`` and ``offsets``.
+def encode(docs: DataFrame, ranks: bytes, decoded: bool = False) -> DataFrame:
+    """``doc_id``, the token ``ids`` of its text, and the byte at which each token begins (``offsets``).
 
     ``ranks`` is the content of a rank file, a few megabytes that are sent to the tasks. Every
     piece is encoded by itself and special tokens are ordinary text. A null or empty text has
-    no tokens; bytes that are not UTF-8 become U+FFFD first.
+    no tokens; bytes that are not UTF-8 become U+FFFD first. With ``decoded``, the bytes that the
+    ids give are added, so that a corpus can be checked in the same pass.
     """
+    fields = [("doc_id", pa.int64()), ("ids", pa.list_(pa.int32())), ("offsets", pa.list_(pa.int32())), ("decoded", pa.binary())]
+    schema = pa.schema(fields if decoded else fields[:-1])
 
-    @F.arrow_udf("ids array<int>, offsets array<int>")
-    def encoded(texts: pa.Array) -> pa.Array:
-        data, edges = flat(texts)
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _vocabulary(ranks)
-        parts = [_encoded(data[edges[a]:edges[b]], edges[a:b + 1] - edges[a], vocabulary) for a, b in slices(edges, _SLICE)]
-        ids, places, counts = (np.concatenate([np.zeros(0, np.int32), *(p[k] for p in parts)]) for k in range(3))
-        ends = pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32())
-        columns = [pa.ListArray.from_arrays(ends, pa.array(x, pa.int32())) for x in (ids, places)]
-        return pa.StructArray.from_arrays(columns, names=["ids", "offsets"])
+        for batch in batches:
+            data, edges = flat(batch["text"])
+            for a, b in slices(edges, _SLICE):  # results leave in parts as small as these
+                ids, offsets, counts = _encoded(data[edges[a]:edges[b]], edges[a:b + 1] - edges[a], vocabulary)
+                columns = [batch["doc_id"].slice(a, b - a), _lists(ids, counts), _lists(offsets, counts)]
+                if decoded:
+                    columns.append(unflat(*_decoded(ids, offsets, counts, vocabulary), pa.binary()))
+                yield pa.RecordBatch.from_arrays(columns, schema=schema)
 
-    return encoded(F.make_valid_utf8(text).cast("binary"))
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.make_valid_utf8("text").cast("binary").alias("text"))
+    return texts.mapInArrow(encoded, "doc_id bigint, ids array<int>, offsets array<int>" + ", decoded binary" * decoded)
 
 
 def decode(ids: Column, offsets: Column, ranks: bytes) -> Column:
-    """Bytes of a run of tokens, each put at its offset. Null or empty arrays give no bytes."""
+    """Bytes of a run of tokens, also one from within a text. Null or empty arrays give no bytes."""
 
     @F.arrow_udf("binary")
     def decoded(tokens: pa.Array, places: pa.Array) -> pa.Array:
-        vocabulary, parts, ends = _vocabulary(ranks), [np.zeros(0, np.uint8)], [np.zeros(1, np.int64)]
         counts = pc.fill_null(pc.list_value_length(tokens), 0).to_numpy()
-        edges = np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
-        ids, offsets = (x.flatten().to_numpy().astype(np.int64) for x in (tokens, places))
-        for a, b in slices(edges, _SLICE // 4):
-            own, at = ids[edges[a]:edges[b]], offsets[edges[a]:edges[b]]
-            some = counts[a:b] > 0
-            first, last = (edges[a:b] - edges[a])[some], (edges[a + 1:b + 1] - edges[a])[some] - 1
-            lengths, size = vocabulary.lengths[own], np.zeros(b - a, dtype=np.int64)
-            size[some] = at[last] + lengths[last] - at[first]
-            base = np.cumsum(size) - size
-            base[some] -= at[first]
-            # From each token's place in the text to its bytes in the vocabulary.
-            shift = vocabulary.ends[own] - lengths - at - np.repeat(base, counts[a:b])
-            parts.append(vocabulary.data[np.repeat(shift, lengths) + np.arange(size.sum())])
-            ends.append(ends[-1][-1] + np.cumsum(size))
-        return unflat(np.concatenate(parts), np.concatenate(ends), pa.binary())
+        return unflat(*_decoded(tokens.flatten().to_numpy(), places.flatten().to_numpy(), counts, _vocabulary(ranks)), pa.binary())
 
     return decoded(ids, offsets)

@@ -125,12 +125,11 @@ def source_word_use(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_digests(spark: SparkSession, data_dir: str, rank_file: str | None = None) -> DataFrame:
     """Number of tokens of every document, a digest of their ids, and one of the text decoded from them."""
     ranks = Path(rank_file or os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)).read_bytes()
-    tokens = corpus_table(spark, data_dir, "documents").select("doc_id", byte_bpe.encode(F.col("text"), ranks).alias("t"))
-    ids = F.col("t.ids")
+    tokens = byte_bpe.encode(corpus_table(spark, data_dir, "documents"), ranks, decoded=True)
+    listed = F.concat_ws(",", F.col("ids").cast("array<string>"))
     return tokens.select(
-        "doc_id", F.size(ids).cast("bigint").alias("n_tokens"),
-        F.sha2(F.concat_ws(",", ids.cast("array<string>")).cast("binary"), 256).alias("ids_sha256"),
-        F.sha2(byte_bpe.decode(ids, F.col("t.offsets"), ranks), 256).alias("decoded_sha256"),
+        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"), F.sha2(listed.cast("binary"), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

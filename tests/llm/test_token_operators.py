@@ -66,8 +66,9 @@ def test_some_tokens_of_a_text_decode_alone(spark):
     with open(_rank_file(), "rb") as f:
         ranks = f.read()
     text = "Eight small words, and one déjà vu."
-    tokens = spark.createDataFrame([(text,), (None,), ("",)], "text string").select(byte_bpe.encode(F.col("text"), ranks).alias("t"))
-    part = tokens.select("t.offsets", byte_bpe.decode(F.slice("t.ids", 3, 4), F.slice("t.offsets", 3, 4), ranks).alias("part")).collect()
+    docs = spark.createDataFrame([(1, text), (2, None), (3, "")], "doc_id bigint, text string")
+    some = [F.slice(c, 3, 4) for c in ("ids", "offsets")]
+    part = byte_bpe.encode(docs, ranks).select("doc_id", "offsets", byte_bpe.decode(*some, ranks).alias("part")).orderBy("doc_id").collect()
     begin, end = part[0].offsets[2], part[0].offsets[6]
     assert bytes(part[0].part) == text.encode()[begin:end]
     assert [bytes(r.part) for r in part[1:]] == [b"", b""]
