@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.functions.text import TITLE_DELIMITERS
+from tallyline.plans import search
 from tallyline.plans import titles as plan
 from tallyline.session import new_work_folder, output_folder, stored
 from tallyline.sources.reports import tab_line, write_report
 from tallyline.sources.tables import read_table
 from tallyline.sources.text import read_key_values, read_list
 
+SEARCHES = ("river", "video game", "List of ships")
+
 
 def _inputs(spark: SparkSession, data_dir: str, stopwords: str | None = None) -> tuple[DataFrame, DataFrame]:
     listed = read_list(spark, stopwords, name="word") if stopwords else read_table(spark, data_dir, "stopwords")
@@ -84,3 +89,9 @@ def stopword_effect(
 ) -> DataFrame:
     """What each stop-list entry removes from the titles, and what it misses by case or spaces."""
     return plan.stopword_effect(*_inputs(spark, data_dir, stopwords), delimiters)
+
+
+def title_search(spark: SparkSession, data_dir: str, searches: Sequence[str] = SEARCHES, n: int = 10) -> DataFrame:
+    """The ``n`` best-matching titles for each of ``searches``."""
+    titles, stopwords = _inputs(spark, data_dir)
+    return search.title_search(titles, stopwords, searches, n)

@@ -164,3 +164,13 @@ def building_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
 def visitor_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spelling of a visitor's name with the person it belongs to."""
     return aliases.visitor_aliases(visits(spark, data_dir))
+
+
+def visitors_in_common(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About how many visitors any two months have in common."""
+    return plan.visitors_in_common(visits(spark, data_dir))
+
+
+def visits_per_visitee_sample(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The same number of random visits for every visitee."""
+    return plan.visits_per_visitee_sample(visits(spark, data_dir), k)

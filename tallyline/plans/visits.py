@@ -10,7 +10,7 @@ before the single shuffle on the grouping key.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyline.functions.text import field, split_fields, strip_trailing_commas
@@ -255,6 +255,33 @@ def visitor_retention(visits: DataFrame) -> DataFrame:
     return seen.groupBy("first_month", "month").agg(F.count(F.lit(1)).alias("visitors"))
 
 
+def visitors_in_common(visits: DataFrame, precision: int = 16) -> DataFrame:
+    """About how many visitors have an appointment in both of two months: ``month, other_month, common_est``.
+
+    Each month is reduced to one sketch of at most ``2 ** precision`` hashes, and the sketches
+    are intersected in pairs. Months with fewer visitors than that are counted exactly.
+    """
+    keyed = evaluate_once(visits.select("appointment", visitor_key().alias("visitor"))).where(F.col("appointment").isNotNull())
+    month = F.trunc(F.to_date("appointment"), "month").alias("month")
+    sketches = keyed.groupBy(month).agg(F.theta_sketch_agg("visitor", precision).alias("seen")).transform(reliable_checkpoint)
+    other = sketches.toDF("other_month", "other_seen")
+    common = F.theta_sketch_estimate(F.theta_intersection("seen", "other_seen")).cast("bigint")
+    return sketches.join(other, F.col("month") < F.col("other_month")).select("month", "other_month", common.alias("common_est"))
+
+
+def visits_per_visitee_sample(visits: DataFrame, k: int = 10) -> DataFrame:
+    """``k`` valid visits of every visitee at random, or all if there are fewer: ``line_id, visitee_last, visitee_first, line``.
+
+    Every visit draws a number and the ``k`` smallest stay. Each task keeps only its own
+    ``k`` smallest of a visitee, so those with very many visits are no burden.
+    """
+    drawn = valid_visits(visits, "line_id", "visitee_last", "visitee_first", "raw").withColumn("draw", F.rand())
+    place = F.row_number().over(Window.partitionBy("visitee_last", "visitee_first").orderBy("draw"))
+    return drawn.withColumn("place", place).where(F.col("place") <= k).select(
+        "line_id", "visitee_last", "visitee_first", strip_trailing_commas("raw").alias("line")
+    )
+
+
 def late_visit_lines(visits: DataFrame, late_minutes: int = LATE_LINE_MINUTES) -> DataFrame:
     """Lines whose appointment is over ``late_minutes`` behind the newest earlier appointment."""
     # The narrow (line_id, appointment) projection is checkpointed: the running
@@ -438,3 +465,15 @@ with seen as (
 firsts as (select visitor, min(month) as first_month from seen group by visitor)
 select first_month, month, count(*) as visitors from seen join firsts using (visitor) group by first_month, month
 """
+
+VISITORS_IN_COMMON_SQL = f"""
+with seen as (
+  select distinct visitor_first || ' ' || visitor_mid || ' ' || visitor_last || ' ' as visitor,
+         cast(date_trunc('month', appointment) as date) as month
+  from ({INGEST_VISITS_SQL}) v where appointment is not null
+),
+months as (select distinct month from seen),
+common as (select a.month as m, b.month as o, count(*) as n from seen a join seen b using (visitor) where a.month < b.month group by all)
+select a.month, b.month as other_month, coalesce(n, 0) as common_est
+from months a join months b on a.month < b.month left join common on m = a.month and o = b.month
+"""

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
 from tallyline.jobs import links as link_jobs
 from tallyline.jobs import titles as title_jobs
 from tallyline.jobs import visits as visit_jobs
+from tallyline.plans import visits as visit_plan
 from tallyline.plans.visits import visitor_key
+from tallyline.sources.ingest import visit_fields
 
 
 def test_distinct_link_targets_within_two_percent(spark, sf001):
@@ -74,3 +76,19 @@ def test_sample_visits_is_a_bounded_subset(spark, sf001):
     assert all(valid[r.line_id] == r.line for r in sample)
     n, f = len(valid), 0.1
     assert abs(len(ids) - f * n) <= 5 * math.sqrt(n * f * (1 - f)) + 1
+
+
+def test_every_visitee_has_the_same_number_of_sampled_visits(spark, sf001):
+    visits = visit_plan.valid_visits(visit_jobs.visits(spark, sf001)).select("line_id", "visitee_last", "visitee_first").collect()
+    sample = visit_jobs.visits_per_visitee_sample(spark, sf001, k=3).collect()
+    count = lambda rows: Counter((r.visitee_last, r.visitee_first) for r in rows)
+    assert count(sample) == {who: min(3, n) for who, n in count(visits).items()}
+    assert {r.line_id for r in sample} <= {r.line_id for r in visits} and len({r.line_id for r in sample}) == len(sample)
+    assert visit_jobs.visits_per_visitee_sample(spark, sf001, k=0).isEmpty()
+
+
+def test_sampled_visits_are_equally_likely(spark):
+    line = "A,B,,,,,1/1/2010 9:00,,,,,1/1/2010 9:00,,,,,,,,X,{}"  # 60 visitees with 8 visits each
+    lines = spark.createDataFrame([(k, line.format(k // 8)) for k in range(480)], "line_id bigint, line string")
+    drawn = Counter(r.line_id % 8 for r in visit_plan.visits_per_visitee_sample(visit_fields(lines.repartition(3)), 2).collect())
+    assert drawn.total() == 120 and len(drawn) == 8 and max(drawn.values()) < 40
