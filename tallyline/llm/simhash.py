@@ -105,14 +105,21 @@ def near_duplicates(docs: DataFrame, words: int = 3, seed: int = 42) -> DataFram
 def without_near_duplicates(docs: DataFrame, words: int = 3, seed: int = 42) -> DataFrame:
     """``docs`` with one row of each group of near copies.
 
-    That with the smallest ``doc_id`` stays. Rows are told apart by themselves, so a text that stands
-    on several rows stays once, and one that shares its id with a copy is not lost. Rows without an
-    id take part and stay only where their group has no other.
+    That with the smallest ``doc_id`` stays. Rows are told apart by id and text, so an id that stands
+    on a copy and on a text of its own loses the copy only, and of rows that repeat both, one stays.
+    Rows without an id take part and stay only where their group has no other.
     """
-    place = F.monotonically_increasing_id().alias("__row")
-    marked = stored(docs.select("*", fingerprint(F.col("text"), words, seed).alias("__fp"), place), "simhash-documents")
-    groups = fingerprint_groups(marked.select(F.col("__fp").alias("fp"))).withColumnsRenamed({"fp": "__fp", "label": "__group"})
-    own = marked.select("__fp", F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text").alias("text"), "__row").alias("own"))
-    first = own.groupBy("__fp").agg(F.min("own").alias("own")).join(groups, "__fp")
-    kept = stored(first.groupBy("__group").agg(F.min("own").alias("own")).select("own.__row"), "simhash-kept")
-    return marked.join(kept, "__row", "left_semi").select(*docs.columns)
+    key = ["__row1", "__row2"]
+    keyed = docs.withColumns({k: F.xxhash64(F.lit(n), F.col("doc_id").isNull(), "doc_id", "text") for n, k in enumerate(key)})
+    marked = stored(keyed.select("doc_id", *key, fingerprint(F.col("text"), words, seed).alias("fp")), "simhash-fingerprints")
+    rows = marked.groupBy("fp", "doc_id", *key).agg(F.count("*").alias("times"))
+    own = F.struct(F.col("doc_id").isNull(), "doc_id", *key)
+    first = marked.groupBy("fp").agg(F.min(own).alias("own")).join(fingerprint_groups(marked), "fp")
+    kept = first.groupBy("label").agg(F.min("own").alias("own")).select(*(F.col(f"own.{k}").alias(k) for k in key), F.lit(True).alias("kept"))
+    # Few rows need attention: those that go, and those of which one must stay.
+    noted = stored(
+        rows.join(kept, key, "left").where("kept is null or times > 1").select(*key, F.coalesce("kept", F.lit(False)).alias("__once")),
+        "simhash-copies",
+    )
+    once = keyed.join(noted.where("__once"), key, "left_semi").dropDuplicates(key)
+    return keyed.join(noted, key, "left_anti").union(once).select(*docs.columns)
