@@ -13,12 +13,13 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -51,7 +52,8 @@ _ENDS, _CAPITAL, _OPENER = 1, 2, 4  # flags in the three lowest bits of a word's
 _FLAGS = 7
 _PLACEHOLDERS = {k: xxh3_64_intdigest(f"<{k}>") & ~_FLAGS for k in ("number", "name", "unit")}
 _SLOTS = np.array(sorted(_PLACEHOLDERS.values()), dtype=np.uint64)
-_VOCABULARY_SIZE = 500_000
+_VOCABULARY_SIZE = 300_000
+_TEXTS = 500
 
 
 class _Codes(dict):
@@ -151,17 +153,22 @@ def _consistent(
     return len(good)
 
 
-def window_hashes(text: Column, sizes: list[int]) -> Column:
-    """The distinct hashes of all template windows of ``sizes`` words in a text."""
+def window_hashes(texts: DataFrame, sizes: list[int]) -> DataFrame:
+    """``texts`` (two numbers and ``text``) with the distinct ``hash`` of every template window of ``sizes`` words instead of the text."""
+    one, two = texts.columns[:2]
 
-    @F.arrow_udf("array<bigint>")
-    def hashed(texts: pa.Array) -> pa.Array:
-        found = [np.unique(np.concatenate([windows(codes, n) for n in sizes])) for codes, _ in (template(t or "") for t in texts.to_pylist())]
-        ends = np.cumsum([0, *map(len, found)])
-        flat = np.concatenate([np.zeros(0, np.uint64), *found]).view(np.int64)
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for a in range(0, len(batch), _TEXTS):  # the hashes take more room than the texts
+                part = batch.slice(a, _TEXTS)
+                codes = (template(t.as_py() or "")[0] for t in part["text"])
+                found = [np.unique(np.concatenate([windows(c, n) for n in sizes])) for c in codes]
+                ends = pa.array(np.cumsum([0, *map(len, found)]), pa.int32())
+                hashes = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(found).view(np.int64)))
+                yield pa.RecordBatch.from_arrays([part[one], part[two], hashes], names=[one, two, "hashes"])
 
-    return hashed(text)
+    lists = texts.mapInArrow(hashed, f"{one} bigint, {two} bigint, hashes array<bigint>")
+    return lists.select(one, two, F.explode("hashes").alias("hash"))
 
 
 def rare_windows(items: DataFrame, size: int, share: float) -> DataFrame:
@@ -203,7 +210,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, size: int, share: float) -> tu
 
     key = ["__text1", "__text2"]
     keyed = docs.withColumns({k: F.xxhash64(F.lit(n), "text") for n, k in enumerate(key)})
-    probes = keyed.where("text is not null").select(*key, F.explode(window_hashes(F.col("text"), sizes)).alias("hash"))
+    probes = window_hashes(keyed.where("text is not null").select(*key, "text"), sizes)
     met = stored(probes.join(rare, "hash").select(*key, "item_id", "item").distinct(), "benchmark-pairs")
     texts = keyed.join(met.select(*key).distinct(), key, "left_semi").select(*key, "text").dropDuplicates(key)
     pairs = texts.join(met, key).select(*key, "item_id", compared("text", "item").alias("m"))
