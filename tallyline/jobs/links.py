@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.plans import links as plan
+from tallyline.plans import neighbourhoods
 from tallyline.plans.pagerank import pagerank, rank_lines
 from tallyline.session import output_folder, stored
 from tallyline.sources.ingest import ingest_adjacency as _ingest
@@ -103,3 +104,23 @@ def pagerank_link_report(spark: SparkSession, data_dir: str, report_dir: str | N
     lines = stored(rank_lines(link_pagerank(spark, data_dir)), "link-ranks")
     write_report(lines, output_folder(spark, report_dir, "pagerank-link-report"), order_by=["rank", "page"])
     return lines.select("line", "page", "rank")
+
+
+def link_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of triangles of linked pages that each page belongs to."""
+    return neighbourhoods.link_triangles(adjacency(spark, data_dir))
+
+
+def link_cores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How deep each page lies in the densely linked part of the graph."""
+    return neighbourhoods.link_cores(adjacency(spark, data_dir))
+
+
+def reachable_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About how many pages lie within one to five links of each page."""
+    return neighbourhoods.reachable_pages(adjacency(spark, data_dir))
+
+
+def related_pages(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` pages most like each league page, by the pages that link to both."""
+    return neighbourhoods.related_pages(adjacency(spark, data_dir), read_table(spark, data_dir, "league"), n)

@@ -16,6 +16,8 @@ from tallyline.sources.strict import stop_at_bad_lines
 from tallyline.sources.tables import read_table
 from tallyline.streaming import analyses
 from tallyline.streaming.analyses import StreamRun
+from tallyline.streaming.releases import VisitArchive
+from tallyline.streaming.series import visit_series as _visit_series
 from tallyline.streaming.sources import table_stream
 from tallyline.streaming.upsert import SpanStore, apply_new_batches
 
@@ -85,3 +87,18 @@ def visitor_span_upsert(spark: SparkSession, data_dir: str, store_dir: str | Non
     lines = release_month(read_table(spark, data_dir, "visit_lines"))
     apply_new_batches(store, lines.withColumn("batch", F.coalesce("batch", F.lit(UNDATED_BATCH))), UNDATED_BATCH)
     return store.result()
+
+
+def visit_series(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Runs of visits with gaps under 30 days, maintained over ``visit_lines`` read as a stream."""
+    return _visit_series(table_stream(spark, data_dir, "visit_lines"), StreamRun.at(spark, run_dir, "visit-series"))
+
+
+def visit_release_load(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:
+    """Load the new releases of ``visit_lines`` into a visits table and say what became of every line.
+
+    With the ``archive_dir`` of an earlier run, releases loaded then are left as they are.
+    """
+    archive = VisitArchive(spark, output_folder(spark, archive_dir, "visit-archive"))
+    archive.load(read_table(spark, data_dir, "visit_lines"))
+    return archive.releases()

@@ -95,3 +95,8 @@ def title_search(spark: SparkSession, data_dir: str, searches: Sequence[str] = S
     """The ``n`` best-matching titles for each of ``searches``."""
     titles, stopwords = _inputs(spark, data_dir)
     return search.title_search(titles, stopwords, searches, n)
+
+
+def title_phrases(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` pairs of adjacent title words that most clearly belong together."""
+    return plan.title_phrases(*_inputs(spark, data_dir), n=n)

@@ -17,6 +17,7 @@ from tallyline.operators.aggregates import count_by
 from tallyline.operators.joins import anti_join_values, semi_join_values
 from tallyline.operators.stats import integer_stats, real_stats
 from tallyline.operators.topn import top_n
+from tallyline.session import stored
 from tallyline.sources.reports import tab_line
 
 
@@ -103,6 +104,32 @@ def approx_top_words(title_lines: DataFrame, stopwords: DataFrame, n: int = 10,
     return top.select(F.inline("top").alias("word", "est"))
 
 
+def title_phrases(title_lines: DataFrame, stopwords: DataFrame, n: int = 10, delimiters: str = TITLE_DELIMITERS) -> DataFrame:
+    """The ``n`` pairs of adjacent words that most clearly stand together more often than by chance.
+
+    Returns ``first_word, second_word, count, score``; the score is the log-likelihood
+    ratio of the pair against words that follow each other independently. Pairs
+    with a stop word do not count. Greater words win a tie.
+    """
+    tokens = split_on_chars(F.col("line"), delimiters)
+    pairs = title_lines.select(tokens.alias("t")).where(F.size("t") > 1).select(
+        F.inline(F.arrays_zip(F.slice("t", 1, F.size("t") - 1).alias("v"), F.slice("t", 2, F.size("t") - 1).alias("w")))
+    ).select(normalise_token("v").alias("v"), normalise_token("w").alias("w"))
+    kept = anti_join_values(anti_join_values(pairs, "v", stopwords, "word"), "w", stopwords, "word")
+    counts = stored(kept.groupBy("v", "w").agg(F.count(F.lit(1)).alias("k")), "title-pairs")
+    total = F.lit(float(counts.agg(F.coalesce(F.sum("k"), F.lit(0))).first()[0]))
+    sums = lambda word, name: counts.groupBy(word).agg(F.sum("k").cast("double").alias(name))
+    k, a, b = F.col("k").cast("double"), F.col("a"), F.col("b")
+    cells = [
+        (k, a * b), (a - k, a * (total - b)), (b - k, (total - a) * b), (total - a - b + k, (total - a) * (total - b)),
+    ]
+    score = 2 * sum((F.when(o > 0, o * F.log(o * total / e)).otherwise(0.0) for o, e in cells), F.lit(0.0))
+    scored = counts.join(sums("v", "a"), "v").join(sums("w", "b"), "w").where(k * total > a * b)
+    return scored.select(
+        F.col("v").alias("first_word"), F.col("w").alias("second_word"), F.col("k").alias("count"), F.round(score, 6).alias("score")
+    ).orderBy(F.desc("score"), F.desc("first_word"), F.desc("second_word")).limit(n)
+
+
 def word_count_lines(counts: DataFrame) -> DataFrame:
     """Report lines ``word TAB count`` of a word count, with the word for ordering."""
     return counts.select(tab_line("word", "count").alias("line"), "word", "count")
@@ -182,3 +209,18 @@ select s.word, coalesce(r.n, 0) as removed, plain,
        case when plain in (select word from stopwords) then 0 else coalesce(m.n, 0) end as missed
 from s left join t r on r.word = s.word left join t m on m.word = s.plain
 """
+
+TITLE_PHRASES_SQL = f"""
+with tokens as materialized ({REMOVE_STOPWORDS_SQL}),
+p as (select v.word as v, w.word as w, count(*)::double as k
+      from tokens v join tokens w on w.line_id = v.line_id and w.pos = v.pos + 1 group by all),
+s as (select v, w, k, sum(k) over () as t, sum(k) over (partition by v) as a, sum(k) over (partition by w) as b from p),
+cells as (
+  select v, w, k, unnest([k, a - k, b - k, t - a - b + k]) as o,
+         unnest([a * b / t, a * (t - b) / t, (t - a) * b / t, (t - a) * (t - b) / t]) as e
+  from s where k * t > a * b
+)
+select v as first_word, w as second_word, k::bigint as count,
+       round(2 * sum(case when o > 0 then o * ln(o / e) else 0 end), 6) as score
+from cells group by v, w, k order by score desc, encode(v) desc, encode(w) desc limit 10
+"""

@@ -477,3 +477,31 @@ common as (select a.month as m, b.month as o, count(*) as n from seen a join see
 select a.month, b.month as other_month, coalesce(n, 0) as common_est
 from months a join months b on a.month < b.month left join common on m = a.month and o = b.month
 """
+
+VISIT_SERIES_SQL = f"""
+with v as (
+  select visitor_first || ' ' || visitor_mid || ' ' || visitor_last || ' ' as visitor, appointment
+  from ({VISITS_SQL}) v where appointment is not null
+),
+gaps as (select *, lag(appointment) over (partition by visitor order by appointment) as before from v),
+numbered as (
+  select *, count(*) filter (before is null or date_diff('minute', before, appointment) >= 43200)
+            over (partition by visitor order by appointment) as series
+  from gaps
+)
+select visitor, min(appointment) as first_visit, max(appointment) as last_visit, count(*) as visits
+from numbered group by visitor, series
+"""
+
+VISIT_RELEASE_LOAD_SQL = f"""
+with v as (
+  select coalesce(string_split(raw, ',')[28], '') as day, arrival is null or appointment is null as bad,
+         row_number() over (partition by raw order by line_id) > 1 as again
+  from ({VISITS_SQL}) v
+)
+select case when regexp_full_match(day, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') and try_cast(day as date) is not null
+            then day[1:7] else '' end as release,
+       count(*) as lines, count(*) filter (again) as repeated, count(*) filter (bad and not again) as rejected,
+       count(*) filter (not bad and not again) as loaded
+from v group by 1
+"""
