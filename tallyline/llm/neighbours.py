@@ -8,10 +8,16 @@ results; larger factors skip more.
 
 Inner products become distances when every vector gets one more component that
 brings it to the length of the longest.
+
+The trees are built once and written. Blocks of queries meet them shard by shard, first
+one shard, then eight times as many in each round. A round only returns what beats the
+neighbours of the rounds before, so the rows found follow the number of queries, not
+the number of pairs of queries and shards.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,6 +29,8 @@ from pyspark.sql import functions as F
 from tallyline.llm.storage import stored
 
 LEAF_ROWS = 256
+GROWTH = 8  # how many times more shards each round searches
+_BLOCKS_PER_TREE = 16  # query blocks that one copy of a tree serves
 _PAIRS = 1 << 16
 
 
@@ -69,12 +77,22 @@ class VantageTree:
             self.nodes[own] = (start, end, point, children)
         return own
 
-    def search(self, ids: np.ndarray, queries: np.ndarray, k: int, factor: float) -> pd.DataFrame:
-        """The ``k`` nearest found for each query, its own id excluded."""
+    def to_bytes(self) -> bytes:
+        return pickle.dumps((self.ids, self.vectors, self.reach, self.nodes), protocol=5)
+
+    @classmethod
+    def from_bytes(cls, data: bytes) -> VantageTree:
+        """The tree that :meth:`to_bytes` packed."""
+        tree = cls.__new__(cls)
+        tree.ids, tree.vectors, tree.reach, tree.nodes = pickle.loads(data)
+        return tree
+
+    def search(self, ids: np.ndarray, queries: np.ndarray, k: int, factor: float, worst: np.ndarray | None = None) -> pd.DataFrame:
+        """The ``k`` nearest found for each query, its own id excluded; only those that reach its score in ``worst``."""
         self.queries, self.own, self.k, self.factor = queries, ids, k, factor
         self.length = (queries**2).sum(axis=1)
         self.slack = 1e-10 * np.sqrt(self.length * self.reach)
-        self.worst = np.full(len(ids), -np.inf)
+        self.worst = np.full(len(ids), -np.inf) if worst is None else worst.copy()
         self.found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
         self._visit(0, np.arange(len(ids)))
         self._keep_best()
@@ -99,7 +117,7 @@ class VantageTree:
         order = np.lexsort((self.ids[row], -score, query))
         place = _places(query[order])
         last, best = order[place == self.k - 1], order[place < self.k]
-        self.worst[query[last]] = score[last]
+        self.worst[query[last]] = np.maximum(self.worst[query[last]], score[last])
         self.found = [(query[best], row[best], score[best])]
 
     def _visit(self, node: int, active: np.ndarray) -> None:
@@ -151,41 +169,46 @@ def nearest(
     different lengths are not compared. The queries are searched in blocks of
     about ``block_rows``.
     """
+    n_shards = 1 + vectors.count() // shard_rows
+    usable = usable_vectors(vectors).withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(n_shards)))
 
-    usable = usable_vectors(vectors).withColumn(
-        "shard", F.pmod(F.xxhash64("vec_id"), F.lit(1 + vectors.count() // shard_rows))
-    )
+    def planted(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        tree = VantageTree(rows["vec_id"].to_numpy(np.int64), np.stack(rows["embedding"]), k + 1)
+        return pd.DataFrame({"size": [key[0]], "shard": [key[1]], "tree": [tree.to_bytes()]})
+
+    trees = stored(usable.groupBy("size", "shard").applyInPandas(planted, "size int, shard bigint, tree binary"), "vector-trees")
+    asked = stored(usable_vectors(queries).dropDuplicates(["vec_id"]), "vector-queries")
+    n_blocks = 1 + asked.count() // block_rows
+    block = F.pmod(F.xxhash64("vec_id", F.lit(7)), F.lit(n_blocks)).alias("block")
+    copies = trees.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit((n_blocks - 1) // _BLOCKS_PER_TREE))))
 
     def packed(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame({
-            "size": [key[0]], "ids": [rows["vec_id"].to_numpy(np.int64).tobytes()],
-            "vectors": [np.stack(rows["embedding"]).tobytes()],
+            "size": [key[0]], "part": [key[1] // _BLOCKS_PER_TREE], "ids": [rows["vec_id"].to_numpy(np.int64).tobytes()],
+            "queries": [np.stack(rows["embedding"]).tobytes()], "worst": [rows["worst"].fillna(-np.inf).to_numpy(float).tobytes()],
         })
 
-    shards = stored(
-        usable.groupBy("size", "shard").applyInPandas(packed, "size int, ids binary, vectors binary"), "vector-shards"
-    )
-    asked = stored(usable_vectors(queries).dropDuplicates(["vec_id"]), "vector-queries")
-    n_blocks = 1 + asked.count() // block_rows
-    block = F.pmod(F.xxhash64("vec_id", F.lit(7)), F.lit(n_blocks))
-    found = None
-    for b in range(n_blocks):
-        part = asked.where(block == b).toPandas()  # one bounded block
-        by_size = {
-            int(size): (g["vec_id"].to_numpy(np.int64), np.stack(g["embedding"])) for size, g in part.groupby("size")
-        }
-
-        def search(batches: Iterator[pa.RecordBatch], by_size: dict = by_size) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for size, ids, data in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                    if size in by_size:
-                        rows = np.frombuffer(data).reshape(-1, size)
-                        tree = VantageTree(np.frombuffer(ids, dtype=np.int64), rows, k + 1)
-                        yield pa.RecordBatch.from_pandas(tree.search(*by_size[size], k, factor), preserve_index=False)
-
-        hits = shards.repartition("size", "ids").mapInArrow(search, "query_id bigint, vec_id bigint, score double")
-        found = hits if found is None else found.union(hits)
+    def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for size, tree, *block in zip(*batch.columns, strict=True):
+                ids, rows, worst = (np.frombuffer(b.as_py(), t) for b, t in zip(block, (np.int64, float, float), strict=True))
+                hits = VantageTree.from_bytes(tree.as_py()).search(ids, rows.reshape(-1, size.as_py()), k, factor, worst)
+                yield pa.RecordBatch.from_pandas(hits, preserve_index=False)
+
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
-        "query_id", "rank", "vec_id", "score"
-    )
+    best = vectors.sparkSession.createDataFrame([], "query_id bigint, vec_id bigint, score double, rank int")
+    start, step = 0, 1
+    while start < n_shards:
+        bounds = best.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").alias("worst"))
+        blocks = asked.join(bounds, "vec_id", "left").groupBy("size", block).applyInPandas(
+            packed, "size int, part int, ids binary, queries binary, worst binary"
+        )
+        shard = F.explode(F.expr(f"sequence({start}L, {min(n_shards, start + step) - 1}L)"))
+        pairs = blocks.withColumn("shard", shard).join(copies, ["size", "shard", "part"])
+        found = pairs.select("size", "tree", "ids", "queries", "worst").mapInArrow(
+            searched, "query_id bigint, vec_id bigint, score double"
+        )
+        ranked = best.drop("rank").union(found).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+        best = stored(ranked, "vector-neighbours")
+        start, step = start + step, step * GROWTH
+    return best.select("query_id", "rank", "vec_id", "score")

@@ -103,6 +103,17 @@ def test_neighbours_are_exact_at_factor_one(spark):
         order = [i for i in np.lexsort((ids, -np.round(score, 9))) if i != q][:7]
         want |= {(int(ids[q]), r + 1, int(ids[i])) for r, i in enumerate(order)}
     assert {(r.query_id, r["rank"], r.vec_id) for r in got} == want
+    for some, asked in ((frame.limit(0), queries), (frame, queries.limit(0)), (frame.where("vec_id = 3001"), queries)):
+        assert neighbours.nearest(some, asked, k=7).count() == 0
+
+
+def test_neighbours_above_factor_one_are_mostly_found(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "LEAF_ROWS", 16)
+    data = np.random.default_rng(8).normal(size=(4000, 3))
+    frame = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(data)], "vec_id bigint, embedding array<double>")
+    got = {(r.query_id, r.vec_id) for r in neighbours.nearest(frame, frame.where("vec_id < 100"), k=10, factor=1.5).collect()}
+    want = {(q, int(i)) for q in range(100) for i in [i for i in np.argsort(-data @ data[q]) if i != q][:10]}
+    assert len(got) == len(want) and len(got & want) >= 0.9 * len(want)
 
 
 def test_equal_vectors_tie_wherever_they_stand():
