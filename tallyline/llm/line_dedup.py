@@ -25,6 +25,7 @@ from tallyline.llm.storage import stored
 
 _SPACE = b" \t\n\x0b\x0c\r"
 _SLOTS = 4
+_PART_BYTES = 16 << 20  # line keys that are tested against a filter at a time
 
 
 class CuckooFilter:
@@ -226,18 +227,20 @@ class LineIndex:
     def removals(self) -> DataFrame:
         """``doc_id`` and ``keys`` of the lines each document loses: repeated ones of which a later document keeps a copy."""
 
-        def passed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for keys, ids, data in zip(batch["keys"], batch["doc_ids"], batch["filter"], strict=True):
-                    raw = keys.as_py()
-                    hit = np.flatnonzero(CuckooFilter(data.as_py()).contains(raw))
-                    table = np.frombuffer(raw, dtype="V16")[hit]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([k.tobytes() for k in table], pa.binary()), ids.values.take(pa.array(hit))],
-                        names=["key", "doc_id"],
-                    )
-
-        maybe = self.postings.join(self.filters, "shard").select("keys", "doc_ids", "filter").mapInArrow(
+        def passed(blocks: pa.Table, state: pa.Table) -> pa.Table:
+            raw = b"".join(blocks["keys"].to_pylist()) if len(state) else b""
+            hit = np.flatnonzero(CuckooFilter(state["filter"][0].as_py()).contains(raw)) if raw else np.zeros(0, np.int64)
+            ids = pa.concat_arrays([c.flatten() for c in blocks["doc_ids"].chunks]) if raw else pa.array([], pa.int64())
+            keys = [k.tobytes() for k in np.frombuffer(raw, dtype="V16")[hit]]
+            return pa.table({"key": pa.array(keys, pa.binary()), "doc_id": ids.take(pa.array(hit))})
+
+        # A shard's blocks are dealt out to parts of a bounded size, and each part gets the filter once.
+        parts = self.postings.groupBy("shard").agg((1 + F.sum(F.octet_length("keys")) / _PART_BYTES).cast("int").alias("parts"))
+        blocks = self.postings.join(parts, "shard").select(
+            "shard", F.pmod(F.xxhash64("keys"), "parts").cast("int").alias("part"), "keys", "doc_ids"
+        )
+        filters = self.filters.join(parts, "shard").select("shard", F.explode(F.expr("sequence(0, parts - 1)")).alias("part"), "filter")
+        maybe = blocks.groupBy("shard", "part").cogroup(filters.groupBy("shard", "part")).applyInArrow(
             passed, "key binary, doc_id bigint"
         )
         repeated = self.counts.where(F.col("n_docs") >= self.min_docs).select("key", "last_doc")
@@ -276,5 +279,5 @@ class LineIndex:
 
 def dedup_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -> DataFrame:
     """Clean ``docs`` of the lines it repeats, with a new index of a size that suits the table."""
-    shards = min(4096, 8 + docs.count() // 20_000)
+    shards = 8 + docs.count() // 20_000
     return LineIndex.empty(docs.sparkSession, shards, min_chars, min_docs).insert(docs).clean(docs)
