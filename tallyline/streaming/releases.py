@@ -23,6 +23,7 @@ VISIT_SCHEMA = (
     "line_id bigint, visitor_last string, visitor_first string, visitor_mid string, arrival timestamp_ntz, "
     "appointment timestamp_ntz, visitee_last string, visitee_first string, raw string"
 )
+LINES_PER_TASK = 25_000
 
 
 class VisitArchive:
@@ -57,7 +58,9 @@ class VisitArchive:
         """Load the releases in ``lines`` that are not recorded yet. Lines added to a recorded release are passed over."""
         dated = release_month(lines).withColumn("release", F.coalesce("batch", F.lit(""))).drop("batch")
         new = dated.join(self._recorded().select("release"), "release", "left_anti")
-        firsts = new.groupBy("release", "line").agg(F.min("line_id").alias("line_id"), F.count(F.lit(1)).alias("copies"))
+        # The parts follow the number of lines, so that a larger log gives more tasks and not larger ones.
+        dealt = new.repartition(1 + new.count() // LINES_PER_TASK, "release", "line")
+        firsts = dealt.groupBy("release", "line").agg(F.min("line_id").alias("line_id"), F.count(F.lit(1)).alias("copies"))
         parsed = evaluate_once(visit_fields(firsts, keep=["release", "copies"]))
         readable = F.col("arrival").isNotNull() & F.col("appointment").isNotNull()
         fated = parsed.withColumn("fate", F.when(readable, "loaded").otherwise("rejected"))

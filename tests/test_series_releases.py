@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tallyline.plans.visits import release_month
 from tallyline.sources.tables import read_table
+from tallyline.streaming import releases
 from tallyline.streaming.analyses import StreamRun
 from tallyline.streaming.releases import VisitArchive
 from tallyline.streaming.series import visit_series
@@ -65,3 +66,11 @@ def test_a_load_that_stopped_is_done_again(spark, scratch, monkeypatch):
     archive.load(lines)
     assert sorted(map(tuple, archive.releases().collect())) == [("", 2, 0, 2, 0), ("2012-01", 2, 1, 0, 1)]
     assert [r.visitor_last for r in archive.visits().collect()] == ["A"]
+
+
+def test_more_lines_are_dealt_to_more_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(releases, "LINES_PER_TASK", 5)
+    archive = VisitArchive(spark, scratch)
+    archive.load(lines_df(spark, [_visit(f"Visitor {k}", "1/1/2012 10:00") for k in range(200)]))
+    assert archive.visits().select(F.input_file_name()).distinct().count() > 20  # a session's shuffles have 8 parts
+    assert [tuple(r) for r in archive.releases().collect()] == [("2012-01", 200, 0, 0, 200)]
