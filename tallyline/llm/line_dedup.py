@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from tallyline.llm.storage import stored
+from tallyline.operators.joins import split_by_values
 
 _SPACE = b" \t\n\x0b\x0c\r"
 _SLOTS = 4
@@ -270,11 +271,12 @@ class LineIndex:
                     out.append((text, n, 0))
             return pd.DataFrame(out, columns=["text", "n_lines", "n_dropped"])
 
-        own = self.removals().select(F.col("doc_id").alias("__doc"), F.col("keys").alias("__keys"))
-        done = docs.join(own, F.col("doc_id") == F.col("__doc"), "left").withColumn("__line", without("text", "__keys"))
-        return done.withColumns({c: F.col(f"__line.{c}") for c in ("text", "n_lines", "n_dropped")}).drop(
-            "__doc", "__keys", "__line"
-        )
+        own = stored(self.removals().select(F.col("doc_id").alias("__doc"), F.col("keys").alias("__keys")), "line-removals")
+        # Only documents that may lose lines are brought together with their keys; the others stay where they are.
+        some, rest = split_by_values(docs, "doc_id", own, "__doc")
+        found = some.join(own, F.col("doc_id") == F.col("__doc"), "left").drop("__doc")
+        done = found.union(rest.withColumn("__keys", F.lit(None).cast("array<binary>"))).withColumn("__line", without("text", "__keys"))
+        return done.withColumns({c: F.col(f"__line.{c}") for c in ("text", "n_lines", "n_dropped")}).drop("__keys", "__line")
 
 
 def dedup_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -> DataFrame:

@@ -19,6 +19,7 @@ from xxhash import xxh64_intdigest
 
 from tallyline.llm.storage import stored
 from tallyline.operators.components import components
+from tallyline.operators.joins import split_by_values
 
 SEGMENTS, SEGMENT_BITS = 4, 16
 _SLICE = 1 << 16
@@ -121,5 +122,7 @@ def without_near_duplicates(docs: DataFrame, words: int = 3, seed: int = 42) ->
         rows.join(kept, key, "left").where("kept is null or times > 1").select(*key, F.coalesce("kept", F.lit(False)).alias("__once")),
         "simhash-copies",
     )
-    once = keyed.join(noted.where("__once"), key, "left_semi").dropDuplicates(key)
-    return keyed.join(noted, key, "left_anti").union(once).select(*docs.columns)
+    # All other rows are unique and stay where they are.
+    near, rest = split_by_values(keyed, key[0], noted, key[0])
+    near = near.join(noted, key, "left").where(F.coalesce("__once", F.lit(True))).dropDuplicates(key)
+    return rest.select(*docs.columns).union(near.select(*docs.columns))

@@ -162,6 +162,28 @@ def test_one_of_each_group_of_near_copies_stays(spark, texts):
     assert simhash.without_near_duplicates(docs.limit(0)).isEmpty()
 
 
+@pytest.mark.parametrize("name", ["lines", "copies"])
+def test_documents_without_repeats_are_not_moved(spark, docs, name):
+    """Rows that come out together also lay together, even if no join may be broadcast for its size."""
+    placed = docs.where("doc_id > 0").withColumn("home", F.spark_partition_id())
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        if name == "lines":
+            out = line_dedup.dedup_lines(placed).where("n_dropped = 0")
+        else:
+            out = simhash.without_near_duplicates(placed)
+        rows = out.select("home", F.spark_partition_id().alias("part")).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    homes = defaultdict(list)
+    for row in rows:
+        homes[row.part].append(row.home)
+    together = [h for h in homes.values() if len(h) > 1]
+    assert len({row.home for row in rows}) == 5 and together
+    assert all(len(set(h)) == 1 for h in together)
+
+
 def test_decontamination_sees_other_numbers_and_names(spark):
     # Questions made up for the test.
     item = "A train leaves the old station at 9 with Maria on board and drives 40 km. When does Maria see the coast?"
