@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 from tallyline.llm import decontamination, line_dedup, mixing, quality, simhash
 from tallyline.llm.queries import MIX_WEIGHTS, QUALITY_THRESHOLD, document_length, held_out
 from tallyline.llm.storage import corpus_table, stored
+from tallyline.session import bound_batches
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
+    bound_batches(spark)
     labels = corpus_table(spark, data_dir, "labels").where(~held_out(F.col("doc_id")))
     model = quality.train(docs, labels)
     return docs.where(quality.quality_score(F.col("text"), model) >= QUALITY_THRESHOLD)
@@ -24,6 +26,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take lines that many documents share out of all but the last of them."""
+    bound_batches(spark)
     own = {c: f"own_{c}" for c in docs.columns if c not in ("doc_id", "text")}  # safe from the counts that dedup adds
     cleaned = line_dedup.dedup_lines(docs.withColumnsRenamed(own)).drop("n_lines", "n_dropped")
     restored = cleaned.withColumnsRenamed({new: old for old, new in own.items()})
@@ -32,11 +35,13 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near copies, that with the smallest id."""
+    bound_batches(spark)
     return simhash.without_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark item."""
+    bound_batches(spark)
     return decontamination.without_benchmark(docs, corpus_table(spark, data_dir, "benchmark"))
 
 

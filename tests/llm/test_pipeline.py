@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from tallyline.session import bound_batches
 
 COPY, LEAK, NO_TEXT, EMPTY = 900_001, 900_002, 900_003, 900_004
 
@@ -56,3 +58,28 @@ def test_empty_documents_give_an_empty_mix(spark, folder, tmp_path):
     for name in ("labels", "benchmark"):
         spark.read.parquet(f"{folder}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
+def largest_batch(session) -> int:
+    """Bytes of the largest batch in which Python gets 16 MB of long texts."""
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"size": [batch.nbytes]})
+
+    texts = session.range(0, 8000, 1, 1).select(F.repeat(F.lit("x"), 2000).alias("text"))
+    return max(r.size for r in texts.mapInArrow(sizes, "size bigint").collect())
+
+
+def test_long_texts_reach_python_in_small_batches(spark, folder):
+    session = spark.newSession()
+    corpus_pipeline.keep_good(session, session.read.parquet(f"{folder}/documents.parquet"), folder)
+    assert largest_batch(session) < 5 << 20
+
+
+def test_a_batch_limit_of_the_session_stays(spark):
+    session = spark.newSession()
+    assert largest_batch(session) > 15 << 20
+    session.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "1m")
+    bound_batches(session)
+    assert largest_batch(session) < 2 << 20
